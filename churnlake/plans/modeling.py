@@ -220,3 +220,63 @@ def unscored_users(spark: SparkSession, data_dir: str, users: DataFrame) -> Data
               .when(F.col("_t").isNull(), "no cleaned transactions")
               .when(F.col("_l").isNull(), "no cleaned logs"))
     return j.select("msno", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def _gaussian(seed_cols, seed: int) -> F.Column:
+    """Standard normal from two seeded uniforms (Box-Muller)."""
+    from churnlake.functions.ranking import seeded_uniform
+    key = F.concat_ws("#", *seed_cols)
+    u1 = seeded_uniform(key, seed)
+    u2 = seeded_uniform(key, seed + 1)
+    return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+
+
+def _local_fit(features: list[str], kernel_width: float):
+    import numpy as np
+    import pandas as pd
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[features].to_numpy(dtype=float)
+        y = pdf["p"].to_numpy(dtype=float)
+        d = pdf["dist"].to_numpy(dtype=float)
+        w = np.sqrt(np.exp(-(d ** 2) / kernel_width ** 2))
+        xc = np.hstack([np.ones((len(x), 1)), x])
+        # Weighted ridge least squares: a small, well-posed system per user.
+        a = (xc * w[:, None]).T @ (xc * w[:, None]) + 1e-3 * np.eye(xc.shape[1])
+        b = (xc * w[:, None]).T @ (y * w)
+        coef = np.linalg.solve(a, b)
+        return pd.DataFrame({"msno": pdf["msno"].iloc[0], "feature": ["intercept", *features],
+                             "weight": coef})
+    return fit
+
+
+def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = SEED,
+                       model_dir: str | None = None) -> DataFrame:
+    """Per test user, a local linear explanation of the churn model around the user.
+
+    Each user's scaled point is perturbed ``samples`` times with seeded
+    Gaussian noise of the training spread, the saved model scores every
+    perturbation in one distributed ``transform``, and a kernel-weighted
+    least-squares fit per user (NumPy inside ``applyInPandas``, bounded by
+    ``samples`` rows) gives each feature's local weight.
+    """
+    path = model_dir or default_model_dir(spark, "gbt")
+    if not os.path.exists(os.path.join(path, "model")):
+        train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
+    fitted, _, params = modeling.load(spark, path)
+    split = prepared_split(spark, data_dir, seed)
+    scaled = scaling.apply_scaler(split, params)
+    spread = scaled.filter(F.col("split") == "train").agg(
+        *[F.stddev_pop(c).alias(c) for c in FEATURES]).first()
+    test = scaled.filter(F.col("split") == "test").select("msno", *FEATURES)
+    draws = test.select("msno", *FEATURES, F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_j"))
+    noisy = {c: F.col(c) + F.lit(float(spread[c] or 0.0)) *
+             _gaussian(["msno", F.col("_j").cast("string"), F.lit(c)], seed) for c in FEATURES}
+    dist2 = sum(((noisy[c] - F.col(c)) / F.lit(float(spread[c] or 1.0) or 1.0)) ** 2 for c in FEATURES)
+    perturbed = draws.select("msno", *[noisy[c].alias(c) for c in FEATURES], F.sqrt(dist2).alias("dist"))
+    from pyspark.ml.functions import vector_to_array
+    pred = fitted.transform(modeling.model_input(perturbed, FEATURES, {}, "gbt"))
+    rows = pred.select("msno", *FEATURES, "dist", vector_to_array("probability")[1].alias("p"))
+    width = 0.75 * (len(FEATURES) ** 0.5)
+    return rows.groupBy("msno").applyInPandas(_local_fit(FEATURES, width),
+                                              "msno string, feature string, weight double")
