@@ -19,7 +19,9 @@ from churnlake.functions.binning import cut
 from churnlake.functions.dates import month_key
 from churnlake.sources.schemas import LOG_METRICS, PLAY_BUCKETS, PLAY_COUNTS
 
-TOTAL_PLAYS = row_sum(PLAY_BUCKETS)
+def total_plays():
+    """Sum of the five play-length buckets of a row."""
+    return row_sum(PLAY_BUCKETS)
 
 
 def share_columns(prefix: str = "") -> dict[str, F.Column]:
@@ -37,13 +39,13 @@ def play_length_share(logs: DataFrame) -> DataFrame:
     """Per log row: total plays, the three play-length shares and plays per song."""
     shares = share_columns()
     return logs.select("msno", "date", "ingested_at",
-                       TOTAL_PLAYS.cast("bigint").alias("total_plays"),
+                       total_plays().cast("bigint").alias("total_plays"),
                        *[v.alias(k) for k, v in shares.items()])
 
 
 def unique_allocation(logs: DataFrame) -> DataFrame:
     """Split each row's distinct songs over the play buckets in proportion to plays."""
-    t = TOTAL_PLAYS
+    t = total_plays()
     unq = {b: safe_ratio(F.col(f"num_{b}"), t) * F.col("num_unq")
            for b in ["25", "50", "75", "985", "100"]}
     with_unq = logs.select("msno", "date", "ingested_at",

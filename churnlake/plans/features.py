@@ -161,3 +161,80 @@ def one_hot_members(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = {"city": sorted(found["city"]), "registered_via": sorted(found["registered_via"])}
     fixed = {"gender": {"gender_male": "male", "gender_female": "female", "gender_unknown": None}}
     return matrix.one_hot(members, "msno", columns, fixed)
+
+
+# DuckDB statements of what the member and transaction feature jobs return.
+_M = inputs.INGESTED_MEMBERS_SQL
+_CLEAN = inputs.INGESTED_TRANSACTIONS_SQL + """,
+clean_txn AS (
+  SELECT * FROM (
+    SELECT *,
+      txn_id > min(txn_id) OVER (PARTITION BY msno, transaction_date) AS d1,
+      txn_id > min(txn_id) OVER (PARTITION BY msno, payment_method_id, payment_plan_days, plan_list_price,
+        actual_amount_paid, is_auto_renew, transaction_date, is_cancel) AS d2
+    FROM ingested_transactions)
+  WHERE NOT (d1 AND is_cancel = 0) AND NOT (d2 AND is_cancel = 1)
+    AND transaction_date < membership_expire_date
+    AND membership_expire_date BETWEEN DATE '2005-01-01' AND DATE '2018-04-30')"""
+
+FEAT_GENDER_SQL = inputs.with_inputs(_M, body="""
+SELECT msno, CAST(CASE WHEN gender = 'male' THEN 1 WHEN gender = 'female' THEN 2 ELSE 0 END AS INTEGER)
+       AS gender_code FROM ingested_members""")
+
+FEAT_AGE_SQL = inputs.with_inputs(_M, body="""
+SELECT msno, CAST(CASE WHEN bd < 0 THEN 0 WHEN bd >= 100 THEN 100 ELSE bd END AS INTEGER) AS age_v1,
+       CAST(CASE WHEN bd BETWEEN 15 AND 64 THEN bd ELSE -1 END AS INTEGER) AS age_v2
+FROM ingested_members""")
+
+FEAT_CITY_SQL = inputs.with_inputs(_M, body="""
+SELECT msno, city, CAST(city = 1 AS INTEGER) AS city_is_1 FROM ingested_members""")
+
+FEAT_INIT_REGISTRATION_SQL = inputs.with_inputs(_M, body="""
+SELECT msno, CAST(year(registration_init_time) * 100 + month(registration_init_time) AS INTEGER)
+       AS registration_month, CAST(year(registration_init_time) AS INTEGER) AS registration_year
+FROM ingested_members""")
+
+FEAT_AUTO_RENEW_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, CAST(sum(is_auto_renew) AS BIGINT) AS auto_renew_sum, max(is_auto_renew) AS auto_renew_max
+FROM clean_txn GROUP BY msno""")
+
+FEAT_PAYMENT_CHANGE_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, CAST(count(DISTINCT payment_method_id) > 1 AS INTEGER) AS payment_change
+FROM clean_txn GROUP BY msno""")
+
+FEAT_PAYMENT_METHOD_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, payment_method_id AS payment_method FROM (
+  SELECT msno, payment_method_id,
+         row_number() OVER (PARTITION BY msno ORDER BY count(*) DESC, payment_method_id) AS rn
+  FROM clean_txn GROUP BY msno, payment_method_id)
+WHERE rn = 1""")
+
+FEAT_DISCOUNT_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, CAST(sum(actual_amount_paid - plan_list_price) > 0 AS INTEGER) AS discount
+FROM clean_txn GROUP BY msno""")
+
+FEAT_DURATION_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, CAST(trunc(datediff('day', min(transaction_date), max(membership_expire_date)) / 30.0)
+       AS INTEGER) AS duration_months
+FROM clean_txn GROUP BY msno""")
+
+FEAT_IS_CANCEL_SQL = inputs.with_inputs(_CLEAN, body="""
+SELECT msno, CAST(sum(is_cancel) > 0 AS INTEGER) AS is_cancel FROM clean_txn GROUP BY msno""")
+
+FEAT_DELAY_SQL = inputs.with_inputs(_M, _CLEAN, body="""
+SELECT msno, CAST(abs(round_even(datediff('day', registration_init_time, first_txn) / 30.0, 0)) AS INTEGER)
+       AS delay_months
+FROM ingested_members JOIN (SELECT msno, min(transaction_date) AS first_txn FROM clean_txn GROUP BY msno)
+     USING (msno)""")
+
+ACTIVE_PER_PERIOD_SQL = inputs.with_inputs(inputs.INGESTED_TRANSACTIONS_SQL, inputs.INGESTED_USER_LOGS_SQL, body="""
+, periods AS (
+  SELECT msno, CASE WHEN is_cancel = 0 THEN datediff('day', transaction_date, membership_expire_date)
+                    ELSE datediff('day', lag(membership_expire_date) OVER (PARTITION BY msno
+                         ORDER BY transaction_date, membership_expire_date, txn_id), membership_expire_date)
+               END AS periods
+  FROM ingested_transactions),
+totals AS (SELECT msno, CAST(sum(periods) AS BIGINT) AS total_periods FROM periods GROUP BY msno),
+counts AS (SELECT msno, count(*) AS log_rows FROM ingested_user_logs GROUP BY msno)
+SELECT msno, log_rows, total_periods, log_rows / nullif(CAST(total_periods AS DOUBLE), 0) AS active_per_periods
+FROM counts LEFT JOIN totals USING (msno)""")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.plans.inputs import (INGESTED_LABELS_SQL, INGESTED_MEMBERS_SQL,
+                                    INGESTED_TRANSACTIONS_SQL, INGESTED_USER_LOGS_SQL, with_inputs)
 from churnlake.sources import ingest
 
 
@@ -36,3 +38,12 @@ def write_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, dic
     """Ingest the four raw tables into ``out_dir`` (clean + quarantine each)."""
     return {name: ingest.write_ingested(spark, data_dir, name, out_dir)
             for name in ("members", "transactions", "user_logs", "churn_labels")}
+
+
+# DuckDB statements of what the ingestion jobs return.
+
+INGEST_TRANSACTIONS_SQL = with_inputs(INGESTED_TRANSACTIONS_SQL, body="SELECT * FROM ingested_transactions")
+INGEST_USER_LOGS_SQL = with_inputs(INGESTED_USER_LOGS_SQL, body="SELECT * FROM ingested_user_logs")
+INGEST_MEMBERS_SQL = with_inputs(INGESTED_MEMBERS_SQL, body="SELECT * FROM ingested_members")
+INGEST_CHURN_LABELS_SQL = with_inputs(INGESTED_LABELS_SQL,
+                                      body="SELECT msno, label_month, is_churn FROM ingested_labels")

@@ -109,7 +109,7 @@ def density_by_class(spark: SparkSession, data_dir: str, grid: int = 200) -> Dat
 
 def scatter_bins(spark: SparkSession, data_dir: str, wx: float = 10, wy: float = 600) -> DataFrame:
     """2-D counts of daily plays against seconds over valid logs."""
-    return profiling.scatter_bins(inputs.valid_logs(spark, data_dir), activity.TOTAL_PLAYS,
+    return profiling.scatter_bins(inputs.valid_logs(spark, data_dir), activity.total_plays(),
                                   F.col("total_secs"), wx, wy)
 
 
@@ -141,3 +141,71 @@ def daily_active_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct users per day with exact row counts."""
     return activity.approx_daily_users(inputs.user_logs(spark, data_dir))
+
+
+# DuckDB statements of what the profiling jobs return.
+ROW_VS_DISTINCT_SQL = """
+SELECT 'members' AS table_name, count(*) AS row_count, count(DISTINCT msno) AS distinct_users FROM members
+UNION ALL SELECT 'transactions', count(*), count(DISTINCT msno) FROM transactions
+UNION ALL SELECT 'user_logs', count(*), count(DISTINCT msno) FROM user_logs
+UNION ALL SELECT 'churn_labels', count(*), count(DISTINCT msno) FROM churn_labels
+UNION ALL SELECT 'scoring_users', count(*), count(DISTINCT msno) FROM scoring_users"""
+
+SENTINEL_PROFILE_SQL = """
+SELECT count(*) AS members, count(*) FILTER (WHERE bd = 0) AS bd_zero,
+       count(*) FILTER (WHERE bd < 0 OR bd >= 100) AS bd_out_of_range,
+       count(*) FILTER (WHERE registered_via = -1) AS via_unknown,
+       count(*) FILTER (WHERE gender IS NULL) AS gender_null
+FROM members"""
+
+CLASS_BALANCE_SQL = inputs.with_inputs(inputs.INGESTED_LABELS_SQL, body="""
+, c AS (SELECT is_churn, count(*) AS users FROM ingested_labels WHERE label_month = 201703 GROUP BY is_churn)
+SELECT is_churn, users, round(100.0 * users / sum(users) OVER (), 2) AS pct FROM c""")
+
+COLUMN_TOTALS_SQL = inputs.with_inputs(inputs.INGESTED_USER_LOGS_SQL, body="""
+SELECT count(*) AS rows, CAST(sum(num_25) AS BIGINT) AS sum_num_25, CAST(sum(num_50) AS BIGINT) AS sum_num_50,
+       CAST(sum(num_75) AS BIGINT) AS sum_num_75, CAST(sum(num_985) AS BIGINT) AS sum_num_985,
+       CAST(sum(num_100) AS BIGINT) AS sum_num_100, CAST(sum(num_unq) AS BIGINT) AS sum_num_unq
+FROM ingested_user_logs""")
+
+LOG_AVG_PER_USER_SQL = inputs.with_inputs(inputs.INGESTED_USER_LOGS_SQL, body="""
+SELECT msno, count(*) AS log_rows, avg(num_25) AS avg_num_25, avg(num_50) AS avg_num_50,
+       avg(num_75) AS avg_num_75, avg(num_985) AS avg_num_985, avg(num_100) AS avg_num_100,
+       avg(num_unq) AS avg_num_unq, avg(total_secs) AS avg_total_secs
+FROM ingested_user_logs GROUP BY msno""")
+
+SCATTER_BINS_SQL = inputs.with_inputs(inputs.INGESTED_USER_LOGS_SQL, body="""
+SELECT CAST(floor((num_25 + num_50 + num_75 + num_985 + num_100) / 10.0) AS BIGINT) AS bx,
+       CAST(floor(total_secs / 600.0) AS BIGINT) AS "by", count(*) AS rows
+FROM ingested_user_logs
+WHERE total_secs >= 0 AND total_secs <= 86400 AND num_25 >= 0 AND num_50 >= 0 AND num_75 >= 0
+  AND num_985 >= 0 AND num_100 >= 0 AND num_unq >= 0
+GROUP BY ALL""")
+
+TOP_LISTENERS_SQL = inputs.with_inputs(inputs.INGESTED_USER_LOGS_SQL, body="""
+, per_user AS (
+  SELECT msno, sum(total_secs) AS secs, count(*) AS log_rows FROM ingested_user_logs
+  WHERE total_secs >= 0 AND total_secs <= 86400 AND num_25 >= 0 AND num_50 >= 0 AND num_75 >= 0
+    AND num_985 >= 0 AND num_100 >= 0 AND num_unq >= 0
+  GROUP BY msno)
+SELECT CAST(row_number() OVER (ORDER BY secs DESC, msno) AS INTEGER) AS rank, msno, secs, log_rows
+FROM per_user ORDER BY secs DESC, msno LIMIT 60""")
+
+JOIN_COVERAGE_SQL = """
+WITH lab AS (SELECT DISTINCT msno FROM churn_labels WHERE label_month = 201703 AND msno IS NOT NULL),
+sides AS (
+  SELECT 'members' AS side_table, msno FROM (SELECT DISTINCT msno FROM members WHERE msno IS NOT NULL)
+  UNION ALL SELECT 'transactions', msno FROM (SELECT DISTINCT msno FROM transactions WHERE msno IS NOT NULL)
+  UNION ALL SELECT 'user_logs', msno FROM (SELECT DISTINCT msno FROM user_logs WHERE msno IS NOT NULL))
+SELECT t.side_table, (SELECT count(*) FROM lab) AS labelled,
+       (SELECT count(*) FROM lab WHERE msno IN (SELECT msno FROM sides s WHERE s.side_table = t.side_table)) AS matched,
+       (SELECT count(*) FROM lab) - (SELECT count(*) FROM lab WHERE msno IN
+          (SELECT msno FROM sides s WHERE s.side_table = t.side_table)) AS unmatched,
+       (SELECT count(*) FROM sides s WHERE s.side_table = t.side_table AND msno NOT IN (SELECT msno FROM lab))
+         AS side_only
+FROM (SELECT DISTINCT side_table FROM sides) t"""
+
+HISTOGRAM_BY_CLASS_SQL = inputs.with_inputs(inputs.INGESTED_MEMBERS_SQL, inputs.INGESTED_LABELS_SQL, body="""
+SELECT CAST(floor(bd / 5.0) AS BIGINT) AS bin, floor(bd / 5.0) * 5.0 AS bin_start, is_churn, count(*) AS users
+FROM ingested_members JOIN (SELECT msno, is_churn FROM ingested_labels WHERE label_month = 201703) USING (msno)
+GROUP BY ALL""")
