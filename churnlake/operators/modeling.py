@@ -29,10 +29,19 @@ MODELS = ("decision_tree", "random_forest", "gbt", "logistic_regression", "linea
 # Depth limit of MLlib trees; deeper requests are capped here.
 MAX_TREE_DEPTH = 30
 
+# Churn is the costly miss, so probabilistic models call a user a churner from
+# this probability on (class thresholds 0.6 / 0.4), trading precision for recall.
+CHURN_THRESHOLD = 0.4
+
+# Defaults per model where MLlib's own defaults overfit the small churn class.
+MODEL_DEFAULTS = {"gbt": {"maxDepth": 3}}
+
 
 def make_estimator(name: str, seed: int = 13, params: dict | None = None):
     """The MLlib estimator stage(s) for a model name, reading ``features``/``label``."""
-    p = dict(params or {})
+    p = {**MODEL_DEFAULTS.get(name, {}), **(params or {})}
+    if name != "linear_svc" and "thresholds" not in p:
+        p["thresholds"] = [1.0 - CHURN_THRESHOLD, CHURN_THRESHOLD]
     if "maxDepth" in p:
         p["maxDepth"] = min(int(p["maxDepth"]), MAX_TREE_DEPTH)
     common = {"featuresCol": "features", "labelCol": "label"}
