@@ -40,29 +40,33 @@ MODEL_DEFAULTS = {"gbt": {"maxDepth": 3}}
 def make_estimator(name: str, seed: int = 13, params: dict | None = None):
     """The MLlib estimator stage(s) for a model name, reading ``features``/``label``."""
     p = {**MODEL_DEFAULTS.get(name, {}), **(params or {})}
-    if name != "linear_svc" and "thresholds" not in p:
-        p["thresholds"] = [1.0 - CHURN_THRESHOLD, CHURN_THRESHOLD]
+    thresholds = p.pop("thresholds", [1.0 - CHURN_THRESHOLD, CHURN_THRESHOLD])
     if "maxDepth" in p:
         p["maxDepth"] = min(int(p["maxDepth"]), MAX_TREE_DEPTH)
     common = {"featuresCol": "features", "labelCol": "label"}
+    pre = []
     if name == "decision_tree":
-        return [DecisionTreeClassifier(seed=seed, **common, **p)]
-    if name == "random_forest":
-        return [RandomForestClassifier(seed=seed, **common, **p)]
-    if name == "gbt":
-        return [GBTClassifier(seed=seed, **common, **p)]
-    if name == "logistic_regression":
-        return [LogisticRegression(**common, **p)]
-    if name == "linear_svc":
-        return [LinearSVC(**common, **p)]
-    if name == "gaussian_nb":
-        return [NaiveBayes(modelType="gaussian", **common, **p)]
-    if name == "bernoulli_nb":
-        return [Binarizer(threshold=0.0, inputCol="features", outputCol="bin_features"),
-                NaiveBayes(modelType="bernoulli", featuresCol="bin_features", labelCol="label", **p)]
-    if name == "multinomial_nb":
-        return [NaiveBayes(modelType="multinomial", **common, **p)]
-    raise ValueError(f"unknown model {name!r}")
+        est = DecisionTreeClassifier(seed=seed, **common, **p)
+    elif name == "random_forest":
+        est = RandomForestClassifier(seed=seed, **common, **p)
+    elif name == "gbt":
+        est = GBTClassifier(seed=seed, **common, **p)
+    elif name == "logistic_regression":
+        est = LogisticRegression(**common, **p)
+    elif name == "linear_svc":
+        est = LinearSVC(**common, **p)
+    elif name == "gaussian_nb":
+        est = NaiveBayes(modelType="gaussian", **common, **p)
+    elif name == "bernoulli_nb":
+        pre = [Binarizer(threshold=0.0, inputCol="features", outputCol="bin_features")]
+        est = NaiveBayes(modelType="bernoulli", featuresCol="bin_features", labelCol="label", **p)
+    elif name == "multinomial_nb":
+        est = NaiveBayes(modelType="multinomial", **common, **p)
+    else:
+        raise ValueError(f"unknown model {name!r}")
+    if name != "linear_svc" and thresholds is not None:
+        est.setThresholds(thresholds)
+    return [*pre, est]
 
 
 def fill_features(df: DataFrame, features: list[str], value: float = -1.0) -> DataFrame:
