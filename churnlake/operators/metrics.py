@@ -47,18 +47,32 @@ def confusion_matrix(df: DataFrame, label: str = "label", pred: str = "predictio
         .select(F.col("actual").cast("int"), F.col("predicted").cast("int"), F.col("count").cast("bigint"))
 
 
-def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 256) -> DataFrame:
     """Exact area under the ROC curve with ties counted as one half.
 
-    Rows are collapsed to (score, positives, negatives) per distinct score;
-    negatives below each score come from a running sum over the distinct
-    scores, so the ordered window spans distinct scores, not rows.
+    Rows are collapsed to (score, positives, negatives) per distinct score.
+    The distinct scores are cut into value ranges at approximate quantiles;
+    negatives below a score are the negatives of all lower ranges (one sum
+    per range, ``buckets`` numbers in all) plus a running sum within the
+    score's own range.  No window spans more than one range, so the ordered
+    work is spread over as many tasks as there are ranges.
     """
     data = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    per_score = data.groupBy(F.col(score).alias("s")).agg(
+    per_score = data.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    probs = [i / buckets for i in range(1, buckets)]
+    cut_row = per_score.agg(F.percentile_approx("s", probs, 10_000).alias("c")).first()
+    cuts = sorted(set(cut_row["c"] or []))
+    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    ranged = per_score.withColumn("b", F.size(F.filter(cut_array, lambda c: c <= F.col("s"))))
+    per_range = sorted((r["b"], r["neg"]) for r in
+                       ranged.groupBy("b").agg(F.sum("neg").alias("neg")).collect())
+    offset, acc = F.lit(0), 0
+    for b, neg in per_range:
+        offset = F.when(F.col("b") == b, F.lit(acc)).otherwise(offset)
+        acc += neg
+    w = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranged.withColumn("neg_below", offset + F.coalesce(F.sum("neg").over(w), F.lit(0)))
     agg = ranked.agg(F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
                      F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),

@@ -172,6 +172,29 @@ def test_roc_auc_matches_pair_count(spark):
     assert (r["n_pos"], r["n_neg"]) == (3, 3) and r["auc"] == pytest.approx(brute)
 
 
+def test_roc_auc_across_many_ranges_equals_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    # Scores on a coarse grid so ties fall inside and across value ranges.
+    scores = [(rnd.randint(0, 300) / 100.0, rnd.random() < 0.3) for _ in range(2000)]
+    scores += [(None, True), (1.5, None)]
+    df = spark.createDataFrame([(s, None if y is None else int(y)) for s, y in scores], "s double, y int")
+    r = metrics.roc_auc(df, "s", "y", buckets=16).first()
+    pos = [s for s, y in scores if y is True and s is not None]
+    neg = [s for s, y in scores if y is False and s is not None]
+    brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert (r["n_pos"], r["n_neg"]) == (len(pos), len(neg)) and r["auc"] == pytest.approx(brute)
+
+
+def test_roc_auc_single_class_and_empty(spark):
+    one = spark.createDataFrame([(0.2, 1), (0.3, 1)], "s double, y int")
+    r = metrics.roc_auc(one, "s", "y").first()
+    assert (r["n_pos"], r["n_neg"], r["auc"]) == (2, 0, None)
+    none = spark.createDataFrame([(None, 1)], "s double, y int")
+    r = metrics.roc_auc(none, "s", "y").first()
+    assert (r["n_pos"], r["n_neg"], r["auc"]) == (0, 0, None)
+
+
 def test_sequential_std_filter_keeps_bounds(spark):
     rows = [(float(v),) for v in [1, 2, 3, 4, 100]]
     df = spark.createDataFrame(rows, "num_25 double")
