@@ -111,16 +111,22 @@ def distinct_bounds(df: DataFrame, columns: list[str]) -> dict[str, int]:
     return {c: int(row[f"d_{i}"] * 1.2) + 10 for i, c in enumerate(columns)}
 
 
+def size_aggregates(columns: list[str]) -> list:
+    """Aggregates that size columns for ``exact_quantile_table`` (non-null and distinct counts)."""
+    return [*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+            *[F.approx_count_distinct(c, 0.05).alias(f"d_{i}") for i, c in enumerate(columns)]]
+
+
 def exact_quantile_table(df: DataFrame, columns: list[str], probs: list[float],
-                         distinct_limit: int = DISTINCT_LIMIT) -> dict[str, list]:
+                         distinct_limit: int = DISTINCT_LIMIT, sizes=None) -> dict[str, list]:
     """Exact quantiles of several columns: {column: [q(p) for p in probs]}.
 
     One pass sizes every column; one more pass computes all low-cardinality
     columns together.  Only high-cardinality columns take the bracket path.
+    ``sizes`` is a row holding ``size_aggregates(columns)`` when a caller has
+    already computed them in its own pass.
     """
-    head = df.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                  *[F.approx_count_distinct(c, 0.05).alias(f"d_{i}")
-                    for i, c in enumerate(columns)]).first()
+    head = sizes if sizes is not None else df.agg(*size_aggregates(columns)).first()
     out: dict[str, list] = {}
     cheap = []
     for i, c in enumerate(columns):

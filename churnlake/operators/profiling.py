@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.dates import parse_yyyymmdd
-from churnlake.functions.quantiles import exact_quantile_table
+from churnlake.functions.quantiles import exact_quantile_table, size_aggregates
 
 
 def _stack(df_one_row: DataFrame, names: list[str], cols: list[str], key: str, value_cols: list[str]) -> DataFrame:
@@ -98,8 +98,9 @@ def describe(df: DataFrame, metrics: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max per metric."""
     moments = df.agg(*[a for i, c in enumerate(metrics) for a in (
         F.count(c).alias(f"n{i}"), F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-        F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"))]).first()
-    q = exact_quantile_table(df, metrics, [0.25, 0.5, 0.75])
+        F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"))],
+        *size_aggregates(metrics)).first()
+    q = exact_quantile_table(df, metrics, [0.25, 0.5, 0.75], sizes=moments)
     rows = [(c, moments[f"n{i}"], moments[f"m{i}"], moments[f"s{i}"], moments[f"lo{i}"],
              *q[c], moments[f"hi{i}"]) for i, c in enumerate(metrics)]
     schema = ("metric string, n bigint, mean double, std double, min double, q1 double, "

@@ -85,3 +85,25 @@ def test_lag_by_day_equals_plain_lag(spark):
     want = df.withColumn("prev", F.lag("v").over(w))
     assert sorted(map(tuple, got.select("id", "prev").collect())) == \
         sorted(map(tuple, want.select("id", "prev").collect()))
+
+
+def test_csv_round_trip_keeps_values_nulls_and_awkward_text(spark, tmp_path):
+    from churnlake.sources import files
+    rows = [("u1", 1, 0.1, "plain"), ("u2", None, -2.5e-7, 'has "quotes", and a comma'),
+            ("u3", 3, None, ""), ("u4", 4, 1e300, None), ("u5", 5, 2.0, "line\nbreak")]
+    df = spark.createDataFrame(rows, "msno string, n int, x double, note string").repartition(3)
+    path = str(tmp_path / "out")
+    files.write_csv(df, path)
+    back = files.read_csv(spark, path, df.schema)
+    # Empty text and null share the empty field, so "" comes back as null.
+    want = df.withColumn("note", F.when(F.col("note") != "", F.col("note")))
+    assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_csv_read_drops_exported_index_column(spark, tmp_path):
+    from churnlake.sources import files
+    path = tmp_path / "indexed"
+    path.mkdir()
+    (path / "part-0.csv").write_text("idx,msno,n\n0,u1,7\n1,u2,\n")
+    df = files.read_csv(spark, str(path), spark.createDataFrame([], "msno string, n int").schema, "idx")
+    assert df.columns == ["msno", "n"] and sorted(df.collect()) == [("u1", 7), ("u2", None)]
