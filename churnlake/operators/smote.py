@@ -4,12 +4,17 @@ Synthetic rows are x + u (y - x) for a minority row x, one of its k nearest
 minority neighbours y and a seeded gap 0 <= u < 1, until both classes have
 equal counts.
 
-Neighbour search never compares all pairs.  The minority rows are first
-grouped into cells by k-means (cells of about ``cell_size`` rows); a row is
-a query in its own cell and a candidate in its ``probes`` nearest cells.
-Each cell then solves exact k-nearest-neighbour among its queries and
-candidates with NumPy inside ``applyInPandas``, so the work per group is
-bounded by the cell size times the number of probes.
+Neighbour search never compares all pairs, and no group grows with a hot
+value.  Identical minority vectors are first collapsed to one row with a
+multiplicity (map-side, before the shuffle): the copies of a vector are its
+nearest neighbours at distance 0, so however many users share one vector,
+it is searched once.  The distinct vectors are grouped into cells by k-means
+(cells of about ``cell_size`` vectors); a vector is a query in its own cell
+and a candidate in its ``probes`` nearest cells.  A cell k-means left far
+larger than ``cell_size`` is split again by k-means over its vectors, for a
+few levels.  Each cell then solves exact k-nearest-neighbour among its
+queries and candidates with NumPy inside ``applyInPandas``, in chunks sized
+so that a distance block stays small.
 
 Which rows receive how many synthetic rows is exact: every minority row
 gets q = need div m, and the r = need mod m rows with the smallest seeded
@@ -28,53 +33,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions.ranking import lowest_per_group, seeded_uniform
+from churnlake.session import work_dir
 
-NEIGHBOUR_SCHEMA = "msno string, neighbours array<array<double>>"
+NEIGHBOUR_SCHEMA = "features array<double>, neighbours array<array<double>>"
+PLACED_SCHEMA = "features array<double>, mult bigint, rep string, cells array<int>"
+
+# Distances computed at once inside a cell: query rows x candidates x dimensions.
+BLOCK_ELEMENTS = 4_000_000
 
 
 def _knn_in_cell(k: int):
+    """k nearest vectors of each query vector, counting each candidate ``mult`` times."""
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         queries = pdf[pdf["_role"] == "q"]
         cands = pdf[pdf["_role"] == "c"]
         if queries.empty:
-            return pd.DataFrame({"msno": [], "neighbours": []})
-        cx = np.vstack(cands["features"].to_numpy()) if len(cands) else np.empty((0, 0))
-        cid = cands["msno"].to_numpy()
-        out_ids, out_nb = [], []
-        for start in range(0, len(queries), 512):
-            chunk = queries.iloc[start:start + 512]
+            return pd.DataFrame({"features": pd.Series([], dtype=object),
+                                 "neighbours": pd.Series([], dtype=object)})
+        cx = np.vstack(cands["features"].to_numpy())
+        crep = cands["rep"].to_numpy()
+        cmult = cands["mult"].to_numpy()
+        dims = cx.shape[1]
+        step = max(1, BLOCK_ELEMENTS // max(1, len(cands) * dims))
+        out_f, out_nb = [], []
+        for start in range(0, len(queries), step):
+            chunk = queries.iloc[start:start + step]
             qx = np.vstack(chunk["features"].to_numpy())
             d = ((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
-            # A row is never its own neighbour.
-            d[chunk["msno"].to_numpy()[:, None] == cid[None, :]] = np.inf
-            kk = min(k, max(cx.shape[0] - 1, 0))
-            for i, qid in enumerate(chunk["msno"].to_numpy()):
-                if kk <= 0:
-                    out_ids.append(qid)
-                    out_nb.append([])
-                    continue
-                order = np.lexsort((cid, d[i]))[:kk]
-                order = [j for j in order if np.isfinite(d[i, j])]
-                out_ids.append(qid)
-                out_nb.append([cx[j].tolist() for j in order])
-        return pd.DataFrame({"msno": out_ids, "neighbours": out_nb})
+            qrep = chunk["rep"].to_numpy()
+            # The query's own vector is handled by its multiplicity below.
+            d[qrep[:, None] == crep[None, :]] = np.inf
+            for i, (v, mult) in enumerate(zip(chunk["features"].to_numpy(), chunk["mult"].to_numpy())):
+                v = [float(a) for a in v]
+                nb = [v] * int(min(k, mult - 1))
+                if len(nb) < k:
+                    for j in np.lexsort((crep, d[i])):
+                        if len(nb) >= k or not np.isfinite(d[i, j]):
+                            break
+                        nb += [cx[j].tolist()] * int(min(k - len(nb), cmult[j]))
+                out_f.append(v)
+                out_nb.append(nb)
+        return pd.DataFrame({"features": out_f, "neighbours": out_nb})
     return solve
 
 
-def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
-                                cell_size: int = 2048, probes: int = 3) -> DataFrame:
-    """(msno, neighbours): the k nearest other minority rows of each minority row."""
-    m = minority.count()
-    cells = max(1, math.ceil(m / cell_size))
-    vec = minority.withColumn("_v", array_to_vector("features"))
+def _nearest_centres(x: np.ndarray, centres: np.ndarray, probes: int) -> np.ndarray:
+    """Indices of the ``probes`` nearest centres of each row, nearest first."""
+    out = []
+    step = max(1, BLOCK_ELEMENTS // max(1, len(centres) * x.shape[1]))
+    for start in range(0, len(x), step):
+        d = ((x[start:start + step, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        out.append(np.argsort(d, axis=1, kind="stable")[:, :probes])
+    return np.vstack(out)
+
+
+def _place(vectors: DataFrame, seed: int, cell_size: int, probes: int, offset: int) -> DataFrame:
+    """(features, mult, rep, cells): k-means cells of distinct vectors, ids from ``offset``."""
+    n = vectors.count()
+    cells = max(1, math.ceil(n / cell_size))
     if cells > 1:
-        km = KMeans(k=cells, seed=seed, featuresCol="_v", predictionCol="_cell", maxIter=10).fit(vec)
-        centers = np.array([c.tolist() for c in km.clusterCenters()])
+        km = KMeans(k=cells, seed=seed, featuresCol="_v", predictionCol="_cell", maxIter=10).fit(
+            vectors.withColumn("_v", array_to_vector("features")))
+        centres = np.array([c.tolist() for c in km.clusterCenters()])
     else:
-        centers = np.zeros((1, len(minority.first()["features"])))
-    probes = min(probes, len(centers))
-    spark = minority.sparkSession
-    bc = spark.sparkContext.broadcast(centers)
+        centres = np.zeros((1, len(vectors.first()["features"])))
+    near = min(probes, len(centres))
+    bc = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(it):
         cs = bc.value
@@ -82,15 +106,56 @@ def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
             if pdf.empty:
                 continue
             x = np.vstack(pdf["features"].to_numpy())
-            d = ((x[:, None, :] - cs[None, :, :]) ** 2).sum(axis=2)
-            nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
-            yield pd.DataFrame({"msno": pdf["msno"].to_numpy(), "features": list(map(list, x)),
+            nearest = _nearest_centres(x, cs, near) + offset
+            yield pd.DataFrame({"features": list(map(list, x)), "mult": pdf["mult"].to_numpy(),
+                                "rep": pdf["rep"].to_numpy(),
                                 "cells": [list(map(int, r)) for r in nearest]})
 
-    placed = minority.select("msno", "features").mapInPandas(
-        assign, "msno string, features array<double>, cells array<int>")
-    queries = placed.select(F.col("cells")[0].alias("_cell"), F.lit("q").alias("_role"), "msno", "features")
-    cands = placed.select(F.explode("cells").alias("_cell"), F.lit("c").alias("_role"), "msno", "features")
+    return vectors.select("features", "mult", "rep").mapInPandas(assign, PLACED_SCHEMA)
+
+
+def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
+                                cell_size: int = 2048, probes: int = 3,
+                                max_cell_factor: int = 8, levels: int = 3) -> DataFrame:
+    """(features, neighbours): the k nearest other minority rows of each distinct minority vector.
+
+    A vector shared by several rows lists its own copies first (distance 0).
+    A cell still above ``max_cell_factor * cell_size`` vectors after
+    ``levels`` k-means levels is cut into hash chunks of about ``cell_size``
+    vectors, each searched on its own, so no group is ever unbounded.
+    """
+    work_dir(minority.sparkSession)
+    limit = max_cell_factor * cell_size
+    vectors = minority.groupBy("features").agg(F.count("*").alias("mult"), F.min("msno").alias("rep"))
+    parts, todo, offset = [], vectors, 0
+    hot: dict = {}
+    for level in range(levels):
+        placed = _place(todo, seed + level, cell_size, probes, offset).checkpoint(eager=True)
+        sizes = {r["c"]: r["n"] for r in placed.groupBy(F.col("cells")[0].alias("c"))
+                 .agg(F.count("*").alias("n")).collect()}
+        hot = {c: n for c, n in sizes.items() if n > limit}
+        parts.append(placed.filter(~F.col("cells")[0].isin(list(hot))) if hot else placed)
+        if not hot:
+            break
+        offset = max(sizes) + 1
+        todo = placed.filter(F.col("cells")[0].isin(list(hot))).select("features", "mult", "rep")
+    else:
+        chunk = F.lit(None).cast("int")
+        for c, n in hot.items():
+            pieces = math.ceil(n / cell_size)
+            chunk = F.when(F.col("cells")[0] == c,
+                           F.lit(offset) + F.pmod(F.xxhash64("rep"), F.lit(pieces)).cast("int")
+                           ).otherwise(chunk)
+            offset += pieces
+        last = placed.filter(F.col("cells")[0].isin(list(hot)))
+        parts.append(last.withColumn("cells", F.array(chunk)))
+    settled = parts[0]
+    for part in parts[1:]:
+        settled = settled.unionByName(part)
+    queries = settled.select(F.col("cells")[0].alias("_cell"), F.lit("q").alias("_role"),
+                             "features", "mult", "rep")
+    cands = settled.select(F.explode("cells").alias("_cell"), F.lit("c").alias("_role"),
+                           "features", "mult", "rep")
     return queries.unionByName(cands).groupBy("_cell").applyInPandas(_knn_in_cell(k), NEIGHBOUR_SCHEMA)
 
 
@@ -115,7 +180,7 @@ def smote(train: DataFrame, k: int = 5, seed: int = 13, label: str = "is_churn")
     u = mino.withColumn("_u", seeded_uniform("msno", seed + 104729))
     extra = lowest_per_group(u, "_u", "msno", None, {None: r}, flag="_extra")
     per_row = extra.withColumn("_copies", F.lit(q) + F.col("_extra").cast("int")) \
-        .filter(F.col("_copies") > 0).join(nb, on="msno", how="inner") \
+        .filter(F.col("_copies") > 0).join(nb, on="features", how="inner") \
         .filter(F.size("neighbours") > 0)
     copies = per_row.select("msno", "features", "neighbours",
                             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_j"))
