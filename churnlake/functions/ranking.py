@@ -122,3 +122,31 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     w = Window.partitionBy("_pid").orderBy("_mid")
     return (ordered.withColumn(rank_col, (offset + F.row_number().over(w)).cast("int"))
                    .drop("_pid", "_mid"))
+
+
+def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank") -> DataFrame:
+    """Ranks 1..n within each ``keys`` group under ``order`` (a total order within a group).
+
+    A plain window would sort a whole group in one task, however hot the
+    key.  Instead rows are range-partitioned on (keys, order), so a hot
+    group spreads over several ranges; each row is ranked within its
+    range, and the group's rows in earlier ranges - one count per (group,
+    range), at most as many as there are ranges - are added.  The ranged
+    frame is checkpointed so that range ids stay fixed.
+    """
+    from churnlake.session import work_dir
+    work_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (ranged.groupBy(*keys, "_pid").agg(F.count("*").alias("_n"))
+                       .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                       .select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)], "_pid", "_before")
+                       .withColumnRenamed("_pid", "_gpid"))
+    # Null-safe on the keys: a NULL key is a group of its own, as in a window.
+    cond = [local[k].eqNullSafe(per_range[f"_g{i}"]) for i, k in enumerate(keys)]
+    return (local.join(per_range, on=cond + [local["_pid"] == per_range["_gpid"]], how="inner")
+                 .withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int"))
+                 .drop("_pid", "_local", "_before", "_gpid", *[f"_g{i}" for i in range(len(keys))]))

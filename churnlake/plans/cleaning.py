@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.functions.ranking import rank_within_groups
 from churnlake.operators import cleaning, periods
 from churnlake.plans import inputs
 from churnlake.plans.inputs import INGESTED_TRANSACTIONS_SQL, INGESTED_USER_LOGS_SQL, with_inputs
@@ -71,15 +72,18 @@ def churn_label(spark: SparkSession, data_dir: str, as_of: str = "2017-03-31",
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction sharing user and day with another, with group size and position.
 
-    Groups are (user, day) pairs, small by nature; the window sorts within them.
+    Group sizes are a grouped count joined back (combined map-side, and a
+    hot group is split by AQE in the join); positions come from a ranked
+    range partitioning, so no group is sorted in one task.
     """
     txn = inputs.transactions(spark, data_dir)
-    g = Window.partitionBy("msno", "transaction_date")
-    ranked = txn.select(
-        "txn_id", "msno", "transaction_date", "payment_method_id", "actual_amount_paid",
-        "is_cancel", F.count("*").over(g).alias("group_size"),
-        F.row_number().over(g.orderBy("txn_id")).cast("int").alias("position"))
-    return ranked.filter(F.col("group_size") >= 2)
+    keys = ["msno", "transaction_date"]
+    sizes = txn.groupBy(*keys).agg(F.count("*").alias("group_size")).filter(F.col("group_size") >= 2)
+    repeated = txn.select("txn_id", "msno", "transaction_date", "payment_method_id", "actual_amount_paid",
+                          "is_cancel").join(sizes, on=keys, how="inner")
+    ranked = rank_within_groups(repeated, keys, ["txn_id"], "position")
+    return ranked.select("txn_id", "msno", "transaction_date", "payment_method_id", "actual_amount_paid",
+                         "is_cancel", "group_size", "position")
 
 
 # DuckDB statements of what the cleaning jobs return.

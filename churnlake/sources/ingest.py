@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from churnlake.functions.dates import is_valid_yyyymm, month_key, parse_yyyymmdd
 from churnlake.sources import schemas
@@ -78,14 +77,16 @@ def validate_members(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = [f.name for f in schemas.MEMBERS]
     required = ["msno", "city", "bd", "registered_via", "registration_init_time"]
-    per_user = Window.partitionBy("msno")
     base = raw.distinct().withColumn(
         "reason", _first_reason(_null_checks(required) + _date_checks(["registration_init_time"])))
-    valid_rows = F.count(F.when(F.col("reason").isNull(), 1)).over(per_user)
-    tagged = base.withColumn(
+    # Valid rows per msno as a grouped count joined back: combined map-side,
+    # and a hot msno is split by AQE in the join rather than held by one task.
+    valid_rows = base.filter(F.col("reason").isNull() & F.col("msno").isNotNull()) \
+        .groupBy("msno").agg(F.count("*").alias("_valid_rows"))
+    tagged = base.join(valid_rows, on="msno", how="left").withColumn(
         "reason",
-        F.when(F.col("reason").isNull() & (valid_rows > 1), F.lit("conflicting rows for msno"))
-        .otherwise(F.col("reason")))
+        F.when(F.col("reason").isNull() & (F.col("_valid_rows") > 1), F.lit("conflicting rows for msno"))
+        .otherwise(F.col("reason"))).drop("_valid_rows")
     out = [parse_yyyymmdd(c).alias(c) if c == "registration_init_time" else F.col(c) for c in cols]
     return _split(tagged, out)
 

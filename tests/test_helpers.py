@@ -107,3 +107,17 @@ def test_csv_read_drops_exported_index_column(spark, tmp_path):
     (path / "part-0.csv").write_text("idx,msno,n\n0,u1,7\n1,u2,\n")
     df = files.read_csv(spark, str(path), spark.createDataFrame([], "msno string, n int").schema, "idx")
     assert df.columns == ["msno", "n"] and sorted(df.collect()) == [("u1", 7), ("u2", None)]
+
+
+def test_rank_within_groups_splits_a_hot_group_and_matches_a_window(spark):
+    from churnlake.functions.ranking import rank_within_groups
+    rnd = random.Random(23)
+    # One hot group holds most rows; the others are small, with odd keys (None) included.
+    rows = [("hot", 1, i) for i in range(3000)]
+    rows += [(rnd.choice(["a", "b", None]), rnd.randint(1, 3), 10_000 + i) for i in range(400)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, d int, t int").repartition(5)
+    got = rank_within_groups(df, ["k", "d"], ["t"], "pos")
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k", "d").orderBy("t")))
+    assert got.count() == df.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
