@@ -111,17 +111,17 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
                  .checkpoint(eager=True))
     sizes = sorted((r["_pid"], r["n"]) for r in
                    ordered.groupBy("_pid").agg(F.count("*").alias("n")).collect())
-    offsets, acc = {}, 0
+    offsets, acc = [], 0
     for pid, n in sizes:
-        offsets[pid] = acc
+        offsets.append((pid, acc))
         acc += n
-    offset = F.lit(0)
-    for pid, off in offsets.items():
-        offset = F.when(F.col("_pid") == pid, F.lit(off)).otherwise(offset)
+    # One row per partition: a table whose size is the partition count, so it is broadcast.
+    offset_table = df.sparkSession.createDataFrame(offsets, "_pid int, _offset bigint")
     # Within a partition, monotonically_increasing_id follows the sorted order.
     w = Window.partitionBy("_pid").orderBy("_mid")
-    return (ordered.withColumn(rank_col, (offset + F.row_number().over(w)).cast("int"))
-                   .drop("_pid", "_mid"))
+    return (ordered.join(F.broadcast(offset_table), on="_pid", how="inner")
+                   .withColumn(rank_col, (F.col("_offset") + F.row_number().over(w)).cast("int"))
+                   .drop("_pid", "_mid", "_offset"))
 
 
 def rank_within_groups(df: DataFrame, keys: list[str], order: list[str], rank_col: str = "rank") -> DataFrame:
