@@ -16,7 +16,7 @@ from churnlake.functions.ranking import global_rank
 from churnlake.operators import matrix, metrics, modeling, sampling, scaling, smote
 from churnlake.plans import features as feature_jobs
 from churnlake.plans import inputs
-from churnlake.session import scratch_path, work_dir
+from churnlake.session import path_exists, scratch_path, work_dir
 
 SEED = 13
 FEATURES = matrix.FEATURE_COLUMNS
@@ -171,7 +171,7 @@ def train_churn_classifier(spark: SparkSession, data_dir: str, model: str = "gbt
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Feature importances of the boosted-tree churn model, ranked."""
     path = model_dir or default_model_dir(spark, "gbt")
-    if not os.path.exists(os.path.join(path, "model")):
+    if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, _ = modeling.load(spark, path)
     rows = modeling.feature_importance(fitted, FEATURES)
@@ -188,7 +188,7 @@ def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
     side table with the first missing source as the reason.
     """
     path = model_dir or default_model_dir(spark, "gbt")
-    if not os.path.exists(os.path.join(path, "model")):
+    if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, params = modeling.load(spark, path)
     users = spark.read.schema("msno string").parquet(os.path.join(data_dir, "scoring_users.parquet")) \
@@ -261,7 +261,7 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     ``samples`` rows) gives each feature's local weight.
     """
     path = model_dir or default_model_dir(spark, "gbt")
-    if not os.path.exists(os.path.join(path, "model")):
+    if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, params = modeling.load(spark, path)
     split = prepared_split(spark, data_dir, seed)

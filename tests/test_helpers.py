@@ -121,3 +121,11 @@ def test_rank_within_groups_splits_a_hot_group_and_matches_a_window(spark):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k", "d").orderBy("t")))
     assert got.count() == df.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_path_exists_uses_the_cluster_file_system(spark, tmp_path):
+    from churnlake.session import path_exists
+    (tmp_path / "present").write_text("x")
+    assert path_exists(spark, str(tmp_path / "present"))
+    assert path_exists(spark, "file://" + str(tmp_path / "present"))
+    assert not path_exists(spark, str(tmp_path / "absent"))
