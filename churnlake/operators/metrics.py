@@ -67,12 +67,15 @@ def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 256) -> DataFr
     ranged = per_score.withColumn("b", F.size(F.filter(cut_array, lambda c: c <= F.col("s"))))
     per_range = sorted((r["b"], r["neg"]) for r in
                        ranged.groupBy("b").agg(F.sum("neg").alias("neg")).collect())
-    offset, acc = F.lit(0), 0
+    offsets, acc = [], 0
     for b, neg in per_range:
-        offset = F.when(F.col("b") == b, F.lit(acc)).otherwise(offset)
+        offsets.append((b, acc))
         acc += neg
+    # One row per value range (at most ``buckets``), so the table is broadcast.
+    offset_table = df.sparkSession.createDataFrame(offsets, "b int, _offset bigint")
     w = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranged.withColumn("neg_below", offset + F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = (ranged.join(F.broadcast(offset_table), on="b", how="inner")
+                    .withColumn("neg_below", F.col("_offset") + F.coalesce(F.sum("neg").over(w), F.lit(0))))
     agg = ranked.agg(F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
                      F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
