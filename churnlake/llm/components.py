@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +34,19 @@ def components(edges: DataFrame) -> DataFrame:
         if now == state or not now[0]:
             return edges.select("node", F.col("other").alias("component"))
         state, edges = now, _stars(edges).checkpoint()
+
+
+def smallest_linked(pairs: np.ndarray, n: int) -> np.ndarray:
+    """For each position the smallest one it is connected with."""
+    root = np.arange(n)
+    while len(pairs):
+        low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
+        new = root.copy()
+        for side in (0, 1):
+            np.minimum.at(new, root[pairs[:, side]], low)
+        new = new[new]
+        new = np.minimum(new, new[root])
+        if (new == root).all():
+            break
+        root = new
+    return root

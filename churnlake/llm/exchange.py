@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlake.llm.words import slices
 from churnlake.session import work_dir
@@ -37,7 +37,7 @@ def load_chunk(data: bytes) -> pd.DataFrame:
 
 
 def chunks(docs: DataFrame, limit: int = CHUNK_CHARS) -> DataFrame:
-    """Store doc_id and text of all rows as compressed chunks, each sorted by doc_id (nulls first)."""
+    """Store all rows as compressed chunks, each sorted by doc_id (nulls first)."""
     work_dir(docs.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,8 +48,7 @@ def chunks(docs: DataFrame, limit: int = CHUNK_CHARS) -> DataFrame:
                 yield pd.DataFrame({"chunk": [number], "data": [_store(rows)]})
                 number += 1
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(run, "chunk long, data binary").checkpoint()
+    return docs.mapInPandas(run, "chunk long, data binary").checkpoint()
 
 
 def block_count(df: DataFrame) -> int:
@@ -91,7 +90,7 @@ def answer(requests: DataFrame, kind: np.dtype, index: Callable[[np.ndarray, np.
 
 
 def with_answers(stored: DataFrame, answers: DataFrame, kind: np.dtype,
-                 work: Callable[[int, pd.DataFrame, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+                 work: Callable[[int, pd.DataFrame, np.ndarray], pd.DataFrame], schema: StructType | str) -> DataFrame:
     """Bring the answers of all blocks to their chunk and run ``work`` on both."""
 
     def run(key: tuple[int], left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import exchange
-from churnlake.llm.components import components
+from churnlake.llm.components import components, smallest_linked
 from churnlake.llm.words import mix, sequence_hashes, split_words
 
 SHINGLE_WORDS = 5
@@ -134,26 +134,10 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     return pairs[pairs[:, 0] < pairs[:, 1]]
 
 
-def _trees(pairs: np.ndarray, n: int) -> np.ndarray:
-    """For each position the smallest one it is connected with."""
-    root = np.arange(n)
-    while len(pairs):
-        low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
-        new = root.copy()
-        for side in (0, 1):
-            np.minimum.at(new, root[pairs[:, side]], low)
-        new = new[new]
-        new = np.minimum(new, new[root])
-        if (new == root).all():
-            break
-        root = new
-    return root
-
-
 def _link_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     def run(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["set_id"].to_numpy()
-        root = _trees(similar_pairs(shingle_sets(group["text"].tolist(), size), percent), len(ids))
+        root = smallest_linked(similar_pairs(shingle_sets(group["text"].tolist(), size), percent), len(ids))
         linked = root != np.arange(len(ids))
         return pd.DataFrame({"node": ids[linked], "other": ids[root[linked]]})
 
@@ -188,7 +172,7 @@ def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
                       sketch: int = SKETCH) -> DataFrame:
     """Shingle count and component (its smallest doc_id) of every document."""
-    stored = exchange.chunks(docs)
+    stored = exchange.chunks(docs.select("doc_id", "text"))
     blocks = exchange.block_count(docs)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

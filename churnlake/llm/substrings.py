@@ -24,6 +24,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnlake.llm import exchange
 from churnlake.llm.words import Words, sequence_hashes, split_words
@@ -83,7 +84,7 @@ def factors(known: np.ndarray, span: int) -> np.ndarray:
     return np.stack([known[np.append(0, breaks + 1)], known[np.append(breaks, len(known) - 1)] + span], 1)
 
 
-def earlier_passages(docs: DataFrame, work: Callable[[pd.DataFrame, Words, np.ndarray], pd.DataFrame], schema: str,
+def earlier_passages(docs: DataFrame, work: Callable[[pd.DataFrame, Words, np.ndarray], pd.DataFrame], schema: StructType | str,
                      span: int = SPAN) -> DataFrame:
     """Parse all documents; ``work`` gets a chunk's rows, its words and which of them factors cover."""
     width = min(ANCHOR_WORDS, span)
@@ -142,11 +143,11 @@ def removal_digests(docs: DataFrame, span: int = SPAN) -> DataFrame:
             hashed.append(hashlib.sha256(b" ".join(kept)).hexdigest())
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": size, "n_removed": removed, "kept_sha256": hashed})
 
-    return earlier_passages(docs, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string", span)
+    return earlier_passages(docs.select("doc_id", "text"), digest, "doc_id long, n_words long, n_removed long, kept_sha256 string", span)
 
 
 def without_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
-    """Documents' ids and texts with the repeated passages cut out; other text stays as it is."""
+    """Documents with the repeated passages cut out of their text; all else stays as it is."""
 
     def cut(rows: pd.DataFrame, words: Words, covered: np.ndarray) -> pd.DataFrame:
         removed = np.diff(np.append(0, np.cumsum(covered))[words.first])
@@ -159,9 +160,9 @@ def without_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
                 text = b"".join(words.data[words.start[w]:words.start[w + 1] if w < last else words.end[w]].tobytes()
                                 for w in own if not covered[w]).decode("utf-8", "surrogatepass")
             kept.append(text)
-        return pd.DataFrame({"doc_id": rows["doc_id"], "text": kept, "n_removed": removed})
+        return rows.assign(text=kept)
 
-    return earlier_passages(docs, cut, "doc_id long, text string, n_removed long", span)
+    return earlier_passages(docs, cut, docs.schema, span)
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
