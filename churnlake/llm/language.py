@@ -137,7 +137,7 @@ def fit(texts: dict[str, list[str]]) -> Models:
         key = keys(code, ORDER)
         own.append(_one_language(key[inner] if inner.any() else key))
     models = Models(languages, [], np.full(len(languages), np.inf))
-    for order in range(1, ORDER + 1):
+    for order in range(1, ORDER + 1 if languages else 1):
         known = np.unique(np.concatenate([t[order - 1][0] for t in own]))
         contexts = np.unique(np.concatenate([t[order - 1][2] for t in own]))
         chance = np.zeros((len(known), len(own)), np.float32)

@@ -82,28 +82,30 @@ def _exchange(source: list[int], target: list[int], room: int, lengths: list[int
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty the least-filled sequences into the other underfull ones as far as possible."""
+    """Exchange pieces between underfull sequences, fuller ones gaining, until no exchange helps."""
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    underfull = sorted((n for n in range(len(bins)) if fill[n] < capacity), key=lambda n: fill[n])
-    spare = sum(capacity - fill[n] for n in underfull)
-    while len(underfull) > 1 and spare >= capacity:
-        source, moved = underfull[0], False
-        for target in reversed(underfull[1:]):
-            while fill[target] >= fill[source] and fill[target] < capacity and (
-                    step := _exchange(bins[source], bins[target], capacity - fill[target], lengths)):
-                given, back = step
-                bins[source] = [i for i in bins[source] if i not in given] + back
-                bins[target] = [i for i in bins[target] if i not in back] + given
-                gain = sum(lengths[i] for i in given) - sum(lengths[i] for i in back)
-                fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
-            if not bins[source]:
-                spare -= capacity
-                break
-        underfull = [n for n in underfull if bins[n] and fill[n] < capacity]
-        if not moved:
-            underfull = [n for n in underfull if n != source]  # nothing left to gain from it
-            spare -= capacity - fill[source]
-        underfull.sort(key=lambda n: fill[n])
+    least = -(-sum(fill) // capacity)
+    version = [0] * len(bins)
+    tried: dict[tuple[int, int], tuple[int, int]] = {}
+    moved = True
+    while moved and sum(map(bool, bins)) > least:
+        moved = False
+        underfull = sorted((n for n in range(len(bins)) if bins[n] and fill[n] < capacity), key=fill.__getitem__)
+        for number, source in enumerate(underfull):
+            for target in reversed(underfull[number + 1:]):
+                state = version[source], version[target]
+                if not bins[source] or not fill[source] <= fill[target] < capacity or tried.get((source, target)) == state:
+                    continue
+                tried[source, target] = state
+                if step := _exchange(bins[source], bins[target], capacity - fill[target], lengths):
+                    given, back = step
+                    bins[source] = [i for i in bins[source] if i not in given] + back
+                    bins[target] = [i for i in bins[target] if i not in back] + given
+                    gain = sum(lengths[i] for i in given) - sum(lengths[i] for i in back)
+                    fill[source], fill[target], moved = fill[source] - gain, fill[target] + gain, True
+                    version[source] += 1
+                    version[target] += 1
     return [b for b in bins if b]
 
 

@@ -106,7 +106,7 @@ class FactorisationMachine:
 def fit(x: Features, label: np.ndarray, epochs: int = 15, batch: int = 128, seed: int = 3) -> FactorisationMachine:
     """Logistic loss, AdaGrad over random batches, light shrinkage."""
     rng = np.random.default_rng(seed)
-    size = int(x.feature.max(initial=0)) + LEVELS
+    size = WORD_FEATURES + 64 * LEVELS  # room for 64 statistics and metadata columns
     fm = FactorisationMachine(0.0, np.zeros(size, np.float32), rng.normal(0, 0.05, (size, RANK)).astype(np.float32))
     if not len(label) or label.min() == label.max():
         fm.vector[:] = 0
@@ -154,13 +154,13 @@ def quality(docs: DataFrame, model: FactorisationMachine, metadata: tuple[str, .
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for texts, *fields in batches:
-            texts, fields = texts.tolist(), np.array([f.to_numpy(float) for f in fields]).reshape(len(fields), -1).T
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, fields in batches:
+            texts, fields = texts.tolist(), np.array([list(f) for f in fields], float).reshape(len(texts), len(metadata))
             scores = [shared.value.score(extract(texts[part], fields[part])) for part in slices(texts)]
             yield pd.Series(np.concatenate([np.zeros(0), *scores]))
 
-    return run("text", *(F.col(c).cast("double") for c in metadata))
+    return run("text", F.array(*metadata).cast("array<double>"))
 
 
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

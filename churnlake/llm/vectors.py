@@ -1,10 +1,10 @@
 """Near-duplicate vectors of equal label, by product quantisation and exact cosines.
 
 Directions are assigned to coarse inverted lists, and what is left after the list's centre is
-coded per subspace.  A vector probes every list in which a partner may lie: one is ruled out only
-if the plane halfway between both lists' centres is further away than any partner.  In a list, table
-lookups give the distance to each coded vector; those that could be close enough, given their coding
-error, are compared exactly.  So the index loses no link.
+coded per subspace.  A vector probes its own list and every other one whose dividing plane lies
+within ``PROBE_SIGMAS`` standard deviations of where partners scatter.  In a list, table lookups give
+the distance to each coded vector; those that could be close enough, given their coding error, are
+compared exactly.  Only partners that differ mostly towards one far list can be missed.
 
 Equal vectors of a label count as one and are expanded afterwards.  Lists are cut into blocks
 on both sides, so no task holds a whole list.  Vectors that are null, zero or hold null or non-finite
@@ -29,6 +29,7 @@ COSINE = 0.93
 SAMPLE = 8192
 LISTS = 64
 PARTS, CODES = 8, 64
+PROBE_SIGMAS = 4.0
 BLOCK = 1024
 _MEMBER = "size int, list int, set_id long, copies long, vector binary, codes binary, error double"
 
@@ -116,11 +117,12 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             for size, group in batch.groupby(sizes):
                 points = _unit(group["embedding"].tolist())
                 q = shared.value.get(size) or Quantiser(np.zeros((1, size)), [np.zeros((1, size))])  # not sampled: one list
+                across = reach * min(1, PROBE_SIGMAS / np.sqrt(size))
                 near, codes, error = q.encode(points)
                 yield pd.DataFrame({
                     "label": group["label"], "size": size, "list": near, "set_id": group["set_id"], "copies": group["copies"],
                     "vector": [p.tobytes() for p in points], "codes": [c.tobytes() for c in codes], "error": error,
-                    "probes": q.probes(points, reach)})
+                    "probes": q.probes(points, across)})
 
     label = distinct.schema["label"].dataType.simpleString()
     members = distinct.select("label", "embedding", "set_id", "copies").mapInPandas(
