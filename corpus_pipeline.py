@@ -32,7 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     kept = (neighbours.similar_documents(docs).filter("doc_id = component_id or doc_id is null")
-            .groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")))
+            .groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")).checkpoint())
     single = docs.join(kept.filter("not repeated and doc_id is not null"), "doc_id", "left_semi")
     repeated = docs.join(kept.filter("repeated and doc_id is not null"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.union(repeated).union(docs.filter("doc_id is null"))
