@@ -60,9 +60,16 @@ def _order_statistics(x: DataFrame, n: int, ranks: list[int],
             continue
         sub = x.filter(F.col("x").between(F.lit(lo), F.lit(hi)))
         if inside >= n:
-            # No progress possible from the sketch (heavy ties); values are equal here.
-            out[r] = float(lo) if lo == hi else _order_statistics(
-                sub, inside, [r - below], max(collect_limit, inside), accuracy)[r - below]
+            # Heavy ties at the ends of the bracket: count them and go on strictly between them.
+            ties = sub.agg(F.count_if(F.col("x") == F.lit(lo)).alias("lo"), F.count_if(F.col("x") == F.lit(hi)).alias("hi")).first()
+            if r - below < ties["lo"]:
+                out[r] = float(lo)
+            elif r - below >= inside - ties["hi"]:
+                out[r] = float(hi)
+            else:
+                rank = r - below - ties["lo"]
+                between = sub.filter((F.col("x") > F.lit(lo)) & (F.col("x") < F.lit(hi)))
+                out[r] = _order_statistics(between, inside - ties["lo"] - ties["hi"], [rank], collect_limit, accuracy)[rank]
             continue
         out[r] = _order_statistics(sub, inside, [r - below], collect_limit, accuracy)[r - below]
     return out

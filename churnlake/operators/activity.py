@@ -21,12 +21,12 @@ from churnlake.sources.schemas import LOG_METRICS, PLAY_BUCKETS, PLAY_COUNTS
 
 def total_plays():
     """Sum of the five play-length buckets of a row."""
-    return row_sum(PLAY_BUCKETS)
+    return row_sum([F.col(c).cast("bigint") for c in PLAY_BUCKETS])
 
 
 def share_columns(prefix: str = "") -> dict[str, F.Column]:
     """Row-level play shares: skipped, partial and full plays, plays per song."""
-    t = row_sum([f"{prefix}{c}" for c in PLAY_BUCKETS])
+    t = row_sum([F.col(f"{prefix}{c}").cast("double") for c in PLAY_BUCKETS])
     return {
         "per_25": safe_ratio(F.col(f"{prefix}num_25"), t),
         "per_25_75": safe_ratio(F.col(f"{prefix}num_50") + F.col(f"{prefix}num_75"), t),

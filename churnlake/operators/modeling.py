@@ -41,8 +41,8 @@ def make_estimator(name: str, seed: int = 13, params: dict | None = None):
     """The MLlib estimator stage(s) for a model name, reading ``features``/``label``."""
     p = {**MODEL_DEFAULTS.get(name, {}), **(params or {})}
     thresholds = p.pop("thresholds", [1.0 - CHURN_THRESHOLD, CHURN_THRESHOLD])
-    if "maxDepth" in p:
-        p["maxDepth"] = min(int(p["maxDepth"]), MAX_TREE_DEPTH)
+    if p.get("maxDepth", 0) > MAX_TREE_DEPTH:
+        raise ValueError(f"maxDepth {p['maxDepth']} is above {MAX_TREE_DEPTH}, the deepest tree that MLlib can grow")
     common = {"featuresCol": "features", "labelCol": "label"}
     pre = []
     if name == "decision_tree":

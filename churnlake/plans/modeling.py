@@ -7,6 +7,7 @@ scaling, gradient-boosted trees).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -147,8 +148,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(m, "max_gap", "is_churn")
 
 
-def default_model_dir(spark: SparkSession, model: str = "gbt") -> str:
-    return scratch_path(spark, "models", f"churn_{model}")
+def default_model_dir(spark: SparkSession, data_dir: str, model: str = "gbt") -> str:
+    """Where the model of a data folder is kept, apart from those of other folders."""
+    source = hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16]
+    return scratch_path(spark, "models", source, f"churn_{model}")
 
 
 def prepared_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -164,13 +167,13 @@ def train_churn_classifier(spark: SparkSession, data_dir: str, model: str = "gbt
     split = prepared_split(spark, data_dir, seed)
     fitted, sparams, quality = modeling.train_and_evaluate(
         split, FEATURES, model, rebalance, scaler, seed, params)
-    modeling.save(spark, fitted, sparams, scaler, model_dir or default_model_dir(spark, model))
+    modeling.save(spark, fitted, sparams, scaler, model_dir or default_model_dir(spark, data_dir, model))
     return quality
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Feature importances of the boosted-tree churn model, ranked."""
-    path = model_dir or default_model_dir(spark, "gbt")
+    path = model_dir or default_model_dir(spark, data_dir, "gbt")
     if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, _ = modeling.load(spark, path)
@@ -187,7 +190,7 @@ def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
     Users without a complete feature set are written to an ``unscored``
     side table with the first missing source as the reason.
     """
-    path = model_dir or default_model_dir(spark, "gbt")
+    path = model_dir or default_model_dir(spark, data_dir, "gbt")
     if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, params = modeling.load(spark, path)
@@ -260,7 +263,7 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     least-squares fit per user (NumPy inside ``applyInPandas``, bounded by
     ``samples`` rows) gives each feature's local weight.
     """
-    path = model_dir or default_model_dir(spark, "gbt")
+    path = model_dir or default_model_dir(spark, data_dir, "gbt")
     if not path_exists(spark, os.path.join(path, "model")):
         train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
     fitted, _, params = modeling.load(spark, path)

@@ -1,10 +1,8 @@
 """Structured Streaming ingestion of daily listening logs.
 
-Log files land in a folder in arrival (``ingested_at``) order.  One streaming
-query reads them, removes exact repeats with a watermarked de-duplication
-keyed on all ten columns (repeats share ``ingested_at``, so state is kept
-only for a bounded window of arrival time), and hands each micro-batch to
-``foreachBatch``:
+Log files land in a folder in any order, however late.  Each micro-batch is
+handed to ``foreachBatch``, which drops exact repeats within the batch and
+against the clean rows that other batches wrote for the months it touches:
 
 * valid rows go to ``<out>/clean/batch_id=<n>/log_month=<m>``, invalid rows
   to ``<out>/quarantine/batch_id=<n>``; a batch's folder is overwritten
@@ -15,20 +13,23 @@ only for a bounded window of arrival time), and hands each micro-batch to
   ``<out>/daily`` (dynamic partition overwrite), so late and restated rows
   update the day they belong to.
 
-Progress and the de-duplication state live in the query's checkpoint
-folder; stopping at any point and restarting resumes without loss or
+Progress lives in the query's checkpoint folder; stopping at any point and restarting resumes without loss or
 repeats.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from churnlake.functions.dates import month_key
+from churnlake.session import path_exists
 from churnlake.sources import schemas
 from churnlake.sources.ingest import validate_user_logs
 
@@ -36,17 +37,32 @@ LOG_COLUMNS = [f.name for f in schemas.USER_LOGS]
 DAILY_SCHEMA = "date date, rows bigint, users bigint, plays bigint, secs double"
 
 
-def log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
-               watermark: str = "2 days") -> DataFrame:
-    """Raw log rows as a stream, exact repeats removed across micro-batches."""
-    raw = (spark.readStream.schema(schemas.USER_LOGS)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    return raw.withWatermark("ingested_at", watermark).dropDuplicates(LOG_COLUMNS)
+def log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw log rows as a stream."""
+    return (spark.readStream.schema(schemas.USER_LOGS)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+
+
+def without_landed(clean: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Rows of ``clean`` that no other batch has written yet.
+
+    The batch's own folder is left out, so a replay after a restart gives the same rows.
+    """
+    spark = clean.sparkSession
+    if not path_exists(spark, path):
+        return clean
+    months = [r["log_month"] for r in clean.select("log_month").distinct().collect()]
+    landed = (spark.read.schema(StructType([*clean.schema.fields, StructField("batch_id", LongType())]))
+              .option("basePath", path).parquet(path)
+              .filter(F.col("log_month").isin(months) & (F.col("batch_id") != batch_id)))
+    new, old = clean.alias("new"), landed.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in clean.columns]
+    return new.join(old, reduce(and_, same), "left_anti")
 
 
 def daily_totals(clean_logs: DataFrame) -> DataFrame:
     """Per day: distinct rows, distinct users, plays and seconds within 0..86400."""
-    plays = sum((F.col(c) for c in schemas.PLAY_BUCKETS), F.lit(0))
+    plays = sum((F.col(c).cast("bigint") for c in schemas.PLAY_BUCKETS), F.lit(0))
     secs_ok = F.col("total_secs").between(0, 86400)
     return clean_logs.groupBy("date").agg(
         F.count("*").alias("rows"), F.countDistinct("msno").alias("users"),
@@ -68,8 +84,10 @@ def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
 def _batch_writer(out_dir: str, with_daily: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.dropDuplicates(LOG_COLUMNS).persist()
         clean, quarantine = validate_user_logs(batch)
-        clean = clean.withColumn("log_month", month_key("date")).persist()
+        clean = clean.withColumn("log_month", month_key("date"))
+        clean = without_landed(clean, os.path.join(out_dir, "clean"), batch_id).persist()
         try:
             clean.write.mode("overwrite").partitionBy("log_month").parquet(
                 os.path.join(out_dir, "clean", f"batch_id={batch_id}"))
@@ -88,6 +106,7 @@ def _batch_writer(out_dir: str, with_daily: bool):
                      .partitionBy("day").parquet(os.path.join(out_dir, "daily")))
         finally:
             clean.unpersist()
+            batch.unpersist()
     return write
 
 
