@@ -8,19 +8,19 @@ pre-aggregate map-side and lets AQE split a hot group in the join instead of
 funnelling it through one window task.
 
 Log cleaning with sequential fences (interquartile or standard-deviation)
-needs the statistics of each step's survivors.  The base is checkpointed
-once; each step computes one small aggregate over the base filtered by the
-literal bounds found so far, so the plan never grows with the steps.
+needs the statistics of each step's survivors.  Play counts are small whole
+numbers, so the logs are grouped by them once; every step works on that small
+table, and the logs themselves are filtered once, by all bounds together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.quantiles import distinct_bounds, exact_quantiles
 from churnlake.session import work_dir
 from churnlake.sources.schemas import LOG_METRICS, PLAY_COUNTS
 
@@ -89,9 +89,10 @@ def normal_log_band(logs: DataFrame) -> DataFrame:
                        & F.col("num_100").between(7, 38) & F.col("num_unq").between(1, 40))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _value_counts(logs: DataFrame, columns) -> DataFrame:
+    """How many rows hold each combination of values of ``columns``."""
+    work_dir(logs.sparkSession)
+    return logs.groupBy(*columns).agg(F.count("*").alias("_rows")).checkpoint()
 
 
 def clean_logs_iqr(logs: DataFrame, k: float = 1.5, columns=PLAY_COUNTS) -> DataFrame:
@@ -101,30 +102,35 @@ def clean_logs_iqr(logs: DataFrame, k: float = 1.5, columns=PLAY_COUNTS) -> Data
     the rows kept so far and rows outside [Q1 - k IQR, Q3 + k IQR] are removed.
     An empty survivor set keeps nothing.
     """
-    base = _checkpointed(logs)
-    # Survivors never hold more distinct values than the base: size once.
-    bounds = distinct_bounds(base, list(columns))
+    counts = _value_counts(logs, columns)
     cond = F.lit(True)
     for c in columns:
-        q1, q3 = exact_quantiles(base.filter(cond), c, [0.25, 0.75], distinct_bound=bounds[c])
-        if q1 is None:
-            return base.filter(F.lit(False))
-        iqr = q3 - q1
-        cond = cond & F.col(c).between(F.lit(q1 - k * iqr), F.lit(q3 + k * iqr))
-    return base.filter(cond)
+        values = counts.filter(cond).groupBy(c).agg(F.sum("_rows").alias("_rows"))
+        quartiles = values.agg(F.percentile(c, [0.25, 0.75], F.col("_rows"))).first()[0]
+        if quartiles is None:
+            return logs.filter(F.lit(False))
+        q1, q3 = quartiles
+        cond = cond & F.col(c).between(q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+    return logs.filter(cond)
 
 
 def clean_logs_std(logs: DataFrame, columns=PLAY_COUNTS, width: float = 2.0) -> DataFrame:
-    """Sequential mean +- 2 sample-standard-deviation bounds over the play counts."""
-    base = _checkpointed(logs)
+    """Sequential mean +- 2 sample-standard-deviation bounds over the play counts.
+
+    Fewer than two survivors have no deviation and keep nothing.
+    """
+    counts = _value_counts(logs, columns)
     cond = F.lit(True)
     for c in columns:
-        row = base.filter(cond).agg(F.avg(c).alias("m"), F.stddev_samp(c).alias("s")).first()
-        if row["m"] is None or row["s"] is None:
-            return base.filter(F.lit(False))
-        m, s = float(row["m"]), float(row["s"])
-        cond = cond & (F.col(c) >= F.lit(m - width * s)) & (F.col(c) <= F.lit(m + width * s))
-    return base.filter(cond)
+        left = counts.filter(cond & F.col(c).isNotNull())
+        rows, total = left.agg(F.sum("_rows"), F.sum(F.col(c).cast("double") * F.col("_rows"))).first()
+        if rows is None or rows < 2:
+            return logs.filter(F.lit(False))
+        mean = total / rows
+        squares = left.agg(F.sum(F.col("_rows") * (F.col(c) - mean) * (F.col(c) - mean))).first()[0]
+        reach = width * math.sqrt(squares / (rows - 1))
+        cond = cond & F.col(c).between(mean - reach, mean + reach)
+    return logs.filter(cond)
 
 
 def outlier_inspect(logs: DataFrame, txn: DataFrame, price_limit: int = 1000) -> DataFrame:

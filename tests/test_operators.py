@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +207,22 @@ def test_sequential_std_filter_keeps_bounds(spark):
     assert sorted(r["num_25"] for r in kept) == [v for v in vals if m - 2 * s <= v <= m + 2 * s]
 
 
+@pytest.mark.parametrize("method", ["iqr", "std"])
+def test_log_fences_follow_each_other(spark, method):
+    rng = np.random.default_rng(3)
+    left = pd.DataFrame({"id": range(400), "a": rng.poisson(4, 400) ** 2, "b": rng.poisson(9, 400)})
+    left["c"] = left["a"] + rng.poisson(2, 400)  # fences of c depend on what those of a removed
+    logs = spark.createDataFrame(left)
+    clean = cleaning.clean_logs_iqr if method == "iqr" else cleaning.clean_logs_std
+    got = sorted(r["id"] for r in clean(logs, columns=["a", "b", "c"]).collect())
+    for c in "abc":
+        low, high = left[c].quantile([0.25, 0.75]) if method == "iqr" else [left[c].mean()] * 2
+        reach = 1.5 * (high - low) if method == "iqr" else 2 * left[c].std()
+        left = left[left[c].between(low - reach, high + reach)]
+    assert got == list(left["id"]) and len(got) < 400
+    assert clean(logs.limit(0), columns=["a"]).count() == 0
+
+
 def test_daily_drops_rank(spark):
     daily = spark.createDataFrame([(D(2017, 1, 1), 10), (D(2017, 1, 2), 7), (D(2017, 1, 4), 9), (D(2017, 1, 5), 6)],
                                   "date date, rows long")
