@@ -41,6 +41,7 @@ SKETCH = 64
 RISK = 1e-10
 BLOCK = 256
 SUBGROUP = 32
+SHARDS = 64
 _CELLS = 1 << 23
 _SHARED = np.dtype([("key", "<u8"), ("leader", "<i8"), ("size", "<i4")])
 
@@ -144,11 +145,18 @@ def _link_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     return members.groupBy("leader", "block").applyInPandas(run, "node long, other long")
 
 
+def _for_every_shard(groups: DataFrame) -> DataFrame:
+    """Repeat what is known of each group, so that a join deals its members to many tasks."""
+    return groups.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
+
+
 def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Component of every set that links with another one; ``members`` holds leader, set_id and text."""
     large = (members.groupBy("leader").count().filter(F.col("count") > BLOCK)
              .select("leader", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    members = (members.join(large, "leader", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = (members.withColumn("shard", F.pmod(F.xxhash64("set_id"), F.lit(SHARDS)).cast("int"))
+               .join(_for_every_shard(large), ["leader", "shard"], "left")
+               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))).checkpoint()
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = members.withColumn("block", F.explode(F.when(F.col("own") == 0, everywhere).otherwise(F.array("own"))))
@@ -159,13 +167,13 @@ def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
         return found
     labelled = (split.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
-    main = (labelled.groupBy("leader", "component").count().groupBy("leader")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    second = (labelled.join(main, "leader")
+    unconnected = (labelled.groupBy("leader", "component").count().groupBy("leader")
+                   .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+                   .filter("parts > 1"))
+    second = (labelled.join(_for_every_shard(unconnected), ["leader", "shard"])
               .withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere)
                                              .otherwise(F.array("own")))))
-    open_groups = labelled.join(main, "leader").filter("component != main").select("leader").distinct()
-    more = _link_blocks(second.join(open_groups, "leader", "left_semi"), size, percent)
+    more = _link_blocks(second, size, percent)
     return components(found.toDF("node", "other").union(more))
 
 
