@@ -78,20 +78,12 @@ def _order_statistics(x: DataFrame, n: int, ranks: list[int],
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
                     distinct_limit: int = DISTINCT_LIMIT,
                     collect_limit: int = COLLECT_LIMIT,
-                    accuracy: int = ACCURACY,
-                    distinct_bound: int | None = None) -> list[float | None]:
+                    accuracy: int = ACCURACY) -> list[float | None]:
     """Exact linear-interpolation quantiles of ``col``; NULLs ignored.
 
-    ``distinct_bound`` is a known upper bound of the column's distinct values
-    (e.g. measured once on a superset); it saves the sizing pass.  Returns
-    ``None`` for every probability when the column has no values.
+    Returns ``None`` for every probability when the column has no values.
     """
     x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    if distinct_bound is not None and distinct_bound <= distinct_limit:
-        row = x.agg(F.percentile("x", F.array(*[F.lit(float(p)) for p in probs])).alias("q")).first()
-        if row["q"] is None:
-            return [None] * len(probs)
-        return [float(v) for v in row["q"]]
     head = x.agg(F.count("*").alias("n"),
                  F.approx_count_distinct("x", 0.05).alias("d")).first()
     n, distinct = head["n"], head["d"]
@@ -111,13 +103,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float],
     return out
 
 
-def distinct_bounds(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    """Approximate distinct counts (HyperLogLog++, 5% error) of several columns, one pass."""
-    row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(f"d_{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: int(row[f"d_{i}"] * 1.2) + 10 for i, c in enumerate(columns)}
-
-
 def size_aggregates(columns: list[str]) -> list:
     """Aggregates that size columns for ``exact_quantile_table`` (non-null and distinct counts)."""
     return [*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
