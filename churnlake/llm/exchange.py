@@ -36,8 +36,9 @@ def load_chunk(data: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(data).read_pandas()
 
 
-def chunks(docs: DataFrame, limit: int = CHUNK_CHARS) -> DataFrame:
-    """Store all rows as compressed chunks, each sorted by doc_id (nulls first)."""
+def chunks(docs: DataFrame, limit: int = CHUNK_CHARS,
+           extend: Callable[[pd.DataFrame], pd.DataFrame] = lambda rows: rows) -> DataFrame:
+    """Store all rows as compressed chunks, each sorted by doc_id (nulls first); ``extend`` can add columns."""
     work_dir(docs.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,7 +46,7 @@ def chunks(docs: DataFrame, limit: int = CHUNK_CHARS) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"].tolist(), limit):
                 rows = batch.iloc[part].sort_values("doc_id", na_position="first", kind="stable")
-                yield pd.DataFrame({"chunk": [number], "data": [_store(rows)]})
+                yield pd.DataFrame({"chunk": [number], "data": [_store(extend(rows))]})
                 number += 1
 
     return docs.mapInPandas(run, "chunk long, data binary").checkpoint()
@@ -55,7 +56,23 @@ def block_count(df: DataFrame) -> int:
     return BLOCKS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def to_blocks(chunk: int, values: np.ndarray, blocks: int) -> pd.DataFrame:
+def pack(values: np.ndarray) -> bytes:
+    """Compress a structured array with a field ``key``, best in runs of rising keys: differences, byte by byte."""
+    columns = [np.diff(values[n], prepend=values[n].dtype.type(0)) if n == "key" else values[n] for n in values.dtype.names]
+    planes = np.concatenate([np.ascontiguousarray(c).view(np.uint8).reshape(len(values), -1).T for c in columns])
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
+    out = np.zeros(int.from_bytes(data[:8], "little"), kind)
+    planes = np.frombuffer(pa.decompress(data[8:], out.nbytes, "zstd", asbytes=True), np.uint8).reshape(kind.itemsize, -1)
+    for name, (field, at) in kind.fields.items():
+        column = np.ascontiguousarray(planes[at:at + field.itemsize].T).view(field).ravel()
+        out[name] = np.cumsum(column, dtype=field) if name == "key" else column
+    return out
+
+
+def to_blocks(chunk: int, values: np.ndarray, blocks: int, store: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pd.DataFrame:
     """Requests of a chunk: a structured array with a uint64 field ``key``, split by block."""
     block = (values["key"] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
     order = np.argsort(block, kind="stable")
@@ -63,37 +80,42 @@ def to_blocks(chunk: int, values: np.ndarray, blocks: int) -> pd.DataFrame:
     values = values[order]
     used = np.flatnonzero(np.diff(ends))
     return pd.DataFrame({"chunk": chunk, "block": used.astype(np.int32),
-                         "data": [values[ends[b]:ends[b + 1]].tobytes() for b in used]})
+                         "data": [store(values[ends[b]:ends[b + 1]]) for b in used]})
 
 
 REQUESTS = "chunk long, block int, data binary"
 
 
-def answer(requests: DataFrame, kind: np.dtype, index: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-           ) -> DataFrame:
+def answer(requests: DataFrame, kind: np.dtype, index: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+           packed: bool = False) -> DataFrame:
     """Run ``index`` on each block and send its answers back to the chunks that asked.
 
     ``index`` gets all entries of a block and the number of the chunk each came from; it
     returns the positions of the entries to answer and an array with their answers.
+    ``packed``: requests were stored by ``pack``, and so are the answers.
     """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(d, kind) for d in group["data"]]
+        parts = [unpack(d, kind) if packed else np.frombuffer(d, kind) for d in group["data"]]
         source = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         names = group["chunk"].to_numpy()
         at, answers = index(np.concatenate(parts), names[source])
         ends = np.searchsorted(source[at], np.arange(len(parts) + 1))
         used = np.flatnonzero(np.diff(ends))
-        return pd.DataFrame({"chunk": names[used], "data": [answers[ends[i]:ends[i + 1]].tobytes() for i in used]})
+        store = pack if packed else np.ndarray.tobytes
+        return pd.DataFrame({"chunk": names[used], "data": [store(answers[ends[i]:ends[i + 1]]) for i in used]})
 
     return requests.groupBy("block").applyInPandas(run, "chunk long, data binary")
 
 
 def with_answers(stored: DataFrame, answers: DataFrame, kind: np.dtype,
-                 work: Callable[[int, pd.DataFrame, np.ndarray], pd.DataFrame], schema: StructType | str) -> DataFrame:
+                 work: Callable[[int, pd.DataFrame, np.ndarray], pd.DataFrame], schema: StructType | str,
+                 packed: bool = False) -> DataFrame:
     """Bring the answers of all blocks to their chunk and run ``work`` on both."""
 
     def run(key: tuple[int], left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return work(key[0], load_chunk(left["data"].iloc[0]), np.frombuffer(b"".join(right["data"]), kind))
+        answers = (np.concatenate([np.zeros(0, kind), *(unpack(d, kind) for d in right["data"])]) if packed
+                   else np.frombuffer(b"".join(right["data"]), kind))
+        return work(key[0], load_chunk(left["data"].iloc[0]), answers)
 
     return stored.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(run, schema)

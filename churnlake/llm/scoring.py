@@ -1,9 +1,10 @@
 """Score texts by a causal self-attention model, beside a word-frequency baseline.
 
 Both score the same text: A-Z folded to lower case, words joined by single spaces, and an end.
-The baseline counts the words of all training documents; the counts lie in an index spread over
-the cluster, and each chunk of documents asks for its own distinct words.  The attention model
-learns from a bounded sample of training documents (``SAMPLE_DOCS``) and is sent to all tasks.
+The baseline counts the words of all training documents, the attention model their subword ids, id
+pairs and id triples.  The counts lie in an index spread over the cluster, and each chunk of documents
+asks for what it holds.  Only the weights of attention, whose number is fixed, are fitted to a bounded
+sample (``SAMPLE_DOCS``); they are sent to all tasks with what follows each id of the vocabulary.
 
 A missing or empty text is just an end.  Documents without a doc_id are not held out.  Repeated rows
 are counted and scored as often as they occur.
@@ -15,16 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import exchange
-from churnlake.llm.attention import Attention, train
+from churnlake.llm.attention import FOUND, SEQUENCE, Attention, Pairs, sequence_keys, train, with_ends, with_totals
 from churnlake.llm.bpe import default_vocabulary, load
-from churnlake.llm.words import slices, split_words
+from churnlake.llm.words import split_words
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 SAMPLE_DOCS = 1500
+PAIR_PARTS = 32
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i4")])
 
 
@@ -38,21 +41,64 @@ def plain(text: str | None) -> str:
     return b" ".join((text or "").encode("utf-8", "replace").lower().split()).decode()
 
 
-def train_model(docs: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) -> Attention:
-    """Fit the attention model to whole texts of the documents with the smallest id hashes."""
+def _ids(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows in one array, and where each row begins."""
+    return (np.concatenate([np.zeros(0, np.uint32), *rows["ids"]]),
+            np.append(0, np.cumsum(rows["ids"].map(len).to_numpy(np.int64))))
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    key, group = np.unique(keys, return_inverse=True)
+    return key, np.bincount(group, times, len(key))
+
+
+def count_pairs(stored: DataFrame, end: int) -> Pairs:
+    """Count neighbouring ids in all stored training documents."""
+
+    def pairs(row: np.ndarray, column: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        groups = stored.sparkSession.sparkContext.broadcast((row, column))
+        ends = np.linspace(0, shape[0] * shape[1], PAIR_PARTS + 1).astype(int)
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            row, column = groups.value
+            total = np.zeros(ends[-1], np.int64)
+            for batch in batches:
+                for data in batch["data"]:
+                    rows = exchange.load_chunk(data)
+                    target, before, _ = with_ends(*_ids(rows[~rows["held_out"].astype(bool)]), end)
+                    np.add.at(total, row[before] * shape[1] + column[target], 1)
+            yield pd.DataFrame({"part": np.arange(PAIR_PARTS), "data": [
+                pa.compress(total[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends[:-1], ends[1:])]})
+
+        def add(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+            total = np.zeros(ends[key[0] + 1] - ends[key[0]], np.int64)
+            for data in group["data"]:
+                total += np.frombuffer(pa.decompress(data, total.nbytes, "zstd"), np.int64)
+            return pd.DataFrame({"part": [key[0]], "data": [total.astype(np.float32).tobytes()]})
+
+        kind = "part int, data binary"
+        found = stored.mapInPandas(count, kind).groupBy("part").applyInPandas(add, kind).toPandas()
+        out = np.frombuffer(b"".join(found.sort_values("part")["data"]), np.float32)
+        return out.reshape(shape) if len(out) else np.zeros(shape, np.float32)
+
+    return pairs
+
+
+def train_model(docs: DataFrame, stored: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) -> Attention:
+    """Count ids in all stored documents; fit attention to whole texts of the smallest id hashes."""
     sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs).select("text").toPandas()
     bpe = load(vocabulary)
     ids, begin = bpe.encode([plain(t) for t in sample["text"]])
-    return train([ids[a:b] for a, b in zip(begin[:-1], begin[1:])], bpe.size, max(bpe.special.values()))
+    end = max(bpe.special.values())
+    return train([ids[a:b] for a, b in zip(begin[:-1], begin[1:])], bpe.size, end, pairs=count_pairs(stored, end))
 
 
 def _totals(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's total count; one of the chunks that ask gets it negated, to count the word once."""
-    _, first, group = np.unique(entries["key"], return_index=True, return_inverse=True)
-    out = np.zeros(len(entries), _COUNT)
-    out["key"], out["count"] = entries["key"], np.bincount(group, entries["count"]).astype(np.int64)[group]
-    out["count"][first] *= -1
-    at = np.flatnonzero(out["count"])
+    """Each key's total count; one of the chunks that ask for a word gets it negated, to count the word once."""
+    key, first, group = np.unique(entries["key"], return_index=True, return_inverse=True)
+    out = with_totals(key, np.bincount(group, entries["count"], len(key)).astype(np.int64))[group]
+    out["count"][first[key & SEQUENCE == 0]] *= -1
+    at = np.flatnonzero(out["total"])
     return at, out[at]
 
 
@@ -61,42 +107,51 @@ def score_documents(docs: DataFrame, vocabulary: str, folds: int = FOLDS, held_o
     """log10 probability of every text by the attention model and by word counts."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    model = spark.sparkContext.broadcast(
-        train_model(docs.filter(fold(F.col("doc_id"), folds) != held_out_fold), vocabulary, sample_docs))
+
+    def encoded(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, begin = load(vocabulary).encode([plain(t) for t in rows["text"]])
+        return rows.assign(ids=[ids[a:b] for a, b in zip(begin[:-1], begin[1:])])
+
     marked = docs.withColumn("held_out", fold(F.col("doc_id"), folds) == held_out_fold)
-    stored, blocks = exchange.chunks(marked), exchange.block_count(docs)
+    stored, blocks = exchange.chunks(marked, extend=encoded), exchange.block_count(docs)
+    model = spark.sparkContext.broadcast(
+        train_model(docs.filter(fold(F.col("doc_id"), folds) != held_out_fold), stored, vocabulary, sample_docs))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, data in zip(batch["chunk"], batch["data"]):
                 rows = exchange.load_chunk(data)
+                counted = ~rows["held_out"].to_numpy(bool)
                 words = split_words(rows["text"].tolist(), lower=True)
-                key, group = np.unique(words.hashes(), return_inverse=True)
+                target, before, start = with_ends(*_ids(rows), model.value.end)
+                sequences = sequence_keys(target, before, start, model.value.class_of, model.value.end)
+                asked = [(words.hashes() & ~SEQUENCE, counted[words.text_of_word()]),
+                         (sequences.ravel(), np.tile(np.repeat(counted, np.diff(start)), 2))]
+                key, count = (np.concatenate(x) for x in zip(*(_summed(*a) for a in asked)))
                 entries = np.zeros(len(key), _COUNT)
-                counted = ~rows["held_out"].to_numpy(bool)[words.text_of_word()]
-                entries["key"], entries["count"] = key, np.bincount(group, counted, len(key))
-                yield exchange.to_blocks(chunk, entries, blocks)
+                entries["key"], entries["count"] = key, count
+                yield exchange.to_blocks(chunk, entries, blocks, exchange.pack)
 
     def score(chunk: int, rows: pd.DataFrame, totals: np.ndarray) -> pd.DataFrame:
-        texts = rows["text"].tolist()
-        words = split_words(texts, lower=True)
-        totals = np.sort(np.append(totals, np.zeros(1, _COUNT)), order="key")
-        hashes = words.hashes()
-        at = np.minimum(np.searchsorted(totals["key"], hashes), len(totals) - 1)
-        count = np.where(totals["key"][at] == hashes, np.abs(totals["count"][at].astype(np.int64)), 0)
+        words = split_words(rows["text"].tolist(), lower=True)
+        totals = np.append(totals, np.zeros(1, FOUND))
+        totals = totals[np.argsort(totals["key"])]
+        known = np.ascontiguousarray(totals["key"])
+        hashes = words.hashes() & ~SEQUENCE
+        at = np.minimum(np.searchsorted(known, hashes), len(totals) - 1)
+        count = np.where(known[at] == hashes, np.abs(totals["count"][at].astype(np.int64)), 0)
         summed = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
-        bpe = load(vocabulary)
-        scores = [model.value.score(*bpe.encode([plain(t) for t in texts[part]])) for part in slices(texts)]
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_words": np.diff(words.first),
             "known_words": summed(count > 0), "log_counts": summed(np.log10(count + 1.0)),
-            "score": np.concatenate(scores) / np.log(10), "distinct": [int((totals["count"] < 0).sum()), *[0] * (len(rows) - 1)]})
+            "score": model.value.score(*_ids(rows), totals[known & SEQUENCE > 0]) / np.log(10),
+            "distinct": [int((totals["count"] < 0).sum()), *[0] * (len(rows) - 1)]})
 
     requests = stored.mapInPandas(ask, exchange.REQUESTS)
     scored = exchange.with_answers(
-        stored, exchange.answer(requests, _COUNT, _totals), _COUNT, score,
-        "doc_id long, held_out boolean, n_words long, known_words long, log_counts double, score double, distinct long"
-    ).checkpoint()
+        stored, exchange.answer(requests, _COUNT, _totals, packed=True), FOUND, score,
+        "doc_id long, held_out boolean, n_words long, known_words long, log_counts double, score double, distinct long",
+        packed=True).checkpoint()
     total = scored.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_words") + 1)), F.lit(0)),
                        F.count_if(~F.col("held_out")), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     tokens, ends, distinct = total[0], total[1], total[2] + (total[1] > 0)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlake.llm import bpe, packing, scoring
@@ -79,6 +80,26 @@ def test_word_baseline_matches_plain_counts(docs):
     assert all(r.train_tokens == n and math.isfinite(r.score) and r.score < 0 for r in rows)
 
 
+def test_attention_model_counts_all_training_documents(spark):
+    # Made-up texts: one phrase fills half of the documents, but not the one that attention is fitted to.
+    phrase, turned = "violet engines hum softly", "softly hum engines violet"
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    docs = spark.createDataFrame([(i, phrase if i % 2 else f"plain text {i}") for i in range(400)] + [(held[0], phrase), (held[1], turned)],
+                                 "doc_id long, text string").repartition(3)
+    sampled = docs.filter("crc32(cast(string(doc_id) as binary)) % 7 != 2").orderBy(F.xxhash64("doc_id")).select("doc_id", "text").collect()
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == sampled[0].doc_id, "plain text").otherwise(F.col("text")))
+    score = lambda n: {r.doc_id: r.score for r in scoring.score_documents(docs, bpe.default_vocabulary(), sample_docs=n).collect()}
+    few = score(1)
+    assert few[held[0]] > few[held[1]] + 5
+    # Fitted to all documents, it is the model that one process makes of them.
+    coder = bpe.load(bpe.default_vocabulary())
+    texts = ["plain text" if i == 0 else r.text for i, r in enumerate(sampled)]
+    model = train([coder.encode([t])[0] for t in texts], coder.size, max(coder.special.values()))
+    want = [model.score(*coder.encode([t]))[0] / math.log(10) for t in (phrase, turned)]
+    every = score(1000)
+    assert [every[i] for i in held[:2]] == pytest.approx(want, abs=1e-3)
+
+
 def test_attention_gives_probabilities_and_learns():
     texts = [np.array([5, 6, 7] * 20)] * 30
     model = train(texts, 12, 11, steps=60)
