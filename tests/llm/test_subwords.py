@@ -110,6 +110,12 @@ def test_attention_gives_probabilities_and_learns():
     assert right > wrong
 
 
+def test_attention_sees_at_least_sixteen_ids_back():
+    model = train([np.array([5, 6, 7] * 20)] * 30, 12, 11, steps=60)
+    score = lambda first, last: model.score(np.array([first, *[5, 6, 7] * 6, 5, last], np.uint32), np.array([0, 21]))[0]
+    assert abs((score(5, 6) - score(5, 7)) - (score(7, 6) - score(7, 7))) > 1e-4
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
