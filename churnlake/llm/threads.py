@@ -1,10 +1,12 @@
 """Rebuild conversations from messages that quote what they answer.
 
-Lines led by ``>`` marks are quotes, one mark per level.  The text of each level is normalised
-(case, white space and punctuation do not count) and hashed.  A message answers the earliest
-earlier message whose own text is its first-level quote and whose own first-level quote is its second-level
-one; if none matches on both, the first alone decides.  Messages are then numbered by their distance
-from the start of the conversation, and their quotes are dropped.
+Lines led by ``>`` marks are quotes, one mark per level.  Texts are normalised (case, white space and
+punctuation do not count) and hashed, whole and by passage: each sentence of a paragraph and each line.
+A message answers the earlier message whose own text is its whole first-level quote, followed by the
+same quotes over as many levels as possible.  Where the quote is trimmed, it answers the message that
+wrote most of its passages; a passage counts less the more messages hold it.  Where nothing of a level
+is known, the next deeper one decides.  Messages are then numbered by their distance from the start of
+the conversation, and their quotes are dropped.
 
 Identical messages with identical quotes are told apart by order only: answers go to the first.
 Messages without quotes, with quotes of unknown text, or with missing text start a conversation.
@@ -25,6 +27,8 @@ from churnlake.session import work_dir
 
 _MARKS = re.compile(r"^\s*((?:>\s?)*)")
 _NOISE = re.compile(r"[\W_]+")
+_PARAGRAPH = re.compile(r"\n\s*\n")
+_SENTENCE = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
 
 
 def levels(text: str | None) -> list[str]:
@@ -38,36 +42,68 @@ def levels(text: str | None) -> list[str]:
     return ["\n".join(x).strip("\n") for x in found]
 
 
-def _hash(text: str) -> int | None:
+def _hash(text: str) -> int:
+    """0 if nothing is left of the text."""
     plain = _NOISE.sub(" ", text.lower()).strip()
-    return int.from_bytes(blake2b(plain.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) if plain else None
+    return _digest(plain.encode("utf-8", "replace")) if plain else 0
+
+
+def _digest(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def _key(*parts: int) -> int:
+    return _digest(b"".join(p.to_bytes(8, "little", signed=True) for p in parts))
+
+
+def _passages(text: str) -> set[int]:
+    found = {_hash(line) for line in text.split("\n")}
+    for paragraph in _PARAGRAPH.split(text):
+        found.update(_hash(sentence) for sentence in _SENTENCE.split(paragraph))
+    return found - {0}
+
+
+def _keys(parts: list[str]) -> dict[int, int]:
+    """What identifies a text and the quotes below it, each with its rank: whole texts over more levels first."""
+    if not parts or not (own := _hash(parts[0])):
+        return {}
+    below = _hash(parts[1]) if len(parts) > 1 else 0
+    keys = {key: 0 for p in _passages(parts[0]) for key in (_key(1, p), _key(2, p, below))}
+    chain = _key(3, own)
+    keys[chain] = rank = 2
+    for part in parts[1:]:
+        chain = _key(chain, _hash(part))
+        rank += 2
+        keys[chain] = rank
+    keys[_key(4, chain)] = rank + 1  # and no more quotes
+    return keys
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         parts = [levels(t) for t in batch["text"]]
-        hashes = [[_hash(p[level]) if level < len(p) else None for p in parts] for level in range(3)]
+        asked = []
+        for p in parts:
+            keys = {k: -level for level in range(len(p) - 1, 1, -1) for k in _keys(p[level:])}
+            asked.append(keys | _keys(p[1:]))
         yield pd.DataFrame({
             "message_id": batch["message_id"], "text": [p[0] if t is not None else None for p, t in zip(parts, batch["text"])],
-            **{name: pd.array(h, "Int64") for name, h in zip(("own", "quoted", "quoted_before"), hashes)}})
+            "held": [list(_keys(p)) for p in parts],
+            "asked": [[{"key": k, "rank": r} for k, r in keys.items()] for keys in asked]})
 
 
 def conversations(messages: DataFrame) -> DataFrame:
     """Columns conversation_id (its first message), position, message_id, answers and text without quotes."""
     work_dir(messages.sparkSession)
     parsed = messages.filter("message_id is not null").select("message_id", "text").mapInPandas(
-        _parse, "message_id long, text string, own long, quoted long, quoted_before long").checkpoint()
-    # One entry per distinct text, whatever the number of messages that share it.
-    exact = (parsed.filter("own is not null").groupBy(F.col("own").alias("quoted"), F.col("quoted").alias("quoted_before"))
-             .agg(F.min("message_id").alias("exact")).withColumn("quoted_before", F.coalesce("quoted_before", F.lit(0))))
-    loose = parsed.filter("own is not null").groupBy(F.col("own").alias("quoted")).agg(F.min("message_id").alias("loose"))
-    asked = (parsed.filter("quoted is not null").groupBy("quoted", F.coalesce("quoted_before", F.lit(0)).alias("quoted_before"))
-             .agg(F.count("*").alias("times")).drop("times"))
-    sources = asked.join(exact, ["quoted", "quoted_before"], "left").join(loose, "quoted", "left")
-    answer = F.when(F.col("exact") < F.col("message_id"), F.col("exact")).when(F.col("loose") < F.col("message_id"), F.col("loose"))
-    linked = (parsed.withColumn("quoted_before", F.coalesce("quoted_before", F.lit(0)))
-              .join(sources, ["quoted", "quoted_before"], "left")
-              .select("message_id", answer.alias("answers"), "text")).checkpoint()
+        _parse, "message_id long, text string, held array<long>, asked array<struct<key: long, rank: int>>").checkpoint()
+    # One entry per distinct key, whatever the number of messages that share it.
+    sources = (parsed.select("message_id", F.explode("held").alias("key")).groupBy("key")
+               .agg(F.min("message_id").alias("source"), F.count("*").alias("holders")))
+    votes = (parsed.select("message_id", F.inline("asked")).join(sources, "key").filter("source < message_id")
+             .groupBy("message_id", "source").agg(F.max("rank").alias("rank"), F.sum(1 / F.col("holders")).alias("share")))
+    answers = votes.groupBy("message_id").agg(F.max(F.struct("rank", "share", -F.col("source"), "source"))["source"].alias("answers"))
+    linked = parsed.select("message_id", "text").join(answers, "message_id", "left").select("message_id", "answers", "text").checkpoint()
     # Follow the answers, doubling the distance each time; a start of a conversation points to itself.
     steps = (linked.groupBy("message_id").agg(F.min("answers").alias("answers"))
              .select("message_id", F.coalesce("answers", "message_id").alias("to"),

@@ -66,3 +66,13 @@ def test_conversations(spark):
         1: (1, 0, None), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 1, 1), 5: (5, 0, None), 6: (6, 0, None), 7: (7, 0, None),
         8: (8, 0, None), 9: (1, 3, 3)}
     assert got[3].text == "Fine." and got[6].text is None
+
+
+def test_trimmed_and_deeper_quotes_link(spark):
+    # Made-up mails: one paragraph, one sentence and one line quoted, and an answer to a mail that is missing.
+    rows = [(1, "Thanks. The red boat leaves at nine.\nBring a coat.\n\nLunch is on board."), (2, "Thanks. The hall is closed today."),
+            (3, "> Lunch is on board.\nFor me too?"), (4, "> Thanks. The hall is closed today.\n\nA pity."),
+            (5, "> Thanks.\n> The hall\n> is closed today.\nSince when?"), (6, "> Bring a coat.\nWhy?"),
+            (8, "> > > For me too?\n> > a lost mail\n> another lost mail\nI see.")]
+    got = {r.message_id: r.answers for r in threads.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 1, 8: 3}
