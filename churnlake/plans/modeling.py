@@ -255,7 +255,7 @@ def _local_fit(features: list[str], kernel_width: float):
 
 def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = SEED,
                        model_dir: str | None = None) -> DataFrame:
-    """Per test user, a local linear explanation of the churn model around the user.
+    """Per user of the matrix, a local linear explanation of the churn model around the user.
 
     Each user's scaled point is perturbed ``samples`` times with seeded
     Gaussian noise of the training spread, the saved model scores every
@@ -271,8 +271,7 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     scaled = scaling.apply_scaler(split, params)
     spread = scaled.filter(F.col("split") == "train").agg(
         *[F.stddev_pop(c).alias(c) for c in FEATURES]).first()
-    test = scaled.filter(F.col("split") == "test").select("msno", *FEATURES)
-    draws = test.select("msno", *FEATURES, F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_j"))
+    draws = scaled.select("msno", *FEATURES, F.explode(F.sequence(F.lit(1), F.lit(samples))).alias("_j"))
     noisy = {c: F.col(c) + F.lit(float(spread[c] or 0.0)) *
              _gaussian(["msno", F.col("_j").cast("string"), F.lit(c)], seed) for c in FEATURES}
     dist2 = sum(((noisy[c] - F.col(c)) / F.lit(float(spread[c] or 1.0) or 1.0)) ** 2 for c in FEATURES)
