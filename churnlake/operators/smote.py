@@ -12,7 +12,9 @@ it is searched once.  The distinct vectors are grouped into cells by k-means
 (cells of about ``cell_size`` vectors); a vector is a query in its own cell
 and a candidate in its ``probes`` nearest cells.  A cell k-means left far
 larger than ``cell_size`` is split again by k-means over its vectors, for a
-few levels.  Each cell then solves exact k-nearest-neighbour among its
+few levels, and at last around vectors drawn from it, which lie as densely as
+the vectors do.  Vectors near a border stay candidates on both sides of it.
+Each cell then solves exact k-nearest-neighbour among its
 queries and candidates with NumPy inside ``applyInPandas``, in chunks sized
 so that a distance block stays small.
 
@@ -36,7 +38,10 @@ from churnlake.functions.ranking import lowest_per_group, seeded_uniform
 from churnlake.session import work_dir
 
 NEIGHBOUR_SCHEMA = "features array<double>, neighbours array<array<double>>"
-PLACED_SCHEMA = "features array<double>, mult bigint, rep string, cells array<int>"
+PLACED_SCHEMA = "features array<double>, mult bigint, rep string, ask boolean, cells array<int>"
+
+# Cells around drawn vectors are uneven and touch more others than k-means cells do.
+DRAWN_PROBES = 4
 
 # Distances computed at once inside a cell: query rows x candidates x dimensions.
 BLOCK_ELEMENTS = 4_000_000
@@ -87,11 +92,18 @@ def _nearest_centres(x: np.ndarray, centres: np.ndarray, probes: int) -> np.ndar
     return np.vstack(out)
 
 
-def _place(vectors: DataFrame, seed: int, cell_size: int, probes: int, offset: int) -> DataFrame:
-    """(features, mult, rep, cells): k-means cells of distinct vectors, ids from ``offset``."""
+def _place(vectors: DataFrame, seed: int, cell_size: int, probes: int, offset: int,
+           drawn: bool = False) -> DataFrame:
+    """(features, mult, rep, ask, cells): cells of distinct vectors, ids from ``offset``.
+
+    Centres come from k-means or, if ``drawn``, are vectors with the lowest seeded hashes.
+    """
     n = vectors.count()
     cells = max(1, math.ceil(n / cell_size))
-    if cells > 1:
+    if drawn:
+        lowest = vectors.orderBy(F.xxhash64("rep", F.lit(seed)), "rep").limit(cells).select("features").collect()
+        centres = np.array([r["features"] for r in lowest])
+    elif cells > 1:
         km = KMeans(k=cells, seed=seed, featuresCol="_v", predictionCol="_cell", maxIter=10).fit(
             vectors.withColumn("_v", array_to_vector("features")))
         centres = np.array([c.tolist() for c in km.clusterCenters()])
@@ -108,10 +120,10 @@ def _place(vectors: DataFrame, seed: int, cell_size: int, probes: int, offset: i
             x = np.vstack(pdf["features"].to_numpy())
             nearest = _nearest_centres(x, cs, near) + offset
             yield pd.DataFrame({"features": list(map(list, x)), "mult": pdf["mult"].to_numpy(),
-                                "rep": pdf["rep"].to_numpy(),
+                                "rep": pdf["rep"].to_numpy(), "ask": pdf["ask"].to_numpy(),
                                 "cells": [list(map(int, r)) for r in nearest]})
 
-    return vectors.select("features", "mult", "rep").mapInPandas(assign, PLACED_SCHEMA)
+    return vectors.select("features", "mult", "rep", "ask").mapInPandas(assign, PLACED_SCHEMA)
 
 
 def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
@@ -121,42 +133,34 @@ def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
 
     A vector shared by several rows lists its own copies first (distance 0).
     A cell still above ``max_cell_factor * cell_size`` vectors after
-    ``levels`` k-means levels is cut into hash chunks of about ``cell_size``
-    vectors, each searched on its own, so no group is ever unbounded.
+    ``levels`` k-means levels is cut around vectors drawn from it, one for
+    about ``cell_size`` vectors.
     """
     work_dir(minority.sparkSession)
     limit = max_cell_factor * cell_size
     vectors = minority.groupBy("features").agg(F.count("*").alias("mult"), F.min("msno").alias("rep"))
-    parts, todo, offset = [], vectors, 0
-    hot: dict = {}
-    for level in range(levels):
-        placed = _place(todo, seed + level, cell_size, probes, offset).checkpoint(eager=True)
+    todo, offset, roles = vectors.withColumn("ask", F.lit(True)), 0, []
+    for level in range(levels + 1):
+        placed = _place(todo, seed + level, cell_size, probes * (DRAWN_PROBES if level == levels else 1), offset,
+                        drawn=level == levels).checkpoint(eager=True)
         sizes = {r["c"]: r["n"] for r in placed.groupBy(F.col("cells")[0].alias("c"))
                  .agg(F.count("*").alias("n")).collect()}
-        hot = {c: n for c, n in sizes.items() if n > limit}
-        parts.append(placed.filter(~F.col("cells")[0].isin(list(hot))) if hot else placed)
+        hot = [c for c, n in sizes.items() if n > limit and level < levels]
+        own = F.col("cells")[0]
+        roles.append(placed.filter(F.col("ask") & ~own.isin(hot))
+                     .select(own.alias("_cell"), F.lit("q").alias("_role"), "features", "mult", "rep"))
+        roles.append(placed.select(F.explode("cells").alias("_cell"), F.lit("c").alias("_role"), "features", "mult", "rep")
+                     .filter(~F.col("_cell").isin(hot)))
         if not hot:
             break
-        offset = max(sizes) + 1
-        todo = placed.filter(F.col("cells")[0].isin(list(hot))).select("features", "mult", "rep")
-    else:
-        chunk = F.lit(None).cast("int")
-        for c, n in hot.items():
-            pieces = math.ceil(n / cell_size)
-            chunk = F.when(F.col("cells")[0] == c,
-                           F.lit(offset) + F.pmod(F.xxhash64("rep"), F.lit(pieces)).cast("int")
-                           ).otherwise(chunk)
-            offset += pieces
-        last = placed.filter(F.col("cells")[0].isin(list(hot)))
-        parts.append(last.withColumn("cells", F.array(chunk)))
-    settled = parts[0]
-    for part in parts[1:]:
-        settled = settled.unionByName(part)
-    queries = settled.select(F.col("cells")[0].alias("_cell"), F.lit("q").alias("_role"),
-                             "features", "mult", "rep")
-    cands = settled.select(F.explode("cells").alias("_cell"), F.lit("c").alias("_role"),
-                           "features", "mult", "rep")
-    return queries.unionByName(cands).groupBy("_cell").applyInPandas(_knn_in_cell(k), NEIGHBOUR_SCHEMA)
+        offset = placed.agg(F.max(F.array_max("cells"))).first()[0] + 1
+        # Neighbours from other cells go along as candidates.
+        todo = placed.filter(F.exists("cells", lambda c: c.isin(hot))) \
+            .select("features", "mult", "rep", (F.col("ask") & own.isin(hot)).alias("ask"))
+    members = roles[0]
+    for part in roles[1:]:
+        members = members.unionByName(part)
+    return members.groupBy("_cell").applyInPandas(_knn_in_cell(k), NEIGHBOUR_SCHEMA)
 
 
 def smote(train: DataFrame, k: int = 5, seed: int = 13, label: str = "is_churn") -> DataFrame:

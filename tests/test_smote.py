@@ -59,6 +59,19 @@ def test_cells_left_hot_are_cut_into_bounded_chunks(spark):
         assert all(tuple(n) in known and tuple(n) != tuple(r["features"]) for n in r["neighbours"])
 
 
+@pytest.mark.parametrize("levels", [0, 1])
+def test_neighbours_stay_near_where_cells_are_cut(spark, levels):
+    rnd = np.random.default_rng(19)
+    x = np.vstack([rnd.normal(0, 1, (400, 3)), rnd.normal(0, 0.01, (200, 3))])
+    got = smote.nearest_minority_neighbours(_points(spark, x), k=5, cell_size=60, max_cell_factor=1, levels=levels).collect()
+    outside = 0
+    for r in got:
+        reach = np.sort(((x - np.array(r["features"])) ** 2).sum(1))[15]
+        outside += sum(((np.array(n) - np.array(r["features"])) ** 2).sum() > reach + 1e-12 for n in r["neighbours"])
+    assert len(got) == 600 and sum(len(r["neighbours"]) for r in got) == 3000
+    assert outside == 0
+
+
 def test_smote_reaches_parity_with_points_on_minority_segments(spark):
     rnd = random.Random(17)
     minority = [[float(rnd.randint(0, 9)), rnd.random()] for _ in range(30)]
