@@ -4,9 +4,9 @@ At every word the columns ``w1`` to ``w4`` hold it and the words that follow in
 padded with null.  Only these longest windows are counted; a ROLLUP adds them up to the counts
 of all shorter phrases, since a phrase is the prefix of the windows that begin with it.
 
-A window may end early where no phrase of the needed frequency can go on.  To know this, pairs of
-neighbouring words are counted by ``CELLS`` hash values first.  A cell counts at least as much as any of
-its pairs, so a cell below the limit rules its pairs out and never loses a phrase.  What travels to the
+A window may end early where no phrase of the needed frequency can go on.  To know this, words and pairs of
+neighbouring words are counted by ``CELLS`` hash values first.  A cell counts at least as much as any word or
+pair in it, so a cell below the limit rules them out and never loses a phrase.  What travels to the
 tasks is one bit per cell, whatever the size of the corpus.
 
 Letters A-Z are lower-cased.  Text is cut at ``.,;:!?`` and line breaks into pieces, those at spaces and tabs
@@ -49,22 +49,23 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.Array]]
             yield lang, np.where(numbers == mark, -1, numbers), words
 
 
-def _pair_cells(lang: str, numbers: np.ndarray, words: pa.Array, cells: int) -> np.ndarray:
-    """The cell of each word and its follower; ``cells`` where either is none."""
-    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+def _cells(lang: str, numbers: np.ndarray, words: pa.Array, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each distinct word, and that of each word with its follower; ``cells`` where either is none."""
     seed = pd.util.hash_array(np.array([lang], object), categorize=False)[0]
-    first, second = hashes[numbers[:-1]], hashes[numbers[1:]]
-    cell = (mix(first * np.uint64(3) + mix(second ^ seed)) % np.uint64(cells)).astype(np.int64)
-    return np.where((numbers[:-1] < 0) | (numbers[1:] < 0), cells, cell)
+    hashes = mix(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ seed)
+    pair = (mix(hashes[numbers[:-1]] * np.uint64(3) + hashes[numbers[1:]]) % np.uint64(cells)).astype(np.int64)
+    return ((hashes % np.uint64(cells)).astype(np.int64),
+            np.where((numbers[:-1] < 0) | (numbers[1:] < 0), cells, pair))
 
 
-def _possible_pairs(texts: DataFrame, least: int, cells: int) -> np.ndarray:
-    """One bit per cell: whether its pairs occur ``least`` times together."""
+def _full_cells(texts: DataFrame, least: int, cells: int) -> np.ndarray:
+    """One bit per cell: whether its words and pairs occur ``least`` times together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch):
-                cell, times = np.unique(_pair_cells(*piece, cells), return_counts=True)
+            for lang, numbers, words in _pieces(batch):
+                word, pair = _cells(lang, numbers, words, cells)
+                cell, times = np.unique(np.concatenate([word[numbers[numbers >= 0]], pair]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times)], ["cell", "times"])
 
     full = (texts.mapInArrow(count, "cell long, times long").filter(F.col("cell") < cells)
@@ -79,11 +80,12 @@ def _possible_pairs(texts: DataFrame, least: int, cells: int) -> np.ndarray:
 
 
 def _windows(lang: str, numbers: np.ndarray, words: pa.Array, bits: np.ndarray, cells: int) -> pa.RecordBatch:
-    """Distinct longest windows with their counts."""
-    cell = _pair_cells(lang, numbers, words, cells)
-    at = np.minimum(cell, cells - 1)
-    goes_on = np.append((cell < cells) & (bits[at >> 3] >> (at & 7) & 1 > 0), False)
-    begin = np.flatnonzero(numbers >= 0)
+    """Distinct longest windows with their counts; one without words counts all that begin no phrase."""
+    full = lambda cell: (cell < cells) & (bits[np.minimum(cell, cells - 1) >> 3] >> (cell & 7) & 1 > 0)
+    word, pair = _cells(lang, numbers, words, cells)
+    goes_on = np.append(full(pair), False)
+    begin = np.flatnonzero((numbers >= 0) & full(word)[numbers])
+    others = np.count_nonzero(numbers >= 0) - len(begin)
     columns, code, alive = [numbers[begin]], numbers[begin].astype(np.int64), np.ones(len(begin), bool)
     for step in range(1, LONGEST):
         alive = alive & goes_on[np.minimum(begin + step - 1, len(numbers) - 1)]
@@ -92,8 +94,8 @@ def _windows(lang: str, numbers: np.ndarray, words: pa.Array, bits: np.ndarray,
         code = np.unique(code * (len(words) + 1) + word + 1, return_inverse=True)[1]
     _, first, times = np.unique(code, return_index=True, return_counts=True)
     names = words.cast(pa.string())
-    parts = [names.take(pa.array(c[first], mask=c[first] < 0)) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), *parts, pa.array(times)],
+    parts = [names.take(pa.array(np.append(c[first], -1), mask=np.append(c[first] < 0, True))) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * (len(first) + 1), pa.string()), *parts, pa.array(np.append(times, others))],
                                       ["lang", *(f"w{i}" for i in range(1, LONGEST + 1)), "times"])
 
 
@@ -104,7 +106,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, cells: int = CELLS) -> Da
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    bits = spark.sparkContext.broadcast(_possible_pairs(texts, least, cells))
+    bits = spark.sparkContext.broadcast(_full_cells(texts, least, cells))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
