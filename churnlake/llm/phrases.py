@@ -4,10 +4,10 @@ At every word the columns ``w1`` to ``w4`` hold it and the words that follow in
 padded with null.  Only these longest windows are counted; a ROLLUP adds them up to the counts
 of all shorter phrases, since a phrase is the prefix of the windows that begin with it.
 
-A window may end early where no phrase of the needed frequency can go on.  To know this, words and pairs of
-neighbouring words are counted by ``CELLS`` hash values first.  A cell counts at least as much as any word or
-pair in it, so a cell below the limit rules them out and never loses a phrase.  What travels to the
-tasks is one bit per cell, whatever the size of the corpus.
+A window ends early where no phrase of the needed frequency can go on.  To know this, ``CELLS`` hash values of
+word sequences are counted first.  A cell counts at least as much as any sequence in it, so a cell below
+the limit rules them all out and never loses a phrase.  What travels to the tasks is one bit per
+cell, whatever the size of the corpus; a corpus that fills most cells only gains less.
 
 Letters A-Z are lower-cased.  Text is cut at ``.,;:!?`` and line breaks into pieces, those at spaces and tabs
 into words.  All counts are per language; a missing one is ``und``.  Missing and empty texts have
@@ -21,17 +21,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlake.llm.exchange import pack, unpack
 from churnlake.llm.words import mix, slices
 from churnlake.session import work_dir
 
 LONGEST = 4
 LEAST = 30
-CELLS = 1 << 27
+CELLS = 1 << 28
 INSIDE_PERCENT = 80
-_BITMAP = 32768  # bits in one of Spark's bitmaps
+_BLOCK = 1 << 20
+_MERGED_TASKS = 64
+_COUNT = np.dtype([("key", np.uint32), ("times", np.uint32)])
+_COUNTS = "part int, block int, data binary"
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 
 
@@ -49,54 +54,79 @@ def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.Array]]
             yield lang, np.where(numbers == mark, -1, numbers), words
 
 
-def _cells(lang: str, numbers: np.ndarray, words: pa.Array, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each distinct word, and that of each word with its follower; ``cells`` where either is none."""
+def _cells(lang: str, numbers: np.ndarray, words: pa.Array, cells: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where words stand, and the cells of the sequences of 1 to 4 words that begin there; -1 where the piece ends."""
     seed = pd.util.hash_array(np.array([lang], object), categorize=False)[0]
-    hashes = mix(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ seed)
-    pair = (mix(hashes[numbers[:-1]] * np.uint64(3) + hashes[numbers[1:]]) % np.uint64(cells)).astype(np.int64)
-    return ((hashes % np.uint64(cells)).astype(np.int64),
-            np.where((numbers[:-1] < 0) | (numbers[1:] < 0), cells, pair))
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ seed
+    begin = np.flatnonzero(numbers >= 0)
+    padded = np.append(numbers, [-1] * LONGEST)
+    whole, sequence, out = np.ones(len(begin), bool), np.zeros(len(begin), np.uint64), []
+    for step in range(LONGEST):
+        word = padded[begin + step]
+        whole = whole & (word >= 0)
+        sequence = mix(sequence * np.uint64(3) + hashes[word])
+        out.append(np.where(whole, (sequence % np.uint64(cells)).astype(np.int64), -1))
+    return begin, out
 
 
 def _full_cells(texts: DataFrame, least: int, cells: int) -> np.ndarray:
-    """One bit per cell: whether its words and pairs occur ``least`` times together."""
+    """One bit per cell: whether its sequences occur ``least`` times together."""
+
+    def rows(part: int, cell: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+        values = np.zeros(len(cell), _COUNT)
+        values["key"], values["times"] = cell % _BLOCK, times
+        blocks, starts = np.unique(cell // _BLOCK, return_index=True)
+        return pd.DataFrame({"part": part, "block": blocks, "data": [pack(v) for v in np.split(values, starts[1:])] if len(cell) else []})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("data", pa.binary())])
         for batch in batches:
-            for lang, numbers, words in _pieces(batch):
-                word, pair = _cells(lang, numbers, words, cells)
-                cell, times = np.unique(np.concatenate([word[numbers[numbers >= 0]], pair]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times)], ["cell", "times"])
-
-    full = (texts.mapInArrow(count, "cell long, times long").filter(F.col("cell") < cells)
-            .groupBy("cell").agg(F.sum("times").alias("times")).filter(F.col("times") >= least))
-    number = F.col("cell") + 1  # Spark's bitmaps count from 1
-    maps = (full.groupBy(F.bitmap_bucket_number(number).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")))
-    bits = np.zeros((-(-cells // _BITMAP), _BITMAP // 8), np.uint8)
-    for row in maps.toLocalIterator():  # CELLS bits in all
-        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+            for piece in _pieces(batch):
+                found = np.concatenate(_cells(*piece, cells)[1])
+                yield pa.RecordBatch.from_pandas(rows(part, *np.unique(found[found >= 0], return_counts=True)), schema, False)
+
+    def total(group: pd.DataFrame) -> np.ndarray:
+        sums = np.zeros(_BLOCK)
+        for data in group["data"]:
+            values = unpack(data, _COUNT)
+            sums[values["key"]] += values["times"]
+        return np.minimum(sums, least)
+
+    def merge(key: tuple[int, int], group: pd.DataFrame) -> pd.DataFrame:
+        sums = total(group)
+        cell = np.flatnonzero(sums)
+        return rows(key[0], cell + int(key[1]) * _BLOCK, sums[cell])
+
+    def close(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"block": [key[0]], "bits": [np.packbits(total(group) >= least, bitorder="little").tobytes()]})
+
+    parts = texts.rdd.getNumPartitions()
+    counted = texts.mapInArrow(count, _COUNTS)
+    while parts > _MERGED_TASKS:  # no task merges the counts of more than this many others
+        counted = (counted.withColumn("part", F.expr(f"cast(part div {_MERGED_TASKS} as int)"))
+                   .groupBy("part", "block").applyInPandas(merge, _COUNTS))
+        parts = -(-parts // _MERGED_TASKS)
+    bits = np.zeros((-(-cells // _BLOCK), _BLOCK // 8), np.uint8)
+    for row in counted.groupBy("block").applyInPandas(close, "block int, bits binary").collect():  # one bit per cell
+        bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
 def _windows(lang: str, numbers: np.ndarray, words: pa.Array, bits: np.ndarray, cells: int) -> pa.RecordBatch:
     """Distinct longest windows with their counts; one without words counts all that begin no phrase."""
-    full = lambda cell: (cell < cells) & (bits[np.minimum(cell, cells - 1) >> 3] >> (cell & 7) & 1 > 0)
-    word, pair = _cells(lang, numbers, words, cells)
-    goes_on = np.append(full(pair), False)
-    begin = np.flatnonzero((numbers >= 0) & full(word)[numbers])
-    others = np.count_nonzero(numbers >= 0) - len(begin)
-    columns, code, alive = [numbers[begin]], numbers[begin].astype(np.int64), np.ones(len(begin), bool)
-    for step in range(1, LONGEST):
-        alive = alive & goes_on[np.minimum(begin + step - 1, len(numbers) - 1)]
-        word = np.where(alive, numbers[np.minimum(begin + step, len(numbers) - 1)], -1)
-        columns.append(word)
-        code = np.unique(code * (len(words) + 1) + word + 1, return_inverse=True)[1]
+    begin, sequences = _cells(lang, numbers, words, cells)
+    padded = np.append(numbers, [-1] * LONGEST)
+    alive, code, columns = np.ones(len(begin), bool), np.zeros(len(begin), np.int64), []
+    for step, cell in enumerate(sequences):
+        alive = alive & (cell >= 0) & (bits[cell >> 3] >> (cell & 7) & 1 > 0)
+        columns.append(np.where(alive, padded[begin + step], -1))
+        code = np.unique(code * (len(words) + 1) + columns[-1] + 1, return_inverse=True)[1]
     _, first, times = np.unique(code, return_index=True, return_counts=True)
     names = words.cast(pa.string())
-    parts = [names.take(pa.array(np.append(c[first], -1), mask=np.append(c[first] < 0, True))) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array([lang] * (len(first) + 1), pa.string()), *parts, pa.array(np.append(times, others))],
-                                      ["lang", *(f"w{i}" for i in range(1, LONGEST + 1)), "times"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(first), pa.string()), *(names.take(pa.array(c[first], mask=c[first] < 0)) for c in columns), pa.array(times)],
+        ["lang", *(f"w{i}" for i in range(1, LONGEST + 1)), "times"])
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, cells: int = CELLS) -> DataFrame:

@@ -65,7 +65,8 @@ def brute_phrases(rows, least, most):
 
 
 @pytest.mark.parametrize("cells", [phrases.CELLS, 50, 1])
-def test_phrases_match_brute_force(spark, cells):
+def test_phrases_match_brute_force(spark, monkeypatch, cells):
+    monkeypatch.setattr(phrases, "_MERGED_TASKS", 2)
     rng = random.Random(2)
     words = ["in", "order", "to", "New", "york", "city", "hall", "é", "\x01", "ÀB", "a-b"] + [f"w{i}" for i in range(200)]
     texts = []
