@@ -85,6 +85,14 @@ def extract(texts: list[str | None], metadata: np.ndarray) -> Features:
                     np.concatenate([row, np.tile(np.arange(n), len(extra))]), n)
 
 
+def extract_in_slices(texts: list[str | None], metadata: np.ndarray) -> Features:
+    """The same as ``extract``, with the memory of a slice at a time."""
+    parts = [(part.start, extract(texts[part], metadata[part])) for part in slices(texts, 1 << 20)]
+    join = lambda arrays, kind: np.concatenate([np.zeros(0, kind), *arrays])
+    return Features(join([x.feature for _, x in parts], np.int64), join([x.value for _, x in parts], np.float32),
+                    join([x.row + start for start, x in parts], np.int64), len(texts))
+
+
 @dataclass
 class FactorisationMachine:
     bias: float
@@ -145,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = (), fo
     fields = [F.col(c).cast("double").alias(f"metadata_{i}") for i, c in enumerate(metadata)]
     sample = docs.select("doc_id", "text", *fields).join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"]).toPandas()
     sample = sample.sort_values("doc_id", ignore_index=True)
-    return fit(extract(sample["text"].tolist(), sample.filter(like="metadata_").to_numpy(float)),
+    return fit(extract_in_slices(sample["text"].tolist(), sample.filter(like="metadata_").to_numpy(float)),
                sample["label"].to_numpy(float))
 
 

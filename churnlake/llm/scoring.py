@@ -12,6 +12,7 @@ are counted and scored as often as they occur.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +79,7 @@ def count_pairs(stored: DataFrame, end: int) -> Pairs:
 
         kind = "part int, data binary"
         found = stored.mapInPandas(count, kind).groupBy("part").applyInPandas(add, kind).toPandas()
+        groups.destroy()
         out = np.frombuffer(b"".join(found.sort_values("part")["data"]), np.float32)
         return out.reshape(shape) if len(out) else np.zeros(shape, np.float32)
 
@@ -85,12 +87,28 @@ def count_pairs(stored: DataFrame, end: int) -> Pairs:
 
 
 def train_model(docs: DataFrame, stored: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) -> Attention:
-    """Count ids in all stored documents; fit attention to whole texts of the smallest id hashes."""
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs).select("text").toPandas()
-    bpe = load(vocabulary)
-    ids, begin = bpe.encode([plain(t) for t in sample["text"]])
-    end = max(bpe.special.values())
-    return train([ids[a:b] for a, b in zip(begin[:-1], begin[1:])], bpe.size, end, pairs=count_pairs(stored, end))
+    """Count ids in all stored documents; fit attention to whole texts of the smallest id hashes.
+
+    The sample's ids come from the store, so the Spark driver loads no encoder and no text.
+    """
+    names = (docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+             .toPandas()["doc_id"])
+    place = {name: i for i, name in enumerate(names)}
+
+    def picked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for data in batch["data"]:
+                rows = exchange.load_chunk(data)
+                rows = rows[rows["doc_id"].isin(place.keys())]
+                yield pd.DataFrame({"place": rows["doc_id"].map(place), "ids": [x.tobytes() for x in rows["ids"]]})
+
+    sample = stored.mapInPandas(picked, "place long, ids binary").toPandas().sort_values(["place", "ids"])["ids"]
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = json.load(file)
+    end = max(token["id"] for token in spec["added_tokens"])
+    size = max(end, *spec["model"]["vocab"].values()) + 1
+    del spec
+    return train([np.frombuffer(ids, np.uint32) for ids in sample], size, end, pairs=count_pairs(stored, end))
 
 
 def _totals(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
