@@ -8,20 +8,18 @@ pre-aggregate map-side and lets AQE split a hot group in the join instead of
 funnelling it through one window task.
 
 Log cleaning with sequential fences (interquartile or standard-deviation)
-needs the statistics of each step's survivors.  Play counts are small whole
-numbers, so the logs are grouped by them once; every step works on that small
-table, and the logs themselves are filtered once, by all bounds together.
+needs the statistics of each step's survivors.  A step reads its own column and those
+already bounded, and counts how often each value of the column occurs: play counts are small whole
+numbers.  Only the two bounds of each column are kept, and they filter the logs in one pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.session import work_dir
 from churnlake.sources.schemas import LOG_METRICS, PLAY_COUNTS
 
 TRANSACTION_COLUMNS = ["txn_id", "msno", "payment_method_id", "payment_plan_days",
@@ -89,48 +87,48 @@ def normal_log_band(logs: DataFrame) -> DataFrame:
                        & F.col("num_100").between(7, 38) & F.col("num_unq").between(1, 40))
 
 
-def _value_counts(logs: DataFrame, columns) -> DataFrame:
-    """How many rows hold each combination of values of ``columns``."""
-    work_dir(logs.sparkSession)
-    return logs.groupBy(*columns).agg(F.count("*").alias("_rows")).checkpoint()
+Bounds = list[tuple[str, float | None, float | None]]
 
 
-def clean_logs_iqr(logs: DataFrame, k: float = 1.5, columns=PLAY_COUNTS) -> DataFrame:
+def within(bounds: Bounds) -> Column:
+    """Whether a row lies within all bounds; a missing bound keeps nothing."""
+    cond = F.lit(True)
+    for column, low, high in bounds:
+        cond = cond & (F.col(column).between(low, high) if low is not None else F.lit(False))
+    return cond
+
+
+def iqr_bounds(logs: DataFrame, k: float = 1.5, columns=PLAY_COUNTS) -> Bounds:
     """Sequential interquartile fences over the play counts.
 
-    For each column in turn, Q1 and Q3 (linear interpolation) are computed on
-    the rows kept so far and rows outside [Q1 - k IQR, Q3 + k IQR] are removed.
-    An empty survivor set keeps nothing.
+    For each column in turn, Q1 and Q3 (linear interpolation) are computed on the rows kept so
+    far; rows outside [Q1 - k IQR, Q3 + k IQR] go.  Without survivors the bounds are missing.
     """
-    counts = _value_counts(logs, columns)
-    cond = F.lit(True)
+    bounds: Bounds = []
     for c in columns:
-        values = counts.filter(cond).groupBy(c).agg(F.sum("_rows").alias("_rows"))
-        quartiles = values.agg(F.percentile(c, [0.25, 0.75], F.col("_rows"))).first()[0]
-        if quartiles is None:
-            return logs.filter(F.lit(False))
-        q1, q3 = quartiles
-        cond = cond & F.col(c).between(q1 - k * (q3 - q1), q3 + k * (q3 - q1))
-    return logs.filter(cond)
-
+        values = logs.filter(within(bounds)).groupBy(c).agg(F.count("*").alias("rows"))
+        q1, q3 = values.agg(F.percentile(c, [0.25, 0.75], F.col("rows"))).first()[0] or (None, None)
+        bounds.append((c, None, None) if q1 is None else (c, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))
+    return bounds
 
-def clean_logs_std(logs: DataFrame, columns=PLAY_COUNTS, width: float = 2.0) -> DataFrame:
-    """Sequential mean +- 2 sample-standard-deviation bounds over the play counts.
 
-    Fewer than two survivors have no deviation and keep nothing.
-    """
-    counts = _value_counts(logs, columns)
-    cond = F.lit(True)
+def std_bounds(logs: DataFrame, columns=PLAY_COUNTS, width: float = 2.0) -> Bounds:
+    """Sequential mean +- ``width`` sample standard deviations; missing for fewer than two survivors."""
+    bounds: Bounds = []
     for c in columns:
-        left = counts.filter(cond & F.col(c).isNotNull())
-        rows, total = left.agg(F.sum("_rows"), F.sum(F.col(c).cast("double") * F.col("_rows"))).first()
-        if rows is None or rows < 2:
-            return logs.filter(F.lit(False))
-        mean = total / rows
-        squares = left.agg(F.sum(F.col("_rows") * (F.col(c) - mean) * (F.col(c) - mean))).first()[0]
-        reach = width * math.sqrt(squares / (rows - 1))
-        cond = cond & F.col(c).between(mean - reach, mean + reach)
-    return logs.filter(cond)
+        mean, deviation, rows = logs.filter(within(bounds)).agg(F.avg(c), F.stddev_samp(c), F.count(c)).first()
+        bounds.append((c, None, None) if rows < 2 else (c, mean - width * deviation, mean + width * deviation))
+    return bounds
+
+
+def clean_logs_iqr(logs: DataFrame, k: float = 1.5, columns=PLAY_COUNTS) -> DataFrame:
+    """Logs within the sequential interquartile fences."""
+    return logs.filter(within(iqr_bounds(logs, k, columns)))
+
+
+def clean_logs_std(logs: DataFrame, columns=PLAY_COUNTS, width: float = 2.0) -> DataFrame:
+    """Logs within the sequential standard-deviation bounds."""
+    return logs.filter(within(std_bounds(logs, columns, width)))
 
 
 def outlier_inspect(logs: DataFrame, txn: DataFrame, price_limit: int = 1000) -> DataFrame:

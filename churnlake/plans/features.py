@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import activity, features, matrix, periods
 from churnlake.plans import inputs
+from churnlake.sources import store
 
 CATEGORY_LIMIT = 10_000
 
@@ -127,10 +128,15 @@ def user_features(spark: SparkSession, data_dir: str, users: DataFrame | None =
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, month: int = inputs.MAIN_LABEL_MONTH) -> DataFrame:
-    """The wide training matrix: labelled users present in every feature."""
-    labels = inputs.labels(spark, data_dir, month)
-    feats = user_features(spark, data_dir)
-    return labels.join(feats, on="msno", how="inner").select(*matrix.MATRIX_COLUMNS)
+    """The wide training matrix: labelled users present in every feature.
+
+    It is written to the store once for each state of the raw tables.
+    """
+    def build() -> DataFrame:
+        labels = inputs.labels(spark, data_dir, month)
+        return labels.join(user_features(spark, data_dir), on="msno", how="inner").select(*matrix.MATRIX_COLUMNS)
+
+    return store.stored(spark, store.location(spark, "feature_matrix", data_dir, month=month), build)
 
 
 def feature_matrix_with_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Ingestion jobs: the clean tables every other job reads.
 
-The query form returns the clean table as a DataFrame; the ``write_*``
-forms persist the clean table and its quarantine under an output folder,
-replacing any earlier run.
+Each job writes its clean table and its quarantine to the store and returns the clean
+table.  As long as the raw table does not change, later jobs and sessions read what is there.
 """
 
 from __future__ import annotations
@@ -34,10 +33,9 @@ def ingest_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_labels(spark, data_dir).select("msno", "label_month", "is_churn")
 
 
-def write_all(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, dict[str, int]]:
-    """Ingest the four raw tables into ``out_dir`` (clean + quarantine each)."""
-    return {name: ingest.write_ingested(spark, data_dir, name, out_dir)
-            for name in ("members", "transactions", "user_logs", "churn_labels")}
+def quarantined_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Rows of a raw table that ingestion rejected, with the reason."""
+    return ingest.quarantined(spark, data_dir, table)
 
 
 # DuckDB statements of what the ingestion jobs return.

@@ -7,10 +7,12 @@ one place keeps every job's definition of "cleaned" identical.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators import cleaning
-from churnlake.sources import ingest
+from churnlake.sources import ingest, store
 
 MAIN_LABEL_MONTH = 201703
 
@@ -32,19 +34,29 @@ def labels(spark: SparkSession, data_dir: str, month: int = MAIN_LABEL_MONTH) ->
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(transactions(spark, data_dir))
+    return store.stored(spark, store.location(spark, "deduplicated_transactions", data_dir, ("transactions",)),
+                        lambda: cleaning.clean_transactions(transactions(spark, data_dir)))
 
 
 def valid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.remove_invalid_logs(user_logs(spark, data_dir))
 
 
+def _fenced(spark: SparkSession, data_dir: str, find: Callable[[DataFrame], cleaning.Bounds], **params) -> DataFrame:
+    """Valid logs within bounds that are found once for each state of the logs."""
+    logs = valid_logs(spark, data_dir)
+    bounds = store.stored(
+        spark, store.location(spark, "log_bounds", data_dir, ("user_logs",), **params),
+        lambda: spark.createDataFrame([(i, *b) for i, b in enumerate(find(logs))], "step int, name string, low double, high double"))
+    return logs.filter(cleaning.within([(r.name, r.low, r.high) for r in bounds.orderBy("step").collect()]))
+
+
 def iqr_logs(spark: SparkSession, data_dir: str, k: float = 1.5) -> DataFrame:
-    return cleaning.clean_logs_iqr(valid_logs(spark, data_dir), k=k)
+    return _fenced(spark, data_dir, lambda logs: cleaning.iqr_bounds(logs, k), rule="iqr", k=k)
 
 
 def std_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_logs_std(valid_logs(spark, data_dir))
+    return _fenced(spark, data_dir, cleaning.std_bounds, rule="std")
 
 
 def log_stage(spark: SparkSession, data_dir: str, stage: str = "raw") -> DataFrame:

@@ -7,7 +7,6 @@ scaling, gradient-boosted trees).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,24 +16,15 @@ from churnlake.functions.ranking import global_rank
 from churnlake.operators import matrix, metrics, modeling, sampling, scaling, smote
 from churnlake.plans import features as feature_jobs
 from churnlake.plans import inputs
-from churnlake.session import path_exists, scratch_path, work_dir
+from churnlake.session import work_dir
+from churnlake.sources import store
 
 SEED = 13
 FEATURES = matrix.FEATURE_COLUMNS
 
 
-def checkpointed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training matrix written once to the shared work folder.
-
-    Splitting, scaling and training read it several times; one row per
-    labelled user is far smaller than the logs it is built from.
-    """
-    work_dir(spark)
-    return feature_jobs.feature_matrix(spark, data_dir).checkpoint(eager=True)
-
-
 def split_matrix(spark: SparkSession, data_dir: str, seed: int = SEED, stratify: bool = True) -> DataFrame:
-    split = sampling.stratified_split(checkpointed_matrix(spark, data_dir), 0.2, seed, stratify)
+    split = sampling.stratified_split(feature_jobs.feature_matrix(spark, data_dir), 0.2, seed, stratify)
     return split
 
 
@@ -148,14 +138,14 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(m, "max_gap", "is_churn")
 
 
-def default_model_dir(spark: SparkSession, data_dir: str, model: str = "gbt") -> str:
-    """Where the model of a data folder is kept, apart from those of other folders."""
-    source = hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:16]
-    return scratch_path(spark, "models", source, f"churn_{model}")
+def default_model_dir(spark: SparkSession, data_dir: str, model: str = "gbt", **params) -> str:
+    """Where the model of these raw tables and parameters is kept."""
+    return store.location(spark, f"churn_{model}", data_dir, **params)
 
 
 def prepared_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The split matrix with NULL features set to -1, checkpointed for reuse."""
+    work_dir(spark)
     split = modeling.fill_features(split_matrix(spark, data_dir, seed), FEATURES)
     return split.checkpoint(eager=True)
 
@@ -163,20 +153,34 @@ def prepared_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 def train_churn_classifier(spark: SparkSession, data_dir: str, model: str = "gbt",
                            rebalance: str = "smote", scaler: str = "minmax", seed: int = SEED,
                            model_dir: str | None = None, params: dict | None = None) -> DataFrame:
-    """Train, save and evaluate one churn classifier; train and test quality rows."""
-    split = prepared_split(spark, data_dir, seed)
-    fitted, sparams, quality = modeling.train_and_evaluate(
-        split, FEATURES, model, rebalance, scaler, seed, params)
-    modeling.save(spark, fitted, sparams, scaler, model_dir or default_model_dir(spark, data_dir, model))
-    return quality
+    """Train, save and evaluate one churn classifier; train and test quality rows.
+
+    The model, its scaler and the quality rows lie in ``model_dir``, by default in the store.
+    There, a model that an earlier session trained on the same tables and parameters is kept.
+    """
+    changed = {k: v for k, v in {"rebalance": rebalance, "scaler": scaler, "seed": seed, "params": params}.items()
+               if v != {"rebalance": "smote", "scaler": "minmax", "seed": SEED, "params": None}[k]}
+    path = model_dir or default_model_dir(spark, data_dir, model, **changed)
+    quality = os.path.join(path, "quality")
+    if model_dir or not store.is_complete(spark, quality):
+        fitted, sparams, rows = modeling.train_and_evaluate(
+            prepared_split(spark, data_dir, seed), FEATURES, model, rebalance, scaler, seed, params)
+        modeling.save(spark, fitted, sparams, scaler, path)
+        rows.coalesce(1).write.mode("overwrite").parquet(quality)  # last: it says that the model is complete
+    return spark.read.parquet(quality)
+
+
+def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, model: str = "gbt") -> tuple:
+    """The saved model, its kind of scaler and the scaler's values; trained first if there is none."""
+    path = model_dir or default_model_dir(spark, data_dir, model)
+    if not store.is_complete(spark, os.path.join(path, "quality")):
+        train_churn_classifier(spark, data_dir, model, model_dir=model_dir)
+    return modeling.load(spark, path)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Feature importances of the boosted-tree churn model, ranked."""
-    path = model_dir or default_model_dir(spark, data_dir, "gbt")
-    if not path_exists(spark, os.path.join(path, "model")):
-        train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
-    fitted, _, _ = modeling.load(spark, path)
+    fitted, _, _ = trained_model(spark, data_dir, model_dir)
     rows = modeling.feature_importance(fitted, FEATURES)
     df = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
@@ -187,13 +191,11 @@ def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
                      model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Rank unlabelled users by churn probability from the saved model.
 
-    Users without a complete feature set are written to an ``unscored``
-    side table with the first missing source as the reason.
+    The ranking is written to ``scores`` and the users without a complete feature set to
+    ``unscored``, with the first missing source as the reason; both lie in ``out_dir``, by
+    default in the store beside the model.
     """
-    path = model_dir or default_model_dir(spark, data_dir, "gbt")
-    if not path_exists(spark, os.path.join(path, "model")):
-        train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
-    fitted, _, params = modeling.load(spark, path)
+    fitted, _, params = trained_model(spark, data_dir, model_dir)
     users = spark.read.schema("msno string").parquet(os.path.join(data_dir, "scoring_users.parquet")) \
         .select("msno").filter(F.col("msno").isNotNull()).distinct()
     feats = feature_jobs.user_features(spark, data_dir, users)
@@ -206,11 +208,10 @@ def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
     else:
         ranked = global_rank(scored, order, "risk_rank")
     out = ranked.select("msno", "churn_probability", "risk_rank")
-    if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
-        unscored_users(spark, data_dir, users).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "unscored"))
-    return out
+    target = out_dir or store.location(spark, "churn_risk", data_dir, (*store.RAW_TABLES, "scoring_users"), k=k, model=model_dir)
+    out.write.mode("overwrite").parquet(os.path.join(target, "scores"))
+    unscored_users(spark, data_dir, users).write.mode("overwrite").parquet(os.path.join(target, "unscored"))
+    return spark.read.parquet(os.path.join(target, "scores"))
 
 
 def unscored_users(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
@@ -263,10 +264,7 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     least-squares fit per user (NumPy inside ``applyInPandas``, bounded by
     ``samples`` rows) gives each feature's local weight.
     """
-    path = model_dir or default_model_dir(spark, data_dir, "gbt")
-    if not path_exists(spark, os.path.join(path, "model")):
-        train_churn_classifier(spark, data_dir, "gbt", model_dir=path)
-    fitted, _, params = modeling.load(spark, path)
+    fitted, _, params = trained_model(spark, data_dir, model_dir)
     split = prepared_split(spark, data_dir, seed)
     scaled = scaling.apply_scaler(split, params)
     spread = scaled.filter(F.col("split") == "train").agg(

@@ -6,20 +6,19 @@ frame, so the validation rules are written once.  Exact repeats (rows equal
 in every column) are collapsed first; together, the clean and the quarantine
 outputs hold every distinct input row exactly once.
 
-The ``ingested_*`` helpers return only the clean side and are what the
-analytical jobs read.  ``write_ingested`` persists both sides.
+The ``ingested_*`` helpers write both sides to the store, once for each state of the raw
+table, and return the clean one, which the analytical jobs read.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.functions.dates import is_valid_yyyymm, month_key, parse_yyyymmdd
-from churnlake.sources import schemas
+from churnlake.functions.dates import is_valid_yyyymm, parse_yyyymmdd
+from churnlake.sources import schemas, store
 from churnlake.sources.tables import read_raw
 
 
@@ -133,8 +132,18 @@ VALIDATORS = {
 
 
 def ingested(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The clean side of one raw table."""
-    return VALIDATORS[name](read_raw(spark, data_dir, name))[0]
+    """The clean side of one raw table, written once and then read by every job."""
+    clean, quarantine = VALIDATORS[name](read_raw(spark, data_dir, name))
+    path = store.location(spark, f"clean_{name}", data_dir, (name,))
+    if not store.is_complete(spark, path):
+        store.stored(spark, f"{path}_quarantine", lambda: quarantine)
+    return store.stored(spark, path, lambda: clean)
+
+
+def quarantined(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The distinct rejected rows of one raw table with the reason of each."""
+    ingested(spark, data_dir, name)
+    return spark.read.parquet(store.location(spark, f"clean_{name}", data_dir, (name,)) + "_quarantine")
 
 
 def ingested_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,35 +169,5 @@ def labels_for_month(spark: SparkSession, data_dir: str, month: int = 201703) ->
             .select("msno", "is_churn"))
 
 
-def write_ingested(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> dict[str, int]:
-    """Validate one raw table and write ``<out_dir>/<name>`` and its quarantine.
-
-    The clean table replaces any earlier run (overwrite, never append).  The
-    log table is partitioned by listening month so that date-bounded readers
-    prune files.  Returns the row counts written.
-    """
-    clean, quarantine = VALIDATORS[name](read_raw(spark, data_dir, name))
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        writer_df = clean
-        partition_cols: list[str] = []
-        if name == "user_logs":
-            writer_df = clean.withColumn("log_month", month_key("date"))
-            partition_cols = ["log_month"]
-        (writer_df.write.mode("overwrite").partitionBy(*partition_cols)
-         .parquet(f"{out_dir}/{name}"))
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/{name}_quarantine")
-        counts = {"clean": clean.count(),
-                  "quarantine": spark.read.parquet(f"{out_dir}/{name}_quarantine").count()}
-    finally:
-        clean.unpersist()
-    return counts
-
-
-def read_clean_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean log table written by ``write_ingested`` (drops the partition column)."""
-    return spark.read.parquet(path).drop("log_month")
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
