@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators import activity, features, matrix, periods
+from churnlake.operators import activity, cleaning, features, matrix, periods
 from churnlake.plans import inputs
-from churnlake.sources import store
+from churnlake.sources import ingest, store
 
 CATEGORY_LIMIT = 10_000
 
@@ -102,24 +104,21 @@ def active_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_per_period_from(inputs.user_logs(spark, data_dir), inputs.transactions(spark, data_dir))
 
 
-def user_features(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+def combined_features(members: DataFrame, txn: DataFrame, clean_txn: DataFrame, logs: DataFrame,
+                      clean_logs: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Every matrix feature for users present in every feature source.
 
     ``users`` (a frame with msno) restricts the result, e.g. to users to
     score; the restriction is a semi join applied to each per-user source.
     """
-    members = inputs.members(spark, data_dir)
-    clean_txn = inputs.clean_transactions(spark, data_dir)
-    iqr = inputs.iqr_logs(spark, data_dir)
     txn_feats = features.transaction_features(clean_txn)
-    delay = features.delay_from_first(members, txn_feats.select("msno", "first_txn"))
     sources = [
         features.member_features(members),
         txn_feats.drop("first_txn"),
-        delay,
-        activity.long_gap(iqr),
-        activity.user_log_group(iqr),
-        active_per_period_from(inputs.user_logs(spark, data_dir), inputs.transactions(spark, data_dir)),
+        features.delay_from_first(members, txn_feats.select("msno", "first_txn")),
+        activity.long_gap(clean_logs),
+        activity.user_log_group(clean_logs),
+        active_per_period_from(logs, txn),
     ]
     if users is not None:
         ids = users.select("msno").distinct()
@@ -127,6 +126,42 @@ def user_features(spark: SparkSession, data_dir: str, users: DataFrame | None =
     return matrix.join_on_user(sources)
 
 
+def user_features(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Every matrix feature from all rows of the tables."""
+    return combined_features(inputs.members(spark, data_dir), inputs.transactions(spark, data_dir),
+                             inputs.clean_transactions(spark, data_dir), inputs.user_logs(spark, data_dir),
+                             inputs.iqr_logs(spark, data_dir), users)
+
+
+def month_snapshot(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
+    """The matrix of one label month with features as they stood on the month's last day.
+
+    Later rows are left out before anything else is done, so they change neither a feature nor a
+    cleaning bound.  An expire date after that day stays: it was known.
+    """
+    year, number = divmod(month, 100)
+    end = F.lit(dt.date(year + number // 12, number % 12 + 1, 1) - dt.timedelta(days=1))
+    txn = inputs.transactions(spark, data_dir).filter(F.col("transaction_date") <= end)
+    logs = inputs.user_logs(spark, data_dir).filter(F.col("date") <= end)
+    labels = inputs.labels(spark, data_dir, month)
+    known = combined_features(inputs.members(spark, data_dir), txn, cleaning.clean_transactions(txn), logs,
+                              cleaning.clean_logs_iqr(cleaning.remove_invalid_logs(logs)), labels)
+    return labels.join(known, "msno").select(F.lit(month).alias("label_month"), *matrix.MATRIX_COLUMNS)
+
+
+def feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of every label month, each built from what was known at its end.
+
+    Every month's table is written to the store.
+    """
+    months = [r[0] for r in ingest.ingested_labels(spark, data_dir).select("label_month").distinct().orderBy("label_month").collect()]
+    parts = [store.stored(spark, store.location(spark, "feature_snapshot", data_dir, month=m),
+                          lambda m=m: month_snapshot(spark, data_dir, m)) for m in months]
+    if not parts:
+        return feature_matrix(spark, data_dir).select(F.lit(0).alias("label_month"), "*").limit(0)
+    return ingest.union_all(parts)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, month: int = inputs.MAIN_LABEL_MONTH) -> DataFrame:
     """The wide training matrix: labelled users present in every feature.
 
@@ -171,7 +206,7 @@ def one_hot_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the member and transaction feature jobs return.
 _M = inputs.INGESTED_MEMBERS_SQL
-_CLEAN = inputs.INGESTED_TRANSACTIONS_SQL + """,
+CLEAN_TRANSACTIONS_CTES = inputs.INGESTED_TRANSACTIONS_SQL + """,
 clean_txn AS (
   SELECT * FROM (
     SELECT *,
@@ -200,34 +235,34 @@ SELECT msno, CAST(year(registration_init_time) * 100 + month(registration_init_t
        AS registration_month, CAST(year(registration_init_time) AS INTEGER) AS registration_year
 FROM ingested_members""")
 
-FEAT_AUTO_RENEW_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_AUTO_RENEW_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(sum(is_auto_renew) AS BIGINT) AS auto_renew_sum, max(is_auto_renew) AS auto_renew_max
 FROM clean_txn GROUP BY msno""")
 
-FEAT_PAYMENT_CHANGE_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_PAYMENT_CHANGE_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(count(DISTINCT payment_method_id) > 1 AS INTEGER) AS payment_change
 FROM clean_txn GROUP BY msno""")
 
-FEAT_PAYMENT_METHOD_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_PAYMENT_METHOD_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, payment_method_id AS payment_method FROM (
   SELECT msno, payment_method_id,
          row_number() OVER (PARTITION BY msno ORDER BY count(*) DESC, payment_method_id) AS rn
   FROM clean_txn GROUP BY msno, payment_method_id)
 WHERE rn = 1""")
 
-FEAT_DISCOUNT_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_DISCOUNT_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(sum(actual_amount_paid - plan_list_price) > 0 AS INTEGER) AS discount
 FROM clean_txn GROUP BY msno""")
 
-FEAT_DURATION_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_DURATION_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(trunc(datediff('day', min(transaction_date), max(membership_expire_date)) / 30.0)
        AS INTEGER) AS duration_months
 FROM clean_txn GROUP BY msno""")
 
-FEAT_IS_CANCEL_SQL = inputs.with_inputs(_CLEAN, body="""
+FEAT_IS_CANCEL_SQL = inputs.with_inputs(CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(sum(is_cancel) > 0 AS INTEGER) AS is_cancel FROM clean_txn GROUP BY msno""")
 
-FEAT_DELAY_SQL = inputs.with_inputs(_M, _CLEAN, body="""
+FEAT_DELAY_SQL = inputs.with_inputs(_M, CLEAN_TRANSACTIONS_CTES, body="""
 SELECT msno, CAST(abs(round_even(datediff('day', registration_init_time, first_txn) / 30.0, 0)) AS INTEGER)
        AS delay_months
 FROM ingested_members JOIN (SELECT msno, min(transaction_date) AS first_txn FROM clean_txn GROUP BY msno)
