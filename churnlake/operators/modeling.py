@@ -14,11 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       LogisticRegression, NaiveBayes, RandomForestClassifier)
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassificationModel, GBTClassifier,
+                                       LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.feature import Binarizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators import metrics, sampling, scaling, smote
@@ -26,7 +26,7 @@ from churnlake.operators import metrics, sampling, scaling, smote
 MODELS = ("decision_tree", "random_forest", "gbt", "logistic_regression", "linear_svc",
           "gaussian_nb", "bernoulli_nb", "multinomial_nb")
 
-# Depth limit of MLlib trees; deeper requests are capped here.
+# Depth limit of MLlib trees; deeper requests are an error.
 MAX_TREE_DEPTH = 30
 
 # Churn is the costly miss, so probabilistic models call a user a churner from
@@ -112,13 +112,13 @@ def pipeline(features: list[str], model: str, seed: int = 13, params: dict | Non
 
 
 def split_quality(pred: DataFrame) -> DataFrame:
-    """Confusion counts and rates per split of a prediction frame."""
-    frames = []
-    for split in ("train", "test"):
-        part = pred.filter(F.col("split") == split)
-        frames.append(metrics.binary_metrics(part, "label", "prediction")
-                      .select(F.lit(split).alias("split"), "*"))
-    return frames[0].unionByName(frames[1])
+    """Confusion counts and rates per split of a prediction frame, both from one pass."""
+    y, p = F.col("label") == 1, F.col("prediction") == 1
+    cells = {"n": F.lit(True), "tp": y & p, "fp": ~y & p, "fn": y & ~p, "tn": ~y & ~p}
+    counts = pred.agg(*[F.count_if((F.col("split") == split) & cell).alias(f"{split}_{name}")
+                        for split in ("train", "test") for name, cell in cells.items()])
+    rows = ", ".join(f"'{split}', " + ", ".join(f"{split}_{name}" for name in cells) for split in ("train", "test"))
+    return metrics.with_rates(counts.selectExpr(f"stack(2, {rows}) as (split, {', '.join(cells)})"))
 
 
 def train_and_evaluate(split_df: DataFrame, features: list[str], model: str = "gbt",
@@ -164,6 +164,22 @@ def churn_probability(fitted: PipelineModel, df: DataFrame, features: list[str],
     return pred.select("msno", prob.alias("churn_probability"), "prediction")
 
 
+def first_trees(fitted: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The boosted model as it stood after ``count`` iterations; boosting only ever adds trees."""
+    spark = SparkSession.active()
+    java, jvm = fitted._java_obj, spark.sparkContext._jvm
+    trees = spark.sparkContext._gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = spark.sparkContext._gateway.new_array(jvm.double, count)
+    for i, (tree, weight) in enumerate(zip(list(java.trees())[:count], fitted.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        fitted.uid, trees, weights, fitted.numFeatures, fitted.numClasses)
+    model = GBTClassificationModel(java.copyValues(cut, jvm.org.apache.spark.ml.param.ParamMap()))
+    model._resetUid(fitted.uid)
+    model._transfer_params_from_java()
+    return model
+
+
 def feature_importance(fitted: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
     """(feature, importance) from a tree-ensemble stage, importances summing to 1."""
     model = fitted.stages[-1]
