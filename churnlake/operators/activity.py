@@ -146,23 +146,23 @@ SATISFACTION_EDGES = [None, -1.5, -0.5, 0.5, 1.5, None]
 SATISFACTION_LABELS = ["Very Dissatisfied", "Dissatisfied", "Neutral", "Satisfied", "Very Satisfied"]
 
 
-def user_satisfaction(logs: DataFrame) -> DataFrame:
-    """Relative change of seconds from a user's second row to the last row.
+def user_satisfaction(logs: DataFrame, nth: int = 2) -> DataFrame:
+    """Relative change of seconds from a user's ``nth`` row to the last row.
 
     Rows are ordered by date, ingested_at, total_secs.  satis = 2 (l - f) /
-    (l + f); one row gives 0; l + f = 0 gives NULL.  The second row comes
-    from a ``row_number <= 2`` filter, which Spark evaluates as a group limit
+    (l + f); one row gives 0; l + f = 0 gives NULL.  The early row comes
+    from a ``row_number <= nth`` filter, which Spark evaluates as a group limit
     before the shuffle; the last row and the count are plain aggregates.
     """
     order = ["date", "ingested_at", "total_secs"]
     w = Window.partitionBy("msno").orderBy(*order)
-    second = (logs.select("msno", "total_secs", F.row_number().over(w).alias("_rn"))
-                  .filter(F.col("_rn") <= 2).filter(F.col("_rn") == 2)
-                  .select("msno", F.col("total_secs").alias("f")))
+    early = (logs.select("msno", "total_secs", F.row_number().over(w).alias("_rn"))
+                 .filter(F.col("_rn") <= nth).filter(F.col("_rn") == nth)
+                 .select("msno", F.col("total_secs").alias("f")))
     last = logs.groupBy("msno").agg(
         F.count("*").alias("_n"),
         F.max_by("total_secs", F.struct(*order)).alias("l"))
-    joined = last.join(second, on="msno", how="left")
+    joined = last.join(early, on="msno", how="left")
     satis = (F.when(F.col("_n") == 1, F.lit(0.0))
               .otherwise(F.try_divide(2.0 * (F.col("l") - F.col("f")), F.col("l") + F.col("f"))))
     out = joined.select("msno", satis.alias("satis"))

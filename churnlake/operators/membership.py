@@ -85,3 +85,78 @@ def renewal_habits(clean_txn: DataFrame, as_of: str) -> DataFrame:
     known = F.datediff(F.lit(end), "first_day")
     return users.select("msno", "renewals", "last_renewal", F.datediff("last_renewal", "ended").alias("days_to_renewal"),
                         F.when(known > 0, 365.0 * F.col("renewals") / known).alias("renewals_per_year"))
+
+
+def spells(clean_txn: DataFrame, horizon: dt.date) -> DataFrame:
+    """Unbroken memberships: a payment more than 30 days after the last end starts a new one."""
+    order = ["membership_expire_date", "txn_id"]
+    payment = F.col("is_cancel") == 0
+    days = clean_txn.groupBy("msno", F.col("transaction_date").alias("day")).agg(
+        F.min_by("is_auto_renew", F.struct(*order)).alias("auto_renew"), F.count_if(payment).alias("payments"),
+        F.sum(F.when(payment, F.col("actual_amount_paid")).otherwise(0).cast("bigint")).alias("paid"))
+    states = spans(clean_txn).select("msno", "day", "last_expire", (
+        F.col("previous_expire").isNull() | (F.col("paid") & (F.datediff("day", "previous_expire") > GRACE_DAYS))).alias("starts"))
+    by_day, by_spell = Window.partitionBy("msno").orderBy("day"), Window.partitionBy("msno").orderBy("spell")
+    numbered = states.withColumn("spell", F.sum(F.col("starts").cast("int")).over(by_day).cast("int")).join(days, ["msno", "day"])
+    found = numbered.groupBy("msno", "spell").agg(
+        F.min("day").alias("start_date"), F.max_by("last_expire", "day").alias("end_date"), F.min_by("auto_renew", "day").alias("auto_renew"),
+        F.sum("payments").alias("payments"), F.sum("paid").alias("paid"))
+    return found.select("*", (F.date_add("end_date", GRACE_DAYS) <= F.lit(horizon)).alias("ended"),
+                        F.datediff(F.lead("start_date").over(by_spell), "end_date").alias("away_days"))
+
+
+def survival(found: DataFrame, horizon: dt.date, month: int = 30) -> DataFrame:
+    """Kaplan-Meier estimate of how long spells last, with and without automatic renewal.
+
+    Spells are counted by length first, so what is ordered has at most one row per day of the calendar.
+    """
+    days = F.when(F.col("ended"), F.datediff("end_date", "start_date")).otherwise(
+        F.datediff(F.least("end_date", F.lit(horizon)), "start_date"))
+    lengths = found.groupBy("auto_renew", days.alias("days")).agg(F.count("*").alias("spells"), F.count_if("ended").alias("endings"))
+    longer = Window.partitionBy("auto_renew").orderBy(F.desc("days"))
+    stays = 1 - F.col("endings") / F.sum("spells").over(longer)
+    lengths = lengths.withColumn("stays", stays)
+    # By the month from which a length counts as over, and by the last one that it reaches.
+    over = lengths.groupBy("auto_renew", F.ceil(F.col("days") / month).cast("int").alias("month")).agg(
+        F.sum("endings").alias("endings"), F.product("stays").alias("stays"))
+    reached = lengths.groupBy("auto_renew", F.floor(F.col("days") / month).cast("int").alias("month")).agg(F.sum("spells").alias("spells"))
+    months = reached.groupBy("auto_renew").agg(F.explode(F.sequence(F.lit(0), F.max("month"))).alias("month"))
+    so_far, from_here = (Window.partitionBy("auto_renew").orderBy(o) for o in (F.asc("month"), F.desc("month")))
+    rows = months.join(over, ["auto_renew", "month"], "left").join(reached, ["auto_renew", "month"], "left")
+    return rows.select("auto_renew", "month", F.sum(F.coalesce("spells", F.lit(0))).over(from_here).alias("at_risk"),
+                       F.sum(F.coalesce("endings", F.lit(0))).over(so_far).alias("endings"),
+                       F.product(F.coalesce("stays", F.lit(1.0))).over(so_far).alias("survival"))
+
+
+def revenue_bridge(clean_txn: DataFrame) -> DataFrame:
+    """Monthly change in recurring revenue: new, returning and lost users, and rises and falls of the others."""
+    first, horizon = clean_txn.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    payment = F.col("is_cancel") == 0
+    worth = F.when(F.col("payment_plan_days") != 0, 30.0 * F.col("actual_amount_paid") / F.col("payment_plan_days")).otherwise(0.0)
+    paid = clean_txn.filter(payment).groupBy("msno", F.col("transaction_date").alias("day")).agg(
+        F.max_by(worth, F.struct("membership_expire_date", "txn_id")).alias("worth"))
+    by_day, by_month = Window.partitionBy("msno").orderBy("day"), Window.partitionBy("msno").orderBy("month")
+    states = spans(clean_txn).join(paid, ["msno", "day"], "left").withColumn(
+        "worth", F.coalesce(F.last("worth", ignorenulls=True).over(by_day), F.lit(0.0)))
+    until = F.least("last_expire", F.date_sub("until", 1), F.lit(horizon))
+    subscribed = (states.withColumn("last", until).filter("last >= day")
+                  .select("msno", "day", "last", "worth", F.explode(F.sequence(
+                      F.trunc("day", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))).alias("month"))
+                  .filter("last_day(month) between day and last"))
+    next_month = F.add_months("month", 1)
+    moves = subscribed.select(
+        "month", "worth", F.lag("worth").over(by_month).alias("before"), F.lag("month").over(by_month).alias("previous"),
+        (F.lead("month").over(by_month).eqNullSafe(next_month)).alias("stays"))
+    same = F.add_months("previous", 1) == F.col("month")
+    zero = lambda condition, value: F.sum(F.when(condition, value).otherwise(0.0))
+    here = moves.groupBy("month").agg(
+        F.count("*").alias("subscribers"), F.sum("worth").alias("closing"), zero(F.col("previous").isNull(), F.col("worth")).alias("gained"),
+        zero(~same, F.col("worth")).alias("returned"), zero(same & (F.col("worth") > F.col("before")), F.col("worth") - F.col("before")).alias("raised"),
+        zero(same & (F.col("worth") < F.col("before")), F.col("before") - F.col("worth")).alias("lowered"))
+    gone = moves.filter("not stays").groupBy(next_month.alias("month")).agg(F.sum("worth").alias("lost"))
+    months = clean_txn.sparkSession.range(1).select(F.explode(F.sequence(
+        F.trunc(F.lit(first), "month"), F.trunc(F.lit(horizon), "month"), F.expr("interval 1 month"))).alias("month")) \
+        .filter(F.last_day("month") <= F.lit(horizon))
+    rows = months.join(here, "month", "left").join(gone, "month", "left").fillna(0)
+    opening = F.coalesce(F.lag("closing").over(Window.orderBy("month")), F.lit(0.0))  # one row per month
+    return rows.select("month", "subscribers", opening.alias("opening"), "gained", "returned", "raised", "lowered", "lost", "closing")
