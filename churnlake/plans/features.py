@@ -162,6 +162,10 @@ def feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.union_all(parts)
 
 
+def matrix_location(spark: SparkSession, data_dir: str, month: int = inputs.MAIN_LABEL_MONTH) -> str:
+    return store.location(spark, "feature_matrix", data_dir, month=month)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, month: int = inputs.MAIN_LABEL_MONTH) -> DataFrame:
     """The wide training matrix: labelled users present in every feature.
 
@@ -171,7 +175,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, month: int = inputs.MAIN_
         labels = inputs.labels(spark, data_dir, month)
         return labels.join(user_features(spark, data_dir), on="msno", how="inner").select(*matrix.MATRIX_COLUMNS)
 
-    return store.stored(spark, store.location(spark, "feature_matrix", data_dir, month=month), build)
+    return store.stored(spark, matrix_location(spark, data_dir, month), build)
 
 
 def feature_matrix_with_bands(spark: SparkSession, data_dir: str) -> DataFrame:

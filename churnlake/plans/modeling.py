@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.ranking import global_rank
-from churnlake.operators import matrix, metrics, modeling, sampling, scaling, smote
+from churnlake.operators import matrix, metrics, modeling, sampling, scaling, smote, tree_reasons
 from churnlake.plans import features as feature_jobs
 from churnlake.plans import inputs
 from churnlake.session import work_dir
-from churnlake.sources import store
+from churnlake.sources import ingest, store
 
 SEED = 13
 FEATURES = matrix.FEATURE_COLUMNS
@@ -187,6 +187,25 @@ def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None
     return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def scoring_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The users to score, and the features of those who have all of them."""
+    users = spark.read.schema("msno string").parquet(os.path.join(data_dir, "scoring_users.parquet")) \
+        .select("msno").filter(F.col("msno").isNotNull()).distinct()
+    return users, modeling.fill_features(feature_jobs.user_features(spark, data_dir, users), FEATURES)
+
+
+def risk_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How far each feature pushes the churn score of each user to score up or down."""
+    fitted, _, params = trained_model(spark, data_dir, model_dir)
+    path = os.path.join(model_dir or default_model_dir(spark, data_dir), "model", "stages", "*GBT*", "data")
+    trees = tree_reasons.saved_trees(spark, path, list(fitted.stages[-1].treeWeights))
+    feats = scoring_features(spark, data_dir)[1]
+    values = lambda columns: F.array(*[c.cast("double") for c in columns])
+    rows = feats.select("msno", values(F.col(c) for c in FEATURES).alias("shown"),
+                        values(scaling.scaled_column(c, params[c]) for c in FEATURES).alias("used"))
+    return tree_reasons.reasons(rows, FEATURES, trees)
+
+
 def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
                      model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Rank unlabelled users by churn probability from the saved model.
@@ -196,10 +215,7 @@ def score_churn_risk(spark: SparkSession, data_dir: str, k: int | None = None,
     default in the store beside the model.
     """
     fitted, _, params = trained_model(spark, data_dir, model_dir)
-    users = spark.read.schema("msno string").parquet(os.path.join(data_dir, "scoring_users.parquet")) \
-        .select("msno").filter(F.col("msno").isNotNull()).distinct()
-    feats = feature_jobs.user_features(spark, data_dir, users)
-    feats = modeling.fill_features(feats, FEATURES)
+    users, feats = scoring_features(spark, data_dir)
     scored = modeling.churn_probability(fitted, feats, FEATURES, params)
     order = [F.col("churn_probability").desc(), F.col("msno").asc()]
     if k is not None:
@@ -280,3 +296,17 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     width = 0.75 * (len(FEATURES) ** 0.5)
     return rows.groupBy("msno").applyInPandas(_local_fit(FEATURES, width),
                                               "msno string, feature string, weight double")
+
+
+def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring clean tables, matrix and model up to date; tells what was built anew and what was reused."""
+    matrix_path, model_path = feature_jobs.matrix_location(spark, data_dir), os.path.join(default_model_dir(spark, data_dir), "quality")
+    stages = [(t, ingest.clean_location(spark, data_dir, t), lambda t=t: ingest.ingested(spark, data_dir, t).count())
+              for t in ("transactions", "members", "user_logs", "churn_labels")]
+    stages += [("feature_matrix", matrix_path, lambda: feature_jobs.feature_matrix(spark, data_dir).count()),
+               ("churn_model", model_path, lambda: train_churn_classifier(spark, data_dir).agg(F.sum("n")).first()[0])]
+    rows = []
+    for name, path, count in stages:
+        reused = store.is_complete(spark, path)
+        rows.append((name, count(), reused))
+    return spark.createDataFrame(rows, "stage string, rows bigint, reused boolean")

@@ -131,10 +131,14 @@ VALIDATORS = {
 }
 
 
+def clean_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    return store.location(spark, f"clean_{name}", data_dir, (name,))
+
+
 def ingested(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The clean side of one raw table, written once and then read by every job."""
     clean, quarantine = VALIDATORS[name](read_raw(spark, data_dir, name))
-    path = store.location(spark, f"clean_{name}", data_dir, (name,))
+    path = clean_location(spark, data_dir, name)
     if not store.is_complete(spark, path):
         store.stored(spark, f"{path}_quarantine", lambda: quarantine)
     return store.stored(spark, path, lambda: clean)
@@ -143,7 +147,7 @@ def ingested(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def quarantined(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The distinct rejected rows of one raw table with the reason of each."""
     ingested(spark, data_dir, name)
-    return spark.read.parquet(store.location(spark, f"clean_{name}", data_dir, (name,)) + "_quarantine")
+    return spark.read.parquet(clean_location(spark, data_dir, name) + "_quarantine")
 
 
 def ingested_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,14 @@ def test_scores_and_unscored_users_are_written(spark, own_dir, tmp_path):
     users = spark.read.parquet(f"{own_dir}/scoring_users.parquet").distinct().count()
     assert scores.count() + unscored.count() == users
     assert [r.risk_rank for r in scores.orderBy("risk_rank").collect()] == list(range(1, scores.count() + 1))
+
+
+def test_refresh_builds_only_what_changed(spark, own_dir):
+    built = lambda: {r.stage for r in modeling.refresh_stored_tables(spark, own_dir).collect() if not r.reused}
+    assert built() == {*store.RAW_TABLES, "feature_matrix", "churn_model"}
+    later_session(spark)
+    assert built() == set()
+    members = spark.read.parquet(f"{own_dir}/members.parquet").toPandas()
+    members["city"] = members["city"].clip(upper=1)
+    members.to_parquet(f"{own_dir}/members.parquet", index=False)
+    assert built() == {"members", "feature_matrix", "churn_model"}
