@@ -13,6 +13,7 @@ Equal cross-entropies go to the alphabetically first language.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ ORDER = 4
 DISCOUNT = 0.75
 SLACK = 20.0  # nats by which a text may exceed the limit in all: short texts vary more
 UNKNOWN = "und"
-_LETTER = np.array([chr(i).isalpha() for i in range(0xD800)] + [False] * 0x800 + [chr(i).isalpha() for i in range(0xE000, 0x10000)])
+_LETTER = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool)
 
 
 def letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,8 +39,8 @@ def letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     raw = [(" " + (t or "").lower()).encode("utf-32-le", "surrogatepass") for t in texts]
     code = np.frombuffer(b"".join(raw), "<u4")
     begin = np.append(0, np.cumsum([len(r) // 4 for r in raw]))
-    code = np.where(code > 0xFFFF, code & 0x7FFF | 0x4000, code)  # rare scripts share codes of common ones
-    code = np.where(_LETTER[code], code, 32).astype(np.uint64)
+    code = np.where(_LETTER[code], code, 32)
+    code = np.where(code > 0xFFFF, code & 0x7FFF | 0x4000, code).astype(np.uint64)  # rare scripts share codes of common ones
     keep = np.ones(len(code), bool)
     keep[1:] = (code[1:] != 32) | (code[:-1] != 32)
     keep[begin[:-1]] = True

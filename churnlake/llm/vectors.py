@@ -4,7 +4,8 @@ Directions are assigned to coarse inverted lists, and what is left after the lis
 coded per subspace.  A vector probes its own list and every other one whose dividing plane lies
 within ``PROBE_SIGMAS`` standard deviations of where partners scatter.  In a list, table lookups give
 the distance to each coded vector; those that could be close enough, given their coding error, are
-compared exactly.  Only partners that differ mostly towards one far list can be missed.
+compared exactly.  A link counts for both its ends, even if only one of them probes the other's list.
+Only partners that differ mostly towards one far list can be missed.
 
 Equal vectors of a label count as one and are expanded afterwards.  Lists are cut into blocks
 on both sides, so no task holds a whole list.  Vectors that are null, zero or hold null or non-finite
@@ -31,7 +32,7 @@ LISTS = 64
 PARTS, CODES = 8, 64
 PROBE_SIGMAS = 4.0
 BLOCK = 1024
-_MEMBER = "size int, list int, set_id long, copies long, vector binary, codes binary, error double"
+_MEMBER = "size int, list int, set_id long, copies long, vector binary, codes binary, error double, asks long"
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -119,16 +120,18 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 q = shared.value.get(size) or Quantiser(np.zeros((1, size)), [np.zeros((1, size))])  # not sampled: one list
                 across = reach * min(1, PROBE_SIGMAS / np.sqrt(size))
                 near, codes, error = q.encode(points)
+                probes = q.probes(points, across)
                 yield pd.DataFrame({
                     "label": group["label"], "size": size, "list": near, "set_id": group["set_id"], "copies": group["copies"],
                     "vector": [p.tobytes() for p in points], "codes": [c.tobytes() for c in codes], "error": error,
-                    "probes": q.probes(points, across)})
+                    "asks": [sum(1 << i for i in map(int, p)) - (1 << 64 if LISTS - 1 in p else 0) for p in probes],  # one bit a list
+                    "probes": probes})
 
     label = distinct.schema["label"].dataType.simpleString()
     members = distinct.select("label", "embedding", "set_id", "copies").mapInPandas(
         index, f"label {label}, {_MEMBER}, probes array<int>").checkpoint()
     place = ["label", "size", "list"]
-    queries = members.select("label", "size", F.explode("probes").alias("list"), "set_id", "vector")
+    queries = members.select("label", "size", F.explode("probes").alias("list"), "set_id", "vector", "copies", F.col("list").alias("home"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     counts = (members.groupBy(place).agg(blocks.alias("member_blocks"))
               .join(queries.groupBy(place).agg(blocks.alias("query_blocks")), place))
@@ -151,12 +154,15 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                                                    for i in range(0, len(a), 65536))])
             a, b = a[exact >= cosine], b[exact >= cosine]
             links = np.bincount(a, own["copies"].to_numpy()[b], len(asked)).astype(np.int64)
+            silent = own["asks"].to_numpy()[b] >> asked["home"].to_numpy()[a] & 1 == 0  # this partner never asks back
+            answered = np.bincount(b[silent], asked["copies"].to_numpy()[a[silent]], len(own)).astype(np.int64)
             names, place = np.unique(np.concatenate([asked["set_id"], own["set_id"]]), return_inverse=True)
             root = smallest_linked(np.stack([place[a], place[len(asked) + b]], 1), len(names))
-            hit, joined = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(names)))
-            out = {"node": np.concatenate([asked["set_id"].to_numpy()[hit], names[joined]]),
-                   "other": np.concatenate([asked["set_id"].to_numpy()[hit], names[root[joined]]]),
-                   "links": np.concatenate([links[hit], np.zeros(len(joined), np.int64)])}
+            joined = np.flatnonzero(root != np.arange(len(names)))
+            counted = [(side["set_id"].to_numpy()[n > 0], n[n > 0]) for side, n in ((asked, links), (own, answered))]
+            linked = [ids for ids, _ in counted]
+            out = {"node": np.concatenate([*linked, names[joined]]), "other": np.concatenate([*linked, names[root[joined]]]),
+                   "links": np.concatenate([*(n for _, n in counted), np.zeros(len(joined), np.int64)])}
         return pd.DataFrame(out)
 
     cell = [*place, "m", "q"]

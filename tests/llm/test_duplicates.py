@@ -109,6 +109,17 @@ def test_similar_vectors_match_brute_force(embeddings):
             assert tuple(found[r.vec_id]) == (r.vec_id, 0, r.vec_id, True)
 
 
+def test_links_count_for_both_ends(spark):
+    rng = np.random.default_rng(5)
+    base, way = rng.normal(size=(40, 64)), rng.normal(size=(2, 64))  # made-up copies that differ along two directions only
+    data = [b + way.T @ rng.normal(size=2) * 0.2 for b in base for _ in range(25)]
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(data)], "vec_id long, embedding array<double>, label int")
+    x = np.array(data) / np.linalg.norm(data, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.93).sum(1) - 1
+    got = np.array([r.n_links for r in vectors.similar_vectors(rows).orderBy("vec_id").collect()])
+    assert got.sum() % 2 == 0 and (got <= want).all() and got.sum() >= 0.97 * want.sum() > 5000
+
+
 def test_top_products_match_brute_force(embeddings, monkeypatch):
     monkeypatch.setattr(topk, "BUCKET", 40)
     rows = usable(embeddings.collect(), False)

@@ -76,3 +76,10 @@ def test_trimmed_and_deeper_quotes_link(spark):
             (8, "> > > For me too?\n> > a lost mail\n> another lost mail\nI see.")]
     got = {r.message_id: r.answers for r in threads.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 1, 8: 3}
+
+
+def test_texts_without_letters_have_no_language():
+    models = language.fit({"en": ["the cat and the dog"] * 8, "zh": ["\u4e00\u4e8c\u4e09\u56db"] * 8})
+    found = models.choose(["\U0001F389", "\U0001F389\U0001F600 12", "", None, "the dog", "\U00020000\U00020001"])
+    assert found["lang_pred"].tolist()[:5] == ["und"] * 4 + ["en"] and found["lang_pred"][5] != "und"
+    assert not found["accepted"][:4].any() and (found["score"][:4] == 0).all()
