@@ -32,25 +32,52 @@ def spans(txn: DataFrame) -> DataFrame:
                        F.min("day").over(Window.partitionBy("msno")).alias("first_day"))
 
 
-def monthly_churn(txn: DataFrame) -> DataFrame:
-    """Of the users whose membership ended in a month, how many did not renew within 30 days.
+def due_users(txn: DataFrame) -> DataFrame:
+    """(month, msno, last_expire, first_day, is_churn): users whose membership ended in a month, and whether they left.
 
-    Who is due in a month is judged on the day before it begins, so each span decides one month at
-    most: the one in which its membership ends.
+    Who is due in a month is judged on the day before it begins, so each span decides one month at most: the
+    one in which its membership ends.  ``is_churn`` is null where the outcome cannot be seen yet.
     """
     horizon = txn.agg(F.max("transaction_date")).first()[0]
     month = F.trunc("last_expire", "month")
     due = (spans(txn).withColumn("month", month)
            .filter((F.col("day") < F.col("month")) & (F.col("until").isNull() | (F.col("until") >= F.col("month")))
                    & (F.col("month") <= F.lit(horizon))))
-    renewed = F.datediff("next_payment", "last_expire") <= GRACE_DAYS
-    undecided = F.col("next_payment").isNull() & (F.date_add("last_expire", GRACE_DAYS) > F.lit(horizon))
-    counts = due.groupBy("month").agg(
-        F.count("*").alias("due"), F.count_if(~F.coalesce(renewed, F.lit(False)) & ~undecided).alias("churned"),
-        F.count_if(renewed).alias("renewed"), F.count_if(undecided).alias("undecided"))
+    late = F.datediff("next_payment", "last_expire") > GRACE_DAYS
+    left = F.when(F.col("next_payment").isNotNull(), late.cast("int")).when(F.date_add("last_expire", GRACE_DAYS) <= F.lit(horizon), 1)
+    return due.select("month", "msno", "last_expire", "first_day", left.alias("is_churn"))
+
+
+def monthly_churn(txn: DataFrame) -> DataFrame:
+    """Of the users whose membership ended in a month, how many did not renew within 30 days."""
+    counts = due_users(txn).groupBy("month").agg(
+        F.count("*").alias("due"), F.count_if(F.col("is_churn") == 1).alias("churned"),
+        F.count_if(F.col("is_churn") == 0).alias("renewed"), F.count_if(F.col("is_churn").isNull()).alias("undecided"))
     return counts.withColumn("churn_share", F.when(F.col("undecided") == 0, F.col("churned") / F.col("due")))
 
 
+def listening_before_end(txn: DataFrame, logs: DataFrame, weeks: int = 12) -> DataFrame:
+    """Listening of churned and renewing users in each week before their membership ended.
+
+    Ends without logs in a week count as zero.  Left out are ends whose weeks the logs or the user's
+    own history do not cover.
+    """
+    first, last = logs.agg(F.min("date"), F.max("date")).first()
+    start = F.date_sub("last_expire", 7 * weeks)
+    ends = due_users(txn).filter(F.col("is_churn").isNotNull() & (start >= F.lit(first)) & (start >= F.col("first_day"))
+                                 & (F.date_sub("last_expire", 1) <= F.lit(last)))
+    days = logs.groupBy("msno", "date").agg(F.sum("total_secs").alias("secs"))
+    before = F.datediff("last_expire", "date")
+    heard = (ends.join(days, "msno").filter(before.between(1, 7 * weeks))
+             .groupBy("msno", "month", "is_churn", F.ceil(before / 7).cast("int").alias("week"))
+             .agg(F.count("*").alias("days"), F.sum("secs").alias("secs"))
+             .groupBy("is_churn", "week").agg(F.count("*").alias("active"), F.sum("days").alias("days"), F.sum("secs").alias("secs")))
+    classes = ends.groupBy("is_churn").agg(F.count("*").alias("ends")).withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    per_end = lambda c: F.coalesce(F.col(c), F.lit(0)) / F.col("ends")
+    return classes.join(heard, ["is_churn", "week"], "left").select(
+        "is_churn", "week", "ends", per_end("active").alias("active_share"), per_end("days").alias("mean_days"), per_end("secs").alias("mean_secs"))
+
+
 def retention(txn: DataFrame) -> DataFrame:
     """Share of each join month's users who are subscribed at each later month's end, up to the latest transaction."""
     horizon = txn.agg(F.max("transaction_date")).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import membership
 from churnlake.plans import features, inputs
-from churnlake.plans.inputs import INGESTED_TRANSACTIONS_SQL, with_inputs
+from churnlake.plans.inputs import INGESTED_TRANSACTIONS_SQL, INGESTED_USER_LOGS_SQL, with_inputs
 from churnlake.sources import store
 
 AS_OF = "2017-03-31"
@@ -19,6 +19,11 @@ def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.monthly_churn(inputs.transactions(spark, data_dir))
 
 
+def listening_before_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether listening fades in the twelve weeks before a membership ends, for churned and renewing users."""
+    return membership.listening_before_end(inputs.transactions(spark, data_dir), inputs.valid_logs(spark, data_dir))
+
+
 def retention_by_join_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users still subscribed at each month's end after the month they joined in."""
     return membership.retention(inputs.transactions(spark, data_dir))
@@ -59,7 +64,7 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 _STATE = """
 , bounds AS (SELECT min(transaction_date) AS lo, max(transaction_date) AS hi FROM ingested_transactions)"""
 
-MONTHLY_CHURN_TREND_SQL = with_inputs(INGESTED_TRANSACTIONS_SQL, body=_STATE + """
+_DUE = _STATE + """
 , months AS (
   SELECT CAST(unnest(generate_series(date_trunc('month', lo) + INTERVAL 1 MONTH, date_trunc('month', hi), INTERVAL 1 MONTH)) AS DATE)
          AS month, hi FROM bounds),
@@ -67,16 +72,32 @@ ends AS (
   SELECT month, hi, msno, arg_max(membership_expire_date, (transaction_date, membership_expire_date, txn_id)) AS e
   FROM months JOIN ingested_transactions ON transaction_date < month GROUP BY ALL),
 outcomes AS (
-  SELECT month, hi, e, min(t.transaction_date) AS n
+  SELECT month, hi, ends.msno, e, min(t.transaction_date) AS n
   FROM ends LEFT JOIN ingested_transactions t ON t.msno = ends.msno AND t.is_cancel = 0 AND t.transaction_date >= month
   WHERE date_trunc('month', e) = month GROUP BY month, hi, e, ends.msno),
 labelled AS (
-  SELECT month, CASE WHEN n IS NOT NULL THEN CAST(n - e > 30 AS INTEGER) WHEN hi >= e + 30 THEN 1 END AS churn FROM outcomes)
+  SELECT month, msno, e, CASE WHEN n IS NOT NULL THEN CAST(n - e > 30 AS INTEGER) WHEN hi >= e + 30 THEN 1 END AS churn FROM outcomes)"""
+
+MONTHLY_CHURN_TREND_SQL = with_inputs(INGESTED_TRANSACTIONS_SQL, body=_DUE + """
 SELECT month, count(*) AS due, count(*) FILTER (WHERE churn = 1) AS churned, count(*) FILTER (WHERE churn = 0) AS renewed,
        count(*) FILTER (WHERE churn IS NULL) AS undecided,
        CASE WHEN count(*) = count(churn) THEN count(*) FILTER (WHERE churn = 1) / count(*) END AS churn_share
 FROM labelled GROUP BY month""")
 
+LISTENING_BEFORE_END_SQL = with_inputs(INGESTED_TRANSACTIONS_SQL, INGESTED_USER_LOGS_SQL, body=_DUE + """
+, valid AS (SELECT * FROM ingested_user_logs
+            WHERE least(num_25, num_50, num_75, num_985, num_100, num_unq, total_secs) >= 0 AND total_secs <= 86400),
+counted AS (
+  SELECT month, msno, e, churn FROM labelled, (SELECT min(date) AS a, max(date) AS b FROM valid)
+  WHERE churn IS NOT NULL AND e - 84 >= a AND e - 1 <= b
+    AND e - 84 >= (SELECT min(transaction_date) FROM ingested_transactions t WHERE t.msno = labelled.msno)),
+weeks AS (SELECT *, CAST(unnest(range(1, 13)) AS INTEGER) AS week FROM counted),
+heard AS (
+  SELECT w.month, w.msno, churn, week, count(DISTINCT date) AS days, coalesce(sum(total_secs), 0) AS secs
+  FROM weeks w LEFT JOIN valid v ON v.msno = w.msno AND date BETWEEN e - 7 * week AND e - 7 * week + 6 GROUP BY ALL)
+SELECT churn AS is_churn, week, count(*) AS ends, avg(CAST(days > 0 AS INTEGER)) AS active_share, avg(days) AS mean_days, avg(secs) AS mean_secs
+FROM heard GROUP BY churn, week""")
+
 RETENTION_BY_JOIN_MONTH_SQL = with_inputs(INGESTED_TRANSACTIONS_SQL, body=_STATE + """
 , joined AS (SELECT msno, CAST(date_trunc('month', min(transaction_date)) AS DATE) AS join_month FROM ingested_transactions GROUP BY msno),
 dates AS (

@@ -310,3 +310,26 @@ def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         reused = store.is_complete(spark, path)
         rows.append((name, count(), reused))
     return spark.createDataFrame(rows, "stage string, rows bigint, reused boolean")
+
+
+def churn_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5, model_dir: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Customers at high risk, with the facts needed to win them back.
+
+    The alerts table in ``out_dir``, by default one for each data folder in the store, keeps the alerts of all
+    runs.  A user is added once per membership end, so a repeated run adds nothing.
+    """
+    risky = score_churn_risk(spark, data_dir, model_dir=model_dir).filter(F.col("churn_probability") > threshold).drop("risk_rank")
+    order = F.struct("transaction_date", "membership_expire_date", "txn_id")
+    txn = inputs.transactions(spark, data_dir).join(risky.select("msno"), "msno", "left_semi").groupBy("msno").agg(
+        F.max_by("membership_expire_date", order).alias("membership_end"), (F.max_by("is_cancel", order) == 1).alias("cancelled"),
+        (F.max_by("is_auto_renew", order) == 1).alias("auto_renew"),
+        F.max_by("actual_amount_paid", F.when(F.col("is_cancel") == 0, order)).alias("last_paid"))
+    heard = inputs.user_logs(spark, data_dir).join(risky.select("msno"), "msno", "left_semi").groupBy("msno").agg(F.max("date").alias("last_listened"))
+    alerts = risky.join(txn, "msno").join(heard, "msno").checkpoint()
+    path = out_dir or store.location(spark, "churn_alerts", data_dir, ())
+    new = alerts
+    if store.is_complete(spark, path):
+        new = alerts.join(spark.read.parquet(path).select("msno", "membership_end"), ["msno", "membership_end"], "left_anti")
+    new.select(*alerts.columns).write.mode("append").parquet(path)
+    return alerts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import modeling
 from churnlake.plans import comparisons, experiments, features
+from churnlake.plans import modeling as model_jobs
 from churnlake.plans.modeling import FEATURES
 
 
@@ -77,3 +78,23 @@ def test_grid_searches_choose_and_save_the_best_point(spark, tiny_dir, tmp_path)
     best = [r for r in rows if r.best]
     assert len(rows) == 4 and len(best) == 1 and best[0].mean_recall == max(r.mean_recall for r in rows)
     assert all((r.test_recall is not None) == r.best for r in rows)
+
+
+def test_learning_curve_steps_grow(spark, small_dir, tmp_path):
+    rows = comparisons.learning_curve(spark, small_dir, (0.25, 1.0), "decision_tree", out_dir=str(tmp_path)).orderBy("fraction").collect()
+    total = lambda r, s: sum(r[f"{s}_{c}"] for c in ("tp", "fp", "fn", "tn"))
+    assert [r.fraction for r in rows] == [0.25, 1.0] and total(rows[0], "test") == total(rows[1], "test")
+    assert abs(total(rows[0], "train") - total(rows[1], "train") / 4) <= 2
+    assert rows[0].test_tp + rows[0].test_fn == rows[1].test_tp + rows[1].test_fn
+
+
+def test_alerts_are_added_once_per_membership_end(spark, small_dir, tmp_path):
+    out = str(tmp_path / "alerts")
+    few = model_jobs.churn_alerts(spark, small_dir, 0.6, out_dir=out)
+    stored = lambda: spark.read.parquet(out).count()
+    first = few.count()
+    assert stored() == first and few.filter("churn_probability <= 0.6 or membership_end is null").count() == 0
+    model_jobs.churn_alerts(spark, small_dir, 0.6, out_dir=out)
+    assert stored() == first
+    more = model_jobs.churn_alerts(spark, small_dir, 0.1, out_dir=out)
+    assert stored() == more.count() > first
