@@ -9,7 +9,7 @@ rows) ever reach the Spark driver.
 
 Layout:
   sources/    declared schemas, raw readers, ingestion with quarantine,
-              sinks, id encoding, extracts and incremental merges
+              the store of results, id encoding, extracts and incremental merges
   functions/  column-expression helpers (dates, binning, safe ratios,
               exact quantiles, seeded ranking)
   operators/  DataFrame -> DataFrame building blocks (cleaning, windows,
@@ -19,4 +19,4 @@ Layout:
   streaming/  Structured Streaming ingestion and daily totals
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

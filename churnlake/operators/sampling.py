@@ -47,9 +47,3 @@ def undersample_majority(train: DataFrame, seed: int = 13, label: str = "is_chur
     take = {minority: counts[minority], majority: counts[minority]}
     return lowest_per_group(u, "_u", key, label, take, flag="_keep") \
         .filter(F.col("_keep")).drop("_u", "_keep")
-
-
-def random_user_sample(users: DataFrame, fraction: float = 0.005, seed: int = 42,
-                       key: str = "msno") -> DataFrame:
-    """Independent seeded Bernoulli draw of each distinct user with probability f."""
-    return users.select(key).distinct().filter(seeded_uniform(key, seed) < F.lit(fraction))

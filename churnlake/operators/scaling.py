@@ -9,7 +9,6 @@ a Parquet table next to the model.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,9 +85,5 @@ def load_scaler(spark: SparkSession, path: str) -> tuple[str, dict[str, dict]]:
                   for r in rows}
 
 
-def describe_params(params: dict[str, dict]) -> str:
-    return json.dumps(params, sort_keys=True)
-
-
 def scaler_path(model_dir: str) -> str:
     return os.path.join(model_dir, "scaler")

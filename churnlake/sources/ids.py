@@ -39,12 +39,3 @@ def extend_mapping(existing: DataFrame | None, users: DataFrame) -> DataFrame:
         if pending.isEmpty():
             return assigned
     raise RuntimeError("could not assign collision-free user ids")
-
-
-def encode_user_ids(tables: list[DataFrame]) -> DataFrame:
-    """Mapping for every distinct msno found in any of the tables."""
-    users = None
-    for t in tables:
-        part = t.select("msno")
-        users = part if users is None else users.unionByName(part)
-    return extend_mapping(None, users)
