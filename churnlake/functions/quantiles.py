@@ -22,6 +22,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.functions.ranking import rank_within_groups
+
 DISTINCT_LIMIT = 2_000_000
 COLLECT_LIMIT = 100_000
 ACCURACY = 10_000
@@ -135,3 +137,20 @@ def exact_quantile_table(df: DataFrame, columns: list[str], probs: list[float],
         for i, c in cheap:
             out[c] = [float(v) for v in row[f"q_{i}"]]
     return out
+
+
+def exact_quantiles_by_group(df: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """``keys`` and ``quantiles``, an array in the order of ``probs``, for all groups at once; NULLs ignored.
+
+    Values are ranked within their groups over ranges of values, so no task holds a large group,
+    and only the two rows around each position are kept.
+    """
+    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    ranked = rank_within_groups(rows, keys, ["x"], "place").join(sizes, keys)
+    position = lambda p: (F.col("n") - 1) * F.lit(float(p))
+    at = lambda place: F.max(F.when(F.col("place") == place + 1, F.col("x")))
+    found = ranked.groupBy(*keys, "n").agg(*[a for i, p in enumerate(probs) for a in (
+        at(F.floor(position(p))).alias(f"low{i}"), at(F.ceil(position(p))).alias(f"high{i}"))])
+    between = [F.col(f"low{i}") + (F.col(f"high{i}") - F.col(f"low{i}")) * (position(p) - F.floor(position(p))) for i, p in enumerate(probs)]
+    return found.select(*keys, F.array(*between).alias("quantiles"))

@@ -11,7 +11,10 @@ against the clean rows that other batches wrote for the months it touches:
 * optionally the per-day totals of every listening day the batch touched
   are recomputed from the clean table and replace those days in
   ``<out>/daily`` (dynamic partition overwrite), so late and restated rows
-  update the day they belong to.
+  update the day they belong to;
+* optionally every user the batch touched gets a new row in ``<out>/activity/batch_id=<n>``, merged from
+  their latest earlier row and the batch.  It holds the user's listening days, at most one for each
+  day of the calendar, so a late row can still split a break.
 
 Progress lives in the query's checkpoint folder; stopping at any point and restarting resumes without loss or
 repeats.
@@ -81,7 +84,37 @@ def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("date", "rows", "users", "plays", "secs")
 
 
-def _batch_writer(out_dir: str, with_daily: bool):
+def merged_activity(new_logs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Listening days and row count of each user in ``new_logs``, together with what is ``known`` of them."""
+    new = new_logs.groupBy("msno").agg(F.collect_set("date").alias("days"), F.count("*").alias("log_rows"))
+    if known is None:
+        return new.withColumn("days", F.array_sort("days"))
+    old = known.select("msno", F.col("days").alias("old_days"), F.col("log_rows").alias("old_rows"))
+    none = F.array().cast("array<date>")
+    return new.join(old, "msno", "left").select(
+        "msno", F.array_sort(F.array_union("days", F.coalesce("old_days", none))).alias("days"),
+        (F.col("log_rows") + F.coalesce("old_rows", F.lit(0))).alias("log_rows"))
+
+
+def latest_activity(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+    """Each user's latest days and row count, from batches before ``before`` if given; None without any."""
+    path = os.path.join(out_dir, "activity")
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.schema("msno string, days array<date>, log_rows long, batch_id long").option("basePath", path).parquet(path)
+    rows = rows if before is None else rows.filter(F.col("batch_id") < before)
+    return rows.groupBy("msno").agg(F.max_by(F.struct("days", "log_rows"), "batch_id").alias("state")).select("msno", "state.*")
+
+
+def read_activity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per user: first and last listening day, active days, log rows and the longest break between active days."""
+    breaks = F.zip_with(F.expr("slice(days, 2, size(days))"), F.expr("slice(days, 1, size(days) - 1)"), F.datediff)
+    return latest_activity(spark, out_dir).select(
+        "msno", F.array_min("days").alias("first_day"), F.array_max("days").alias("last_day"),
+        F.size("days").cast("long").alias("active_days"), "log_rows", F.coalesce(F.array_max(breaks), F.lit(0)).alias("longest_break"))
+
+
+def _batch_writer(out_dir: str, with_daily: bool, with_activity: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.dropDuplicates(LOG_COLUMNS).persist()
@@ -93,6 +126,9 @@ def _batch_writer(out_dir: str, with_daily: bool):
                 os.path.join(out_dir, "clean", f"batch_id={batch_id}"))
             quarantine.write.mode("overwrite").parquet(
                 os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
+            if with_activity:
+                merged_activity(clean, latest_activity(spark, out_dir, batch_id)).write.mode("overwrite").parquet(
+                    os.path.join(out_dir, "activity", f"batch_id={batch_id}"))
             if with_daily:
                 touched = clean.select("date", "log_month").distinct().collect()
                 if touched:
@@ -112,10 +148,11 @@ def _batch_writer(out_dir: str, with_daily: bool):
 
 def start_log_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      with_daily: bool = False, files_per_batch: int = 1,
-                     available_now: bool = True, interval: str = "0 seconds") -> StreamingQuery:
+                     available_now: bool = True, interval: str = "0 seconds",
+                     with_activity: bool = False) -> StreamingQuery:
     """Start the ingestion query; with ``available_now`` it stops once caught up."""
     writer = (log_stream(spark, landing_dir, files_per_batch).writeStream
-              .foreachBatch(_batch_writer(out_dir, with_daily))
+              .foreachBatch(_batch_writer(out_dir, with_daily, with_activity))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

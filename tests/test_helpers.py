@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.quantiles import exact_quantile_table, exact_quantiles
+from churnlake.functions.quantiles import exact_quantile_table, exact_quantiles_by_group, exact_quantiles
 from churnlake.functions.ranking import global_rank, lowest_per_group, seeded_uniform
 from churnlake.operators import periods, sampling
 
@@ -129,3 +129,13 @@ def test_path_exists_uses_the_cluster_file_system(spark, tmp_path):
     assert path_exists(spark, str(tmp_path / "present"))
     assert path_exists(spark, "file://" + str(tmp_path / "present"))
     assert not path_exists(spark, str(tmp_path / "absent"))
+
+
+def test_quantiles_of_many_groups(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"g{min(i % 40, 9)}", None if i % 50 == 0 else float(rng.integers(0, 30) if i % 2 else rng.normal())) for i in range(3000)] + [("one", 4.0)]
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: r.quantiles for r in exact_quantiles_by_group(df, ["g"], "v", probs).collect()}
+    for name in {g for g, _ in rows}:
+        assert np.allclose(got[name], np.quantile([v for g, v in rows if g == name and v is not None], probs))

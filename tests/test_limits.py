@@ -32,6 +32,21 @@ def test_stream_keeps_a_file_that_lands_late_and_drops_repeats(spark, tmp_path):
     assert {r.date.day: r.rows for r in logs.read_daily(spark, out).collect()} == {1: 3, 18: 1}
 
 
+def test_late_rows_split_a_users_longest_break(spark, tmp_path):
+    at = lambda day: dt.datetime(2016, 3, day, 12)
+    batches = [[("a", 20160301, at(2)), ("a", 20160320, at(21)), ("b", 20160305, at(6))], [("a", 20160320, at(22)), ("a", 20160320, at(21))],
+               [("a", 20160311, at(25)), ("a", 20160220, at(25))]]
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    seen = []
+    for number, rows in enumerate(batches):
+        land(spark, landing, number, rows)
+        logs.start_log_ingest(spark, f"{landing}/*", out, str(tmp_path / "progress"), with_activity=True).awaitTermination()
+        found = {r.msno: r for r in logs.read_activity(spark, out).collect()}
+        seen.append((found["a"].active_days, found["a"].log_rows, found["a"].longest_break))
+    assert seen == [(2, 2, 19), (2, 3, 19), (4, 5, 10)]
+    assert (found["a"].first_day, found["b"].longest_break, found["b"].log_rows) == (dt.date(2016, 2, 20), 0, 1)
+
+
 def test_quantiles_between_two_tied_values(spark):
     values = [1.0] * 2000 + [1.5, 1.6, 1.7] + [2.0] * 2000
     df = spark.createDataFrame([(v,) for v in values], "x double")
