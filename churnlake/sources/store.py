@@ -2,7 +2,8 @@
 
 They lie below the shared work folder.  A name holds a hash of the input files (path, size and time
 of change), the parameters and the library's version.  A later session with the same input thus
-finds them, changed input gives new ones, and two data folders share nothing.  A table appears
+finds them, changed input gives new ones, and two data folders share nothing.  Whoever changes what a stored
+result holds must raise ``churnlake.__version__``, or old results stay in use.  A table appears
 under its name by one rename, once it is complete.  Nothing is ever deleted here: to free space,
 remove ``churnlake-store`` below the folder of ``spark.checkpoint.dir``.
 """
