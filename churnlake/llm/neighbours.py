@@ -12,9 +12,11 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
   document can share with any member.  Only subgroups that reach the threshold are opened, and
   whole shingle sets are compared there.
 
-Equal sets count as one.  A group too large for one task is cut into blocks; each is compared with
-one of them, and only documents that this leaves outside the group's main component are
-compared with all blocks.
+Equal sets count as one.  A group too large for one task is cut into blocks, and each is compared with
+one of them.  Near copies come together that way.  Where documents stay outside the group's main
+component, as those with the same boilerplate around different texts do, its members are placed once
+more, now by their whole shingle sets: boilerplate below the threshold no longer brings them together.
+What then still stays outside is compared with all blocks, a block of documents at a time.
 
 Missing texts and texts without words have no shingles and link with nothing.  Rows without a
 doc_id take part; a component without any doc_id gets none.  Repeated rows give repeated results.
@@ -79,9 +81,9 @@ def least_shared(percent: int, sketch: int, risk: float = RISK) -> int:
     return sketch
 
 
-def _required(size: int, percent: int, sketch: int) -> int:
+def _required(size: int, percent: int, sketch: int | None) -> int:
     whole = ceil(size * percent / 100)
-    return whole if size * 100 <= sketch * percent else min(whole, least_shared(percent, sketch))
+    return whole if sketch is None or size * 100 <= sketch * percent else min(whole, least_shared(percent, sketch))
 
 
 def _shared(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +152,7 @@ def _for_every_shard(groups: DataFrame) -> DataFrame:
     return groups.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
 
 
-def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
+def _link_groups(members: DataFrame, size: int, percent: int, place_again: bool = True) -> DataFrame:
     """Component of every set that links with another one; ``members`` holds leader, set_id and text."""
     large = (members.groupBy("leader").count().filter(F.col("count") > BLOCK)
              .select("leader", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
@@ -158,8 +160,8 @@ def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
                .join(_for_every_shard(large), ["leader", "shard"], "left")
                .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))).checkpoint()
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    first = members.withColumn("block", F.explode(F.when(F.col("own") == 0, everywhere).otherwise(F.array("own"))))
+    first = members.withColumn("block", F.explode(F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1))
+                                                  .otherwise(F.array("own"))))
     edges = _link_blocks(first, size, percent).checkpoint()
     found = components(edges)
     split = members.filter("blocks > 1")
@@ -168,20 +170,30 @@ def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
     labelled = (split.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
     unconnected = (labelled.groupBy("leader", "component").count().groupBy("leader")
-                   .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-                   .filter("parts > 1"))
-    second = (labelled.join(_for_every_shard(unconnected), ["leader", "shard"])
-              .withColumn("block", F.explode(F.when(F.col("component") != F.col("main"), everywhere)
-                                             .otherwise(F.array("own")))))
-    more = _link_blocks(second, size, percent)
+                   .agg(F.max_by("component", F.struct("count", "component")).alias("main"),
+                        F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("batches"))
+                   .filter("batches > 0"))
+    left = labelled.join(_for_every_shard(unconnected), ["leader", "shard"])
+    if place_again:
+        texts = left.groupBy(F.col("set_id").alias("doc_id")).agg(F.first("text").alias("text"))
+        more = _link_groups(_members(_place(texts, size, percent, None)), size, percent, place_again=False)
+    else:
+        # A task compares one block with one batch of the documents outside.
+        batch = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("batches")).cast("int")
+        as_member = F.transform(F.sequence(F.lit(0), F.col("batches") - 1), lambda b: F.col("own") * F.col("batches") + b)
+        outside = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b * F.col("batches") + F.col("batch"))
+        more = _link_blocks(left.withColumn("batch", batch).withColumn("block", F.explode(
+            F.when(F.col("component") != F.col("main"), F.array_union(as_member, outside)).otherwise(as_member))), size, percent)
     return components(found.toDF("node", "other").union(more))
 
 
-def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
-                      sketch: int = SKETCH) -> DataFrame:
-    """Shingle count and component (its smallest doc_id) of every document."""
+def _place(docs: DataFrame, size: int, percent: int, sketch: int | None) -> DataFrame:
+    """Shingle count, set and groups (``leaders``) of every document, with its text if it joins any.
+
+    Groups come from the smallest ``sketch`` shingles of each set, or from all if that is None.
+    """
     stored = exchange.chunks(docs.select("doc_id", "text"))
-    blocks = exchange.block_count(docs)
+    blocks, packed = exchange.block_count(docs), sketch is None
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +205,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
                 key, at, count = np.unique(tokens, return_index=True, return_counts=True)  # the first one: the leader
                 entries = np.zeros(len(key), _SHARED)
                 entries["key"], entries["leader"], entries["size"] = key, owner[at], count
-                yield exchange.to_blocks(chunk, entries, blocks)
+                yield exchange.to_blocks(chunk, entries, blocks, exchange.pack if packed else np.ndarray.tobytes)
 
     def choose_groups(chunk: int, rows: pd.DataFrame, shared: np.ndarray) -> pd.DataFrame:
         shared = np.sort(shared, order="key")
@@ -215,11 +227,20 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
                              "leaders": leaders, "text": rows["text"].where([x is not None for x in leaders], None)})
 
     requests = stored.mapInPandas(ask, exchange.REQUESTS)
-    placed = exchange.with_answers(stored, exchange.answer(requests, _SHARED, _shared), _SHARED, choose_groups,
-                                   "doc_id long, n_shingles long, set_id long, leaders array<long>, text string").checkpoint()
-    members = (placed.filter("leaders is not null").select(F.explode("leaders").alias("leader"), "set_id", "text")
-               .groupBy("leader", "set_id").agg(F.first("text").alias("text")))
-    found = _link_groups(members, size, percent)
+    return exchange.with_answers(stored, exchange.answer(requests, _SHARED, _shared, packed), _SHARED, choose_groups,
+                                 "doc_id long, n_shingles long, set_id long, leaders array<long>, text string", packed).checkpoint()
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    return (placed.filter("leaders is not null").select(F.explode("leaders").alias("leader"), "set_id", "text")
+            .groupBy("leader", "set_id").agg(F.first("text").alias("text")))
+
+
+def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
+                      sketch: int = SKETCH) -> DataFrame:
+    """Shingle count and component (its smallest doc_id) of every document."""
+    placed = _place(docs, size, percent, sketch)
+    found = _link_groups(_members(placed), size, percent)
     sets = (placed.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
             .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))

@@ -52,6 +52,28 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, block):
     assert len(set(label)) < len(rows) - 25  # the case has links to find
 
 
+def test_boilerplate_stays_out_of_large_groups(spark, monkeypatch):
+    """3,000 made-up texts under one licence text; every tenth has a near copy."""
+    rng, most, compare = random.Random(8), [], neighbours._link_blocks
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+
+    def counted(members, *args):
+        most.append(members.groupBy("leader", "block").count().agg({"count": "max"}).first()[0] or 0)
+        return compare(members, *args)
+
+    monkeypatch.setattr(neighbours, "_link_blocks", counted)
+    licence, rows = " ".join(word() for _ in range(60)), []
+    for i in range(3000):
+        own = [word() for _ in range(40)]
+        rows.append((i, " ".join([licence, *own])))
+        if i % 10 == 0:
+            rows.append((10_000 + i, " ".join([licence, *own[:-1], word()])))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = {r.doc_id: r.component_id for r in neighbours.similar_documents(table).collect()}
+    assert found == {i: i % 10_000 for i, _ in rows}
+    assert max(most) < 3 * neighbours.BLOCK
+
+
 def test_repeated_passages_match_brute_force(docs):
     seen, want = set(), []
     for r in sorted(docs.dropDuplicates(["doc_id"]).collect()):
