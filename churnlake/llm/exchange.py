@@ -92,7 +92,8 @@ def answer(requests: DataFrame, kind: np.dtype, index: Callable[[np.ndarray, np.
 
     ``index`` gets all entries of a block and the number of the chunk each came from; it
     returns the positions of the entries to answer and an array with their answers.
-    ``packed``: requests were stored by ``pack``, and so are the answers.
+    ``packed``: requests were stored by ``pack``, and so are the answers.  A chunk that asked with rising
+    keys gets its answers in that order, so answers to all entries need no keys.
     """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -103,9 +104,10 @@ def answer(requests: DataFrame, kind: np.dtype, index: Callable[[np.ndarray, np.
         ends = np.searchsorted(source[at], np.arange(len(parts) + 1))
         used = np.flatnonzero(np.diff(ends))
         store = pack if packed else np.ndarray.tobytes
-        return pd.DataFrame({"chunk": names[used], "data": [store(answers[ends[i]:ends[i + 1]]) for i in used]})
+        return pd.DataFrame({"chunk": names[used], "block": group["block"].iloc[0],
+                             "data": [store(answers[ends[i]:ends[i + 1]]) for i in used]})
 
-    return requests.groupBy("block").applyInPandas(run, "chunk long, data binary")
+    return requests.groupBy("block").applyInPandas(run, REQUESTS)
 
 
 def with_answers(stored: DataFrame, answers: DataFrame, kind: np.dtype,
@@ -114,8 +116,9 @@ def with_answers(stored: DataFrame, answers: DataFrame, kind: np.dtype,
     """Bring the answers of all blocks to their chunk and run ``work`` on both."""
 
     def run(key: tuple[int], left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        answers = (np.concatenate([np.zeros(0, kind), *(unpack(d, kind) for d in right["data"])]) if packed
-                   else np.frombuffer(b"".join(right["data"]), kind))
+        found = right.sort_values("block")["data"]
+        answers = (np.concatenate([np.zeros(0, kind), *(unpack(d, kind) for d in found)]) if packed
+                   else np.frombuffer(b"".join(found), kind))
         return work(key[0], load_chunk(left["data"].iloc[0]), answers)
 
     return stored.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(run, schema)

@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from churnlake.llm import exchange
 from churnlake.llm.attention import FOUND, SEQUENCE, Attention, Pairs, sequence_keys, train, with_ends, with_totals
 from churnlake.llm.bpe import default_vocabulary, load
-from churnlake.llm.words import split_words
+from churnlake.llm.words import Words, distinct, places, split_words
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 SAMPLE_DOCS = 1500
 PAIR_PARTS = 32
+CHUNK_CHARS = 4 << 20  # the more text asks at once, the fewer sequences are asked for twice
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i4")])
+_ANSWER = np.dtype([("count", "<i4"), ("total", "<i4")])
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -48,9 +50,11 @@ def _ids(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.append(0, np.cumsum(rows["ids"].map(len).to_numpy(np.int64))))
 
 
-def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    key, group = np.unique(keys, return_inverse=True)
-    return key, np.bincount(group, times, len(key))
+def _asked(rows: pd.DataFrame, words: Words, model: Attention) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words, keys of all id sequences, and the distinct keys of both in order."""
+    hashes = words.hashes() & ~SEQUENCE
+    sequences = sequence_keys(*with_ends(*_ids(rows), model.end), model.class_of, model.end)
+    return hashes, sequences, distinct(np.concatenate([hashes, sequences.ravel()]))
 
 
 def count_pairs(stored: DataFrame, end: int) -> Pairs:
@@ -116,8 +120,7 @@ def _totals(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndar
     key, first, group = np.unique(entries["key"], return_index=True, return_inverse=True)
     out = with_totals(key, np.bincount(group, entries["count"], len(key)).astype(np.int64))[group]
     out["count"][first[key & SEQUENCE == 0]] *= -1
-    at = np.flatnonzero(out["total"])
-    return at, out[at]
+    return np.arange(len(out)), out[["count", "total"]].astype(_ANSWER)
 
 
 def score_documents(docs: DataFrame, vocabulary: str, folds: int = FOLDS, held_out_fold: int = HELD_OUT_FOLD,
@@ -131,7 +134,7 @@ def score_documents(docs: DataFrame, vocabulary: str, folds: int = FOLDS, held_o
         return rows.assign(ids=[ids[a:b] for a, b in zip(begin[:-1], begin[1:])])
 
     marked = docs.withColumn("held_out", fold(F.col("doc_id"), folds) == held_out_fold)
-    stored, blocks = exchange.chunks(marked, extend=encoded), exchange.block_count(docs)
+    stored, blocks = exchange.chunks(marked, CHUNK_CHARS, encoded), exchange.block_count(docs)
     model = spark.sparkContext.broadcast(
         train_model(docs.filter(fold(F.col("doc_id"), folds) != held_out_fold), stored, vocabulary, sample_docs))
 
@@ -141,33 +144,32 @@ def score_documents(docs: DataFrame, vocabulary: str, folds: int = FOLDS, held_o
                 rows = exchange.load_chunk(data)
                 counted = ~rows["held_out"].to_numpy(bool)
                 words = split_words(rows["text"].tolist(), lower=True)
-                target, before, start = with_ends(*_ids(rows), model.value.end)
-                sequences = sequence_keys(target, before, start, model.value.class_of, model.value.end)
-                asked = [(words.hashes() & ~SEQUENCE, counted[words.text_of_word()]),
-                         (sequences.ravel(), np.tile(np.repeat(counted, np.diff(start)), 2))]
-                key, count = (np.concatenate(x) for x in zip(*(_summed(*a) for a in asked)))
-                entries = np.zeros(len(key), _COUNT)
-                entries["key"], entries["count"] = key, count
+                hashes, sequences, known = _asked(rows, words, model.value)
+                of_id = np.repeat(counted, rows["ids"].map(len).to_numpy(np.int64) + 1)
+                key, count = np.unique(np.concatenate([hashes[counted[words.text_of_word()]], sequences[:, of_id].ravel()]),
+                                       return_counts=True)
+                entries = np.zeros(len(known), _COUNT)
+                entries["key"] = known
+                entries["count"][np.searchsorted(known, key)] = count
                 yield exchange.to_blocks(chunk, entries, blocks, exchange.pack)
 
     def score(chunk: int, rows: pd.DataFrame, totals: np.ndarray) -> pd.DataFrame:
         words = split_words(rows["text"].tolist(), lower=True)
-        totals = np.append(totals, np.zeros(1, FOUND))
-        totals = totals[np.argsort(totals["key"])]
-        known = np.ascontiguousarray(totals["key"])
-        hashes = words.hashes() & ~SEQUENCE
-        at = np.minimum(np.searchsorted(known, hashes), len(totals) - 1)
-        count = np.where(known[at] == hashes, np.abs(totals["count"][at].astype(np.int64)), 0)
+        hashes, _, known = _asked(rows, words, model.value)
+        count = np.abs(totals["count"][places(known, hashes)].astype(np.int64))
+        sequence = known & SEQUENCE > 0
+        found = np.zeros(int(sequence.sum()), FOUND)
+        found["key"], found["count"], found["total"] = known[sequence], totals["count"][sequence], totals["total"][sequence]
         summed = lambda x: np.diff(np.append(0, np.cumsum(x))[words.first])
         return pd.DataFrame({
             "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_words": np.diff(words.first),
             "known_words": summed(count > 0), "log_counts": summed(np.log10(count + 1.0)),
-            "score": model.value.score(*_ids(rows), totals[known & SEQUENCE > 0]) / np.log(10),
+            "score": model.value.score(*_ids(rows), found) / np.log(10),
             "distinct": [int((totals["count"] < 0).sum()), *[0] * (len(rows) - 1)]})
 
     requests = stored.mapInPandas(ask, exchange.REQUESTS)
     scored = exchange.with_answers(
-        stored, exchange.answer(requests, _COUNT, _totals, packed=True), FOUND, score,
+        stored, exchange.answer(requests, _COUNT, _totals, packed=True), _ANSWER, score,
         "doc_id long, held_out boolean, n_words long, known_words long, log_counts double, score double, distinct long",
         packed=True).checkpoint()
     total = scored.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_words") + 1)), F.lit(0)),

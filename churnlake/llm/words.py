@@ -18,6 +18,20 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 _BASE = 0x9E3779B97F4A7C15
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; much faster than hashing them when there are millions."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def places(names: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for millions of values: asked in rising order, they stay in the cache."""
+    order = np.argsort(values)
+    out = np.empty(len(values), np.int64)
+    out[order] = np.searchsorted(names, values[order])
+    return out
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
