@@ -29,7 +29,7 @@ from churnlake.llm.words import Words, distinct, places, split_words
 FOLDS, HELD_OUT_FOLD = 7, 2
 SAMPLE_DOCS = 1500
 PAIR_PARTS = 32
-CHUNK_CHARS = 4 << 20  # the more text asks at once, the fewer sequences are asked for twice
+CHUNK_CHARS = 2 << 20  # the more text asks at once, the fewer sequences are asked for twice
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i4")])
 _ANSWER = np.dtype([("count", "<i4"), ("total", "<i4")])
 

@@ -3,9 +3,10 @@
 The reference is all text that comes earlier: smaller doc_id, or the same document further
 left.  Its phrases of ``span`` words are indexed in reference blocks spread over the cluster.
 Each document is parsed greedily into factors: a factor starts at a phrase that some block
-knows from earlier text and grows as long as the phrase one word further on is known too;
-phrases across a factor's boundary are looked up like all others.  Factors hold ``span``
-words at least and are removed; whatever lies between them stays.
+knows from earlier text and follows that text word by word as long as both agree.  Where another
+text holds the next phrase still earlier, a new factor follows that one; phrases across a factor's
+boundary are looked up like all others.  Factors hold ``span`` words at least and are removed;
+whatever lies between them stays.  ``repeated_spans`` tells where each factor was copied from.
 
 Most phrases are unique, so a phrase is looked up only if its anchor, the short run of words
 in it with the smallest hash, occurs twice in the corpus.  Equal phrases have equal anchors,
@@ -32,7 +33,8 @@ from churnlake.llm.words import Words, sequence_hashes, split_words
 SPAN = 20
 ANCHOR_WORDS = 8
 _KEY = np.dtype([("key", "<u8")])
-_PHRASE = np.dtype([("key", "<u8"), ("doc", "<i8")])
+_PHRASE = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<i4")])  # with its document and place there
+_FACTOR = np.dtype([("start", "<i8"), ("end", "<i8"), ("doc", "<i8"), ("at", "<i4")])
 _FIRST = np.iinfo(np.int64).min
 
 
@@ -69,24 +71,49 @@ def _repeated(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _taken(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that another chunk holds earlier."""
+    """Where each phrase occurs first, for all chunks but the one that holds it there."""
     order = np.lexsort((chunk, entries["doc"], entries["key"]))
-    key = entries["key"][order]
-    at = np.sort(order[1:][key[1:] == key[:-1]])
-    return at, entries["key"][at]
-
-
-def factors(known: np.ndarray, span: int) -> np.ndarray:
-    """Start and end of each factor, from the starts of the phrases found in earlier text."""
-    if not len(known):
-        return np.zeros((0, 2), np.int64)
-    breaks = np.flatnonzero(np.diff(known) > 1)
-    return np.stack([known[np.append(0, breaks + 1)], known[np.append(breaks, len(known) - 1)] + span], 1)
+    ordered = entries[order]
+    first = np.append(True, ordered["key"][1:] != ordered["key"][:-1])
+    source = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = order[source]
+    at = np.flatnonzero(earliest != np.arange(len(order)))
+    return at, entries[earliest[at]]
+
+
+def _phrases(rows: pd.DataFrame, words: Words, start: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Phrases with their document and place, from the starts of their words in the chunk."""
+    out = np.zeros(len(start), _PHRASE)
+    text = words.text_of_word()[start]
+    owner = rows["doc_id"].fillna(_FIRST).to_numpy(np.int64) if rows["doc_id"].hasnans else rows["doc_id"].to_numpy()
+    out["key"], out["doc"], out["at"] = key, owner[text], start - words.first[text]
+    return out
+
+
+def factors(start: np.ndarray, source: np.ndarray, span: int) -> np.ndarray:
+    """Factors from the starts of known phrases and the places of these phrases in earlier text."""
+    out = np.zeros(0, _FACTOR)
+    if len(start):
+        follows = (np.diff(start) == 1) & (np.diff(source["at"]) == 1) & (source["doc"][1:] == source["doc"][:-1])
+        first, last = np.flatnonzero(np.append(True, ~follows)), np.flatnonzero(np.append(~follows, True))
+        out = np.zeros(len(first), _FACTOR)
+        out["start"], out["end"] = start[first], start[last] + span
+        out["doc"], out["at"] = source["doc"][first], source["at"][first]
+    return out
+
+
+def _covered(words: Words, found: np.ndarray) -> np.ndarray:
+    """Which words lie in a factor."""
+    change = np.zeros(len(words.start) + 1, np.int64)
+    np.add.at(change, found["start"], 1)
+    np.add.at(change, found["end"], -1)
+    return np.cumsum(change)[:-1] > 0
 
 
 def earlier_passages(docs: DataFrame, work: Callable[[pd.DataFrame, Words, np.ndarray], pd.DataFrame], schema: StructType | str,
                      span: int = SPAN) -> DataFrame:
-    """Parse all documents; ``work`` gets a chunk's rows, its words and which of them factors cover."""
+    """Parse all documents; ``work`` gets a chunk's rows, its words and their factors."""
     width = min(ANCHOR_WORDS, span)
     stored = exchange.chunks(docs)
     blocks = exchange.block_count(docs)
@@ -105,35 +132,34 @@ def earlier_passages(docs: DataFrame, work: Callable[[pd.DataFrame, Words, np.nd
         hashes = words.hashes()
         at, anchor, _ = _anchors(hashes, words.first, span, width)
         at = at[_is_in(anchor >> np.uint64(1), repeated["key"])]
-        entries = np.zeros(len(at), _PHRASE)
         starts, phrase = sequence_hashes(hashes, words.first, span)
-        entries["key"] = phrase[np.searchsorted(starts, at)]
-        owner = rows["doc_id"].fillna(_FIRST).to_numpy(np.int64) if rows["doc_id"].hasnans else rows["doc_id"].to_numpy()
-        entries["doc"] = owner[words.text_of_word()[at]]
+        entries = _phrases(rows, words, at, phrase[np.searchsorted(starts, at)])
         return exchange.to_blocks(chunk, entries[np.sort(np.unique(entries["key"], return_index=True)[1])], blocks)
 
     def parse(chunk: int, rows: pd.DataFrame, taken: np.ndarray) -> pd.DataFrame:
         words = split_words(rows["text"].tolist())
         starts, phrase = sequence_hashes(words.hashes(), words.first, span)
-        known = _is_in(phrase, taken["key"])
-        later = np.ones(len(phrase), bool)
-        later[np.unique(phrase, return_index=True)[1]] = False
-        change = np.zeros(len(words.start) + 1, np.int64)
-        spans = factors(starts[known | later], span)
-        np.add.at(change, spans[:, 0], 1)
-        np.add.at(change, spans[:, 1], -1)
-        return work(rows, words, np.cumsum(change)[:-1] > 0)
+        own = _phrases(rows, words, starts, phrase)
+        _, first, group = np.unique(phrase, return_index=True, return_inverse=True)
+        source, known = own[first[group]], first[group] != np.arange(len(own))
+        if len(taken):
+            taken = taken[np.argsort(taken["key"])]
+            place = np.minimum(np.searchsorted(taken["key"], phrase[first]), len(taken) - 1)
+            elsewhere = (taken["key"][place] == phrase[first])[group]
+            source[elsewhere], known = taken[place[group[elsewhere]]], known | elsewhere
+        return work(rows, words, factors(starts[known], source[known], span))
 
     anchors = stored.mapInPandas(ask_anchors, exchange.REQUESTS)
     repeated = exchange.answer(anchors, _KEY, _repeated)
     phrases = exchange.with_answers(stored, repeated, _KEY, ask_phrases, exchange.REQUESTS)
-    return exchange.with_answers(stored, exchange.answer(phrases, _PHRASE, _taken), _KEY, parse, schema)
+    return exchange.with_answers(stored, exchange.answer(phrases, _PHRASE, _taken), _PHRASE, parse, schema)
 
 
 def removal_digests(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """Per document: words, removed words, and the SHA-256 of the words that stay."""
 
-    def digest(rows: pd.DataFrame, words: Words, covered: np.ndarray) -> pd.DataFrame:
+    def digest(rows: pd.DataFrame, words: Words, found: np.ndarray) -> pd.DataFrame:
+        covered = _covered(words, found)
         size = np.diff(words.first)
         removed = np.diff(np.append(0, np.cumsum(covered))[words.first])
         hashed = []
@@ -146,10 +172,28 @@ def removal_digests(docs: DataFrame, span: int = SPAN) -> DataFrame:
     return earlier_passages(docs.select("doc_id", "text"), digest, "doc_id long, n_words long, n_removed long, kept_sha256 string", span)
 
 
+def repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
+    """One row per factor: its first word and length in the document, and the place it repeats.
+
+    ``source_id`` is null where the source has no doc_id.
+    """
+
+    def spans(rows: pd.DataFrame, words: Words, found: np.ndarray) -> pd.DataFrame:
+        text = words.text_of_word()[found["start"]]
+        source = pd.Series(found["doc"], dtype="Int64")
+        return pd.DataFrame({
+            "doc_id": rows["doc_id"].iloc[text].array, "start": found["start"] - words.first[text],
+            "n_words": found["end"] - found["start"], "source_id": source.mask(source == _FIRST), "source_start": found["at"]})
+
+    return earlier_passages(docs.select("doc_id", "text"), spans,
+                            "doc_id long, start long, n_words long, source_id long, source_start long", span)
+
+
 def without_repeats(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """Documents with the repeated passages cut out of their text; all else stays as it is."""
 
-    def cut(rows: pd.DataFrame, words: Words, covered: np.ndarray) -> pd.DataFrame:
+    def cut(rows: pd.DataFrame, words: Words, found: np.ndarray) -> pd.DataFrame:
+        covered = _covered(words, found)
         removed = np.diff(np.append(0, np.cumsum(covered))[words.first])
         kept = []
         for i, text in enumerate(rows["text"]):

@@ -89,6 +89,20 @@ def test_repeated_passages_match_brute_force(docs):
     assert sorted(map(tuple, substrings.removal_digests(docs.dropDuplicates(["doc_id"])).collect())) == want
 
 
+def test_spans_repeat_their_source(docs):
+    docs = docs.dropDuplicates(["doc_id"])
+    words = {r.doc_id: (r.text or "").split() for r in docs.collect()}
+    gone = {i: set() for i in words}
+    spans = substrings.repeated_spans(docs).collect()
+    for r in spans:
+        own, source = words[r.doc_id][r.start:r.start + r.n_words], words[r.source_id][r.source_start:r.source_start + r.n_words]
+        assert own == source and len(own) == r.n_words >= 20
+        assert (r.source_id, r.source_start) < (r.doc_id, r.start)
+        gone[r.doc_id].update(range(r.start, r.start + r.n_words))
+    assert {r.doc_id: r.n_removed for r in substrings.removal_digests(docs).collect()} == {i: len(x) for i, x in gone.items()}
+    assert max(r.n_words for r in spans) >= 40  # a shared passage is one factor
+
+
 def test_cut_texts_keep_all_columns(docs):
     left = substrings.without_repeats(docs)
     assert left.columns == docs.columns and left.count() == docs.count()
