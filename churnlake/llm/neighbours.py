@@ -13,10 +13,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
   whole shingle sets are compared there.
 
 Equal sets count as one.  A group too large for one task is cut into blocks, and each is compared with
-one of them.  Near copies come together that way.  Where documents stay outside the group's main
-component, as those with the same boilerplate around different texts do, its members are placed once
-more, now by their whole shingle sets: boilerplate below the threshold no longer brings them together.
-What then still stays outside is compared with all blocks, a block of documents at a time.
+one of them.  Near copies come together that way.  Documents that stay outside the group's main
+component are compared with all blocks.  Where they fill more than a block, as those with the same
+boilerplate around different texts do, the group's members are first placed once more, now by their whole
+shingle sets: boilerplate below the threshold no longer brings them together.
 
 Missing texts and texts without words have no shingles and link with nothing.  Rows without a
 doc_id take part; a component without any doc_id gets none.  Repeated rows give repeated results.
@@ -172,19 +172,19 @@ def _link_groups(members: DataFrame, size: int, percent: int, place_again: bool
     unconnected = (labelled.groupBy("leader", "component").count().groupBy("leader")
                    .agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                         F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("batches"))
-                   .filter("batches > 0"))
+                   .filter("batches > 0").checkpoint())
     left = labelled.join(_for_every_shard(unconnected), ["leader", "shard"])
-    if place_again:
-        texts = left.groupBy(F.col("set_id").alias("doc_id")).agg(F.first("text").alias("text"))
-        more = _link_groups(_members(_place(texts, size, percent, None)), size, percent, place_again=False)
-    else:
-        # A task compares one block with one batch of the documents outside.
-        batch = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("batches")).cast("int")
-        as_member = F.transform(F.sequence(F.lit(0), F.col("batches") - 1), lambda b: F.col("own") * F.col("batches") + b)
-        outside = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b * F.col("batches") + F.col("batch"))
-        more = _link_blocks(left.withColumn("batch", batch).withColumn("block", F.explode(
-            F.when(F.col("component") != F.col("main"), F.array_union(as_member, outside)).otherwise(as_member))), size, percent)
-    return components(found.toDF("node", "other").union(more))
+    direct = left.filter("batches = 1") if place_again else left
+    # A task compares one block with one batch of the documents outside.
+    batch = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("batches")).cast("int")
+    as_member = F.transform(F.sequence(F.lit(0), F.col("batches") - 1), lambda b: F.col("own") * F.col("batches") + b)
+    outside = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b * F.col("batches") + F.col("batch"))
+    links = found.toDF("node", "other").union(_link_blocks(direct.withColumn("batch", batch).withColumn("block", F.explode(
+        F.when(F.col("component") != F.col("main"), F.array_union(as_member, outside)).otherwise(as_member))), size, percent))
+    if place_again and not unconnected.filter("batches > 1").isEmpty():
+        texts = left.filter("batches > 1").groupBy(F.col("set_id").alias("doc_id")).agg(F.first("text").alias("text"))
+        links = links.union(_link_groups(_members(_place(texts, size, percent, None)), size, percent, place_again=False))
+    return components(links)
 
 
 def _place(docs: DataFrame, size: int, percent: int, sketch: int | None) -> DataFrame:
