@@ -24,6 +24,7 @@ from churnlake.session import work_dir
 
 BUCKET = 2048
 QUERY_BLOCK = 256
+SHELVES = 64  # a block of queries travels to each shelf of buckets at most once
 FOCUS = 8
 HIGH_COSINE = 0.5
 _BLOCK = "bucket long, longest double, ids binary, vectors binary, width int"
@@ -97,7 +98,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     buckets = _blocks(rows.repartitionByRange(parts, F.desc("length"), "vec_id"), BUCKET).checkpoint()
     asked = integer_vectors(queries)
     asked = _blocks(asked.repartition(max(1, -(-asked.count() // QUERY_BLOCK)), "vec_id"), QUERY_BLOCK)
-    top = buckets.orderBy(F.desc("longest"), "bucket").limit(1).toPandas()  # one bucket: bounded
+    known = buckets.select("bucket", "longest")
+    first = known.orderBy(F.desc("longest"), "bucket").first()
+    # Sought by number: sorting whole buckets would send one from every partition to the Spark driver.
+    top = buckets.filter(F.col("bucket") == first.bucket if first else F.lit(False)).toPandas()
 
     def first_thresholds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,13 +130,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                                     "score": np.concatenate([f[1] for f in found])})
 
     asked = asked.mapInPandas(first_thresholds, "query_ids binary, queries binary, query_width int, least binary, need double")
-    # Every query block meets the buckets long enough for it, matched by bucket number.
-    lengths = buckets.groupBy().agg(F.collect_list(F.struct("bucket", "longest"))).first()[0]
-    known = F.array(*[F.struct(F.lit(b.bucket).alias("bucket"), F.lit(b.longest).alias("longest")) for b in lengths]) \
-        if lengths else F.expr("cast(array() as array<struct<bucket: bigint, longest: double>>)")
-    pairs = (asked.withColumn("bucket", F.explode(F.transform(F.filter(known, lambda b: b["longest"] >= F.col("need")),
-                                                              lambda b: b["bucket"])))
-             .join(buckets, "bucket"))
+    # Every query block meets the buckets long enough for it.  It travels once for a whole shelf of them.
+    shelf = F.floor(F.shiftright("bucket", 32) / -(-parts // SHELVES)).alias("shelf")
+    shelves = known.groupBy(shelf).agg(F.max("longest").alias("reach"))
+    pairs = (asked.join(F.broadcast(shelves), F.col("reach") >= F.col("need"))
+             .join(buckets.select(shelf, "*"), "shelf").filter(F.col("longest") >= F.col("need")))
     found = pairs.mapInPandas(verify, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -158,6 +158,7 @@ def test_links_count_for_both_ends(spark):
 
 def test_top_products_match_brute_force(embeddings, monkeypatch):
     monkeypatch.setattr(topk, "BUCKET", 40)
+    monkeypatch.setattr(topk, "SHELVES", 5)
     rows = usable(embeddings.collect(), False)
     whole = {r.vec_id: np.floor(256 * np.pad(np.array(r.embedding, float), (0, 32 - len(r.embedding)))).astype(int) for r in rows}
     want = []
@@ -173,3 +174,18 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert neighbours.similar_documents(texts).count() == substrings.removal_digests(texts).count() == 0
     assert vectors.similar_vectors(none).count() == topk.top_products(none, none, 5).count() == 0
+
+
+def test_search_sends_one_bucket_to_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BUCKET", 256)
+    rows = spark.range(4096).selectExpr("id as vec_id", "transform(sequence(0, 127), i -> cast(rand(7) as float)) as embedding")
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    conf.set("spark.driver.maxResultSize", "2m")  # all buckets take 4 MB
+    try:
+        found = topk.top_products(rows, rows.filter("vec_id % 512 = 0"), 5)
+        assert found.count() == 40
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
