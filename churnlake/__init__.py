@@ -19,4 +19,4 @@ Layout:
   streaming/  Structured Streaming ingestion and daily totals
 """
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"

@@ -82,10 +82,10 @@ def feat_init_registration(members: DataFrame) -> DataFrame:
                           F.year("registration_init_time").cast("int").alias("registration_year"))
 
 
-def member_features(members: DataFrame) -> DataFrame:
-    """All member features in one projection."""
+def member_features(members: DataFrame, *kept: str) -> DataFrame:
+    """All member features in one projection, with the columns ``kept``."""
     return members.select(
-        "msno", gender_code().alias("gender_code"),
+        "msno", *kept, gender_code().alias("gender_code"),
         age_v1().alias("age_v1"), age_v2().alias("age_v2"),
         F.col("city").cast("int").alias("city"), (F.col("city") == 1).cast("int").alias("city_is_1"),
         month_key("registration_init_time").alias("registration_month"),
@@ -97,7 +97,7 @@ def transaction_aggregates(clean_txn: DataFrame) -> DataFrame:
     return clean_txn.groupBy("msno").agg(
         F.sum("is_auto_renew").cast("bigint").alias("auto_renew_sum"),
         F.max("is_auto_renew").cast("int").alias("auto_renew_max"),
-        F.countDistinct("payment_method_id").alias("_methods"),
+        (F.min("payment_method_id") != F.max("payment_method_id")).alias("_methods_differ"),
         F.mode("payment_method_id", True).cast("int").alias("payment_method"),
         F.sum(F.col("actual_amount_paid").cast("bigint")
               - F.col("plan_list_price").cast("bigint")).alias("_net_paid"),
@@ -111,7 +111,7 @@ def transaction_features(clean_txn: DataFrame) -> DataFrame:
     agg = transaction_aggregates(clean_txn)
     return agg.select(
         "msno", "auto_renew_sum", "auto_renew_max",
-        (F.col("_methods") > 1).cast("int").alias("payment_change"),
+        F.coalesce("_methods_differ", F.lit(False)).cast("int").alias("payment_change"),
         "payment_method",
         (F.col("_net_paid") > 0).cast("int").alias("discount"),
         (F.datediff("last_expire", "first_txn") / 30).cast("int").alias("duration_months"),
@@ -125,8 +125,11 @@ def feat_delay(members: DataFrame, clean_txn: DataFrame) -> DataFrame:
     return delay_from_first(members, first)
 
 
+def delay_months() -> F.Column:
+    return F.abs(F.bround(F.datediff("first_txn", "registration_init_time") / 30.0, 0)).cast("int").alias("delay_months")
+
+
 def delay_from_first(members: DataFrame, first: DataFrame) -> DataFrame:
-    d = F.datediff("first_txn", "registration_init_time")
     return (members.select("msno", "registration_init_time")
             .join(first.select("msno", "first_txn"), on="msno", how="inner")
-            .select("msno", F.abs(F.bround(d / 30.0, 0)).cast("int").alias("delay_months")))
+            .select("msno", delay_months()))

@@ -58,6 +58,27 @@ def subscribe_period(txn: DataFrame) -> DataFrame:
     return with_prev.withColumn("periods", periods.cast("int")).select(*PERIOD_COLUMNS)
 
 
+def total_periods(txn: DataFrame) -> DataFrame:
+    """Per user, the sum of the days that ``subscribe_period`` gives each transaction.
+
+    Only a day's first row looks at an earlier day, for the latest expire date there.  So rows are
+    shuffled by user and day, and just one row for each day goes on to its user.
+    """
+    in_day = Window.partitionBy("msno", "transaction_date").orderBy("membership_expire_date", "txn_id")
+    by_day = Window.partitionBy("msno").orderBy("transaction_date")
+    first_cancel = (F.col("_rn") == 1) & (F.col("is_cancel") != 0)
+    added = (F.when(F.col("is_cancel") == 0, F.datediff("membership_expire_date", "transaction_date"))
+              .otherwise(F.datediff("membership_expire_date", "_prev")))
+    days = (txn.select("msno", "transaction_date", "membership_expire_date", "is_cancel", F.row_number().over(in_day).alias("_rn"),
+                       F.lag("membership_expire_date").over(in_day).alias("_prev"))
+            .groupBy("msno", "transaction_date")
+            .agg(F.sum(added).alias("_in_day"), F.max("membership_expire_date").alias("_last"),
+                 F.max(F.when(first_cancel, F.col("membership_expire_date"))).alias("_first_cancel")))
+    days = days.select("msno", "_in_day", F.datediff("_first_cancel", F.lag("_last").over(by_day)).alias("_from_before"))
+    both = F.coalesce(F.col("_in_day") + F.col("_from_before"), "_in_day", "_from_before")
+    return days.groupBy("msno").agg(F.sum(both).cast("bigint").alias("total_periods"))
+
+
 def subscribe_period_by_expire(filtered_txn: DataFrame) -> DataFrame:
     """Variant ordered by expire date with the cancel difference reversed.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators import activity, cleaning, features, matrix, periods
@@ -91,12 +91,14 @@ def feat_user_log_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_per_period_from(logs: DataFrame, txn: DataFrame) -> DataFrame:
     counts = logs.groupBy("msno").agg(F.count("*").alias("log_rows"))
-    totals = (periods.subscribe_period(txn).groupBy("msno")
-              .agg(F.sum("periods").cast("bigint").alias("total_periods")))
-    return (counts.join(totals, on="msno", how="left")
-            .select("msno", "log_rows", "total_periods",
-                    F.try_divide(F.col("log_rows").cast("double"),
-                                 F.col("total_periods").cast("double")).alias("active_per_periods")))
+    return with_active_per_period(counts, txn)
+
+
+def with_active_per_period(counts: DataFrame, txn: DataFrame) -> DataFrame:
+    """``counts`` (msno, log_rows and more) with the user's subscribed days and log rows per such day."""
+    rows, days = F.col("log_rows").cast("double"), F.col("total_periods").cast("double")
+    return (counts.join(periods.total_periods(txn), on="msno", how="left")
+            .withColumn("active_per_periods", F.try_divide(rows, days)))
 
 
 def active_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,32 +107,28 @@ def active_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_features(members: DataFrame, txn: DataFrame, clean_txn: DataFrame, logs: DataFrame,
-                      clean_logs: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Every matrix feature for users present in every feature source.
+                      clean: Column, users: DataFrame | None = None) -> DataFrame:
+    """Every matrix feature for users present in every feature source; ``clean`` tells which logs are judged.
 
     ``users`` (a frame with msno) restricts the result, e.g. to users to
     score; the restriction is a semi join applied to each per-user source.
     """
-    txn_feats = features.transaction_features(clean_txn)
     sources = [
-        features.member_features(members),
-        txn_feats.drop("first_txn"),
-        features.delay_from_first(members, txn_feats.select("msno", "first_txn")),
-        activity.long_gap(clean_logs),
-        activity.user_log_group(clean_logs),
-        active_per_period_from(logs, txn),
+        features.member_features(members, "registration_init_time"),
+        features.transaction_features(clean_txn),
+        with_active_per_period(activity.log_features(logs, clean), txn),
     ]
     if users is not None:
         ids = users.select("msno").distinct()
         sources = [s.join(ids, on="msno", how="left_semi") for s in sources]
-    return matrix.join_on_user(sources)
+    return matrix.join_on_user(sources).select("*", features.delay_months()).drop("first_txn", "registration_init_time")
 
 
 def user_features(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Every matrix feature from all rows of the tables."""
     return combined_features(inputs.members(spark, data_dir), inputs.transactions(spark, data_dir),
                              inputs.clean_transactions(spark, data_dir), inputs.user_logs(spark, data_dir),
-                             inputs.iqr_logs(spark, data_dir), users)
+                             inputs.iqr_rule(spark, data_dir), users)
 
 
 def month_snapshot(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
@@ -144,8 +142,8 @@ def month_snapshot(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
     txn = inputs.transactions(spark, data_dir).filter(F.col("transaction_date") <= end)
     logs = inputs.user_logs(spark, data_dir).filter(F.col("date") <= end)
     labels = inputs.labels(spark, data_dir, month)
-    known = combined_features(inputs.members(spark, data_dir), txn, cleaning.clean_transactions(txn), logs,
-                              cleaning.clean_logs_iqr(cleaning.remove_invalid_logs(logs)), labels)
+    clean = cleaning.is_valid_log() & cleaning.within(cleaning.iqr_bounds(cleaning.remove_invalid_logs(logs)))
+    known = combined_features(inputs.members(spark, data_dir), txn, cleaning.clean_transactions(txn), logs, clean, labels)
     return labels.join(known, "msno").select(F.lit(month).alias("label_month"), *matrix.MATRIX_COLUMNS)
 
 

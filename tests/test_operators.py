@@ -228,3 +228,32 @@ def test_daily_drops_rank(spark):
                                   "date date, rows long")
     got = [(r["date"], r["diff"], r["rank"]) for r in activity.daily_active_drops(daily).orderBy("rank").collect()]
     assert got == [(D(2017, 1, 2), -3, 1), (D(2017, 1, 5), -3, 2)]
+
+
+def test_transactions_are_shuffled_once_for_cleaning(spark):
+    rows = spark.createDataFrame([(1, "u", 1, 30, 100, 100, 1, D(2017, 1, 1), D(2017, 1, 31), 0)], TXN_SCHEMA)
+    plan = cleaning.clean_transactions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_total_periods_sum_subscribe_periods(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, f"u{rng.integers(25)}", 1, 30, 1, 1, 0, D(2017, 1, int(rng.integers(1, 6))), D(2017, 2, int(rng.integers(1, 28))),
+             int(rng.random() < 0.5)) for i in range(200)] + [(999, "only a cancel", 1, 30, 1, 1, 0, D(2017, 1, 1), D(2017, 1, 2), 1)]
+    txn = spark.createDataFrame(rows, TXN_SCHEMA)
+    want = periods.subscribe_period(txn).groupBy("msno").agg(F.sum("periods")).collect()
+    assert sorted(map(tuple, periods.total_periods(txn).collect())) == sorted(map(tuple, want))
+
+
+def test_log_features_equal_those_found_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"u{rng.integers(20)}", D(2016, 1, 1) + dt.timedelta(int(rng.integers(500))), *map(int, rng.integers(0, 9, 6)),
+             float(rng.integers(-20, 100))) for _ in range(300)] + [("nothing clean", D(2016, 1, 31), 1, 1, 1, 1, 1, 1, -1.0)]
+    logs = spark.createDataFrame(rows, "msno string, date date, num_25 int, num_50 int, num_75 int, num_985 int, num_100 int, "
+                                       "num_unq int, total_secs double")
+    clean = logs.filter("total_secs >= 0")
+    want = (logs.groupBy("msno").agg(F.count("*").alias("log_rows")).join(activity.long_gap(clean), "msno")
+            .join(activity.user_log_group(clean), "msno").toPandas().sort_values("msno", ignore_index=True))
+    found = activity.log_features(logs, F.col("total_secs") >= 0)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    pd.testing.assert_frame_equal(found.toPandas().sort_values("msno", ignore_index=True), want)
