@@ -9,9 +9,8 @@ against the clean rows that other batches wrote for the months it touches:
   when the batch is replayed after a restart, so every batch lands exactly
   once;
 * optionally the per-day totals of every listening day the batch touched
-  are recomputed from the clean table and replace those days in
-  ``<out>/daily`` (dynamic partition overwrite), so late and restated rows
-  update the day they belong to;
+  are recomputed from the clean table and written to ``<out>/daily/batch_id=<n>``;
+  a day's latest row counts, so late and restated rows update the day they belong to;
 * optionally every user the batch touched gets a new row in ``<out>/activity/batch_id=<n>``, merged from
   their latest earlier row and the batch.  It holds the user's listening days, at most one for each
   day of the calendar, so a late row can still split a break.
@@ -80,8 +79,11 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each day's totals as the latest batch that touched the day left them."""
     path = os.path.join(out_dir, "daily")
-    return spark.read.parquet(path).select("date", "rows", "users", "plays", "secs")
+    rows = spark.read.schema(f"{DAILY_SCHEMA}, batch_id bigint").option("basePath", path).parquet(path)
+    latest = rows.groupBy("date").agg(F.max_by(F.struct("rows", "users", "plays", "secs"), "batch_id").alias("totals"))
+    return latest.select("date", "totals.*")
 
 
 def merged_activity(new_logs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -137,9 +139,8 @@ def _batch_writer(out_dir: str, with_daily: bool, with_activity: bool):
                     path = os.path.join(out_dir, "clean")
                     table = (spark.read.option("basePath", path).parquet(path)
                              .filter(F.col("log_month").isin(months) & F.col("date").isin(days)))
-                    (daily_totals(table).withColumn("day", F.col("date"))
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("day").parquet(os.path.join(out_dir, "daily")))
+                    daily_totals(table).write.mode("overwrite").parquet(
+                        os.path.join(out_dir, "daily", f"batch_id={batch_id}"))
         finally:
             clean.unpersist()
             batch.unpersist()

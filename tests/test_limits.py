@@ -32,6 +32,17 @@ def test_stream_keeps_a_file_that_lands_late_and_drops_repeats(spark, tmp_path):
     assert {r.date.day: r.rows for r in logs.read_daily(spark, out).collect()} == {1: 3, 18: 1}
 
 
+def test_daily_totals_of_a_batch_lie_in_one_folder_however_many_days_it_touches(spark, tmp_path):
+    arrived = dt.datetime(2016, 4, 1, 12)
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for number, rows in enumerate([[("a", 20160301 + d, arrived) for d in range(25)], [("b", 20160303, arrived)]]):
+        land(spark, landing, number, rows)
+        logs.start_log_ingest(spark, f"{landing}/*", out, str(tmp_path / "progress"), with_daily=True).awaitTermination()
+    assert sorted(p.name for p in (tmp_path / "out" / "daily").iterdir()) == ["batch_id=0", "batch_id=1"]
+    assert {r.date.day: (r.rows, r.users, r.secs) for r in logs.read_daily(spark, out).collect()} == {
+        d: (2, 2, 1800.0) if d == 3 else (1, 1, 900.0) for d in range(1, 26)}
+
+
 def test_late_rows_split_a_users_longest_break(spark, tmp_path):
     at = lambda day: dt.datetime(2016, 3, day, 12)
     batches = [[("a", 20160301, at(2)), ("a", 20160320, at(21)), ("b", 20160305, at(6))], [("a", 20160320, at(22)), ("a", 20160320, at(21))],
