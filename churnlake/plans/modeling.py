@@ -8,7 +8,10 @@ scaling, gradient-boosted trees).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -251,23 +254,30 @@ def _gaussian(seed_cols, seed: int) -> F.Column:
     return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * 3.141592653589793 * u2)
 
 
-def _local_fit(features: list[str], kernel_width: float):
-    import numpy as np
-    import pandas as pd
+def _local_fits(features: list[str], kernel_width: float, samples: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Weights of each user whose ``samples`` rows follow one another, many users at once."""
+    names = ["intercept", *features]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf["p"].to_numpy(dtype=float)
-        d = pdf["dist"].to_numpy(dtype=float)
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows[features].to_numpy(dtype=float).reshape(-1, samples, len(features))
+        y, d = (rows[c].to_numpy(dtype=float).reshape(-1, samples) for c in ("p", "dist"))
         w = np.sqrt(np.exp(-(d ** 2) / kernel_width ** 2))
-        xc = np.hstack([np.ones((len(x), 1)), x])
+        xw = np.concatenate([np.ones((*y.shape, 1)), x], axis=2) * w[:, :, None]
         # Weighted ridge least squares: a small, well-posed system per user.
-        a = (xc * w[:, None]).T @ (xc * w[:, None]) + 1e-3 * np.eye(xc.shape[1])
-        b = (xc * w[:, None]).T @ (y * w)
-        coef = np.linalg.solve(a, b)
-        return pd.DataFrame({"msno": pdf["msno"].iloc[0], "feature": ["intercept", *features],
-                             "weight": coef})
-    return fit
+        a = xw.transpose(0, 2, 1) @ xw + 1e-3 * np.eye(len(names))
+        b = xw.transpose(0, 2, 1) @ (y * w)[:, :, None]
+        return pd.DataFrame({"msno": np.repeat(rows["msno"].to_numpy()[::samples], len(names)),
+                             "feature": names * len(y), "weight": np.linalg.solve(a, b).ravel()})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun = None  # the rows of a user that go on in the next batch
+        for batch in batches:
+            rows = batch if begun is None else pd.concat([begun, batch], ignore_index=True)
+            whole = len(rows) // samples * samples
+            begun = rows.iloc[whole:]
+            if whole:
+                yield fit(rows.iloc[:whole])
+    return run
 
 
 def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, seed: int = SEED,
@@ -277,8 +287,8 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     Each user's scaled point is perturbed ``samples`` times with seeded
     Gaussian noise of the training spread, the saved model scores every
     perturbation in one distributed ``transform``, and a kernel-weighted
-    least-squares fit per user (NumPy inside ``applyInPandas``, bounded by
-    ``samples`` rows) gives each feature's local weight.
+    least-squares fit per user (NumPy inside ``mapInPandas``) gives each feature's local
+    weight.  A user's perturbations are made and fitted in the same task, so none is shuffled.
     """
     fitted, _, params = trained_model(spark, data_dir, model_dir)
     split = prepared_split(spark, data_dir, seed)
@@ -294,8 +304,7 @@ def local_explanations(spark: SparkSession, data_dir: str, samples: int = 64, se
     pred = fitted.transform(modeling.model_input(perturbed, FEATURES, {}, "gbt"))
     rows = pred.select("msno", *FEATURES, "dist", vector_to_array("probability")[1].alias("p"))
     width = 0.75 * (len(FEATURES) ** 0.5)
-    return rows.groupBy("msno").applyInPandas(_local_fit(FEATURES, width),
-                                              "msno string, feature string, weight double")
+    return rows.mapInPandas(_local_fits(FEATURES, width, samples), "msno string, feature string, weight double")
 
 
 def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
