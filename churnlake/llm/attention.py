@@ -8,8 +8,8 @@ Probabilities of all ids add up to one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,11 +19,14 @@ STRIDE = 16  # ids scored per window; as many before them, at least, are context
 WIDTH = 16
 CLASSES = 192
 WEIGHT = 10.0
+LENGTH, BATCH = 2 * STRIDE, 64  # ids of a window and windows of a step, in training
+_SCALE = np.float32(WIDTH ** -0.5)
 _LAST = np.iinfo(np.uint64).max
 _MASKED = np.float32(-1e9)
 _GROUP = np.uint64(21)
 SEQUENCE = np.uint64(1 << 20)  # set in keys of id sequences
 FOUND = np.dtype([("key", "<u8"), ("count", "<i4"), ("total", "<i4")])
+Weights = dict[str, np.ndarray]
 Pairs = Callable[[np.ndarray, np.ndarray, tuple[int, int]], np.ndarray]
 
 
@@ -92,6 +95,7 @@ class Attention:
     distance: np.ndarray  # attention bias by distance
     out: np.ndarray
     after: np.ndarray  # log weight of the next class by the last id
+    weights: Weights  # from which the five arrays of attention are made
     found: np.ndarray | None = None  # counts of id sequences, unless each call brings its own
 
     def score(self, ids: np.ndarray, begin: np.ndarray, found: np.ndarray | None = None, batch: int = 512) -> np.ndarray:
@@ -193,44 +197,80 @@ def train(texts: list[np.ndarray], vocabulary: int, end: int, steps: int = 500,
     np.log(after, out=after)
     found = with_totals(*np.unique(sequence_keys(target, before, start, class_of, end), return_counts=True)) if own else None
     ids = np.append(end, target)
-    said = class_of[ids]
-    length, many = 2 * STRIDE, 64
     draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-    w = {"embed": draw(CLASSES, WIDTH) * 4, "q": draw(WIDTH, WIDTH), "k": draw(WIDTH, WIDTH), "v": draw(WIDTH, WIDTH),
-         "distance": np.zeros(length, np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32)}
+    weights = {"embed": draw(CLASSES, WIDTH) * 4, "q": draw(WIDTH, WIDTH), "k": draw(WIDTH, WIDTH), "v": draw(WIDTH, WIDTH),
+               "distance": np.zeros(LENGTH, np.float32), "out": np.zeros((WIDTH, CLASSES), np.float32)}
+    windows = (_windows(ids, rng.integers(0, max(1, len(ids) - LENGTH), BATCH)) for _ in range(steps if len(ids) > 1 else 0))
+    weights = _descend(weights, class_of, after, windows, lambda step: 0.01 * min(1, step / 20) * (1 - 0.9 * step / steps))
+    return Attention(class_of, plain, end, after=after, found=found, **_tables(weights))
+
+
+def _windows(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The ids from each place on, with the one that follows the window."""
+    return ids[np.minimum(first[:, None] + np.arange(LENGTH + 1), len(ids) - 1)]
+
+
+def _tables(w: Weights) -> dict:
+    """The fields of ``Attention`` that follow from the weights."""
+    table = lambda name: (w["embed"] @ w[name]).astype(np.float32)
+    return {"query": table("q") * _SCALE, "key": table("k"), "value": table("v"), "distance": w["distance"], "out": w["out"], "weights": w}
+
+
+def with_weights(model: Attention, weights: Weights) -> Attention:
+    return replace(model, **_tables(weights))
+
+
+def continued(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray]], seed: int = 7) -> tuple[Weights, int]:
+    """The weights after one pass over every id of further texts, and the number of windows these fill.
+
+    Texts come in groups, each as all ids and where its texts begin.
+    """
+    rng, seen = np.random.default_rng(seed), 0
+
+    def windows() -> Iterator[np.ndarray]:
+        nonlocal seen
+        for own, begin in texts:
+            ids = np.append(model.end, with_ends(own, begin, model.end)[0])
+            first = rng.permutation(np.arange(0, len(ids) - 1, LENGTH))
+            seen += len(first)
+            for i in range(0, len(first), BATCH):
+                yield _windows(ids, first[i:i + BATCH])
+
+    weights = _descend(model.weights, model.class_of, model.after, windows(), lambda step: 0.001 * min(1, step / 20))
+    return weights, seen
+
+
+def _descend(w: Weights, class_of: np.ndarray, after: np.ndarray, windows: Iterable[np.ndarray], rate: Callable[[int], float]) -> Weights:
+    """Fit the weights by one step of Adam for each batch of windows."""
+    w = dict(w)
     mean, square = ({n: np.zeros_like(x) for n, x in w.items()} for _ in range(2))
-    lag = np.arange(length)[:, None] - np.arange(length)[None, :]
-    scale, unit = np.float32(WIDTH ** -0.5), np.eye(CLASSES, dtype=np.float32)
-    for step in range(1, steps + 1 if len(said) > 1 else 1):
-        place = rng.integers(0, max(1, len(said) - length), many)[:, None] + np.arange(length + 1)
-        place = np.minimum(place, len(said) - 1)
-        window = said[place]
+    lag = np.arange(LENGTH)[:, None] - np.arange(LENGTH)[None, :]
+    unit = np.eye(CLASSES, dtype=np.float32)
+    for step, ids in enumerate(windows, 1):
+        window = class_of[ids]
         here, following = unit[window[:, :-1]], unit[window[:, 1:]]
         x = here @ w["embed"]
-        q, k, v = x @ w["q"] * scale, x @ w["k"], x @ w["v"]
+        q, k, v = x @ w["q"] * _SCALE, x @ w["k"], x @ w["v"]
         a = q @ k.transpose(0, 2, 1) + np.where(lag >= 0, w["distance"][np.maximum(lag, 0)], _MASKED)
         a = np.exp(a - a.max(2, keepdims=True))
         a /= a.sum(2, keepdims=True)
         h = a @ v
-        p = h @ w["out"] + after[ids[place[:, :-1]]]
+        p = h @ w["out"] + after[ids[:, :-1]]
         p = np.exp(p - p.max(2, keepdims=True))
         p /= p.sum(2, keepdims=True)
-        d = (p - following) / (many * length)
+        d = (p - following) / following[..., 0].size
         flat = lambda m: m.reshape(-1, m.shape[-1])
         dh = d @ w["out"].T
         da = dh @ v.transpose(0, 2, 1)
         da = a * (da - (da * a).sum(2, keepdims=True))
-        dq, dk, dv = da @ k * scale, da.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
+        dq, dk, dv = da @ k * _SCALE, da.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
         slope = {"embed": flat(here).T @ flat(dx), "q": flat(x).T @ flat(dq), "k": flat(x).T @ flat(dk),
                  "v": flat(x).T @ flat(dv), "out": flat(h).T @ flat(d),
-                 "distance": np.bincount(np.maximum(lag, 0).ravel(), np.where(lag >= 0, da.sum(0), 0).ravel(), length)}
-        rate = 0.01 * min(1, step / 20) * (1 - 0.9 * step / steps)
+                 "distance": np.bincount(np.maximum(lag, 0).ravel(), np.where(lag >= 0, da.sum(0), 0).ravel(), LENGTH)}
         for name, g in slope.items():
             mean[name] = 0.9 * mean[name] + 0.1 * g
             square[name] = 0.99 * square[name] + 0.01 * g * g
             change = mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-7)
-            w[name] = (w[name] - rate * change).astype(np.float32)
-    table = lambda name: (w["embed"] @ w[name]).astype(np.float32)
-    return Attention(class_of, plain, end, table("q") * scale, table("k"), table("v"),
-                     w["distance"], w["out"], after, found)
+            w[name] = (w[name] - rate(step) * change).astype(np.float32)
+    return w

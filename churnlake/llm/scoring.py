@@ -3,8 +3,9 @@
 Both score the same text: A-Z folded to lower case, words joined by single spaces, and an end.
 The baseline counts the words of all training documents, the attention model their subword ids, id
 pairs and id triples.  The counts lie in an index spread over the cluster, and each chunk of documents
-asks for what it holds.  Only the weights of attention, whose number is fixed, are fitted to a bounded
-sample (``SAMPLE_DOCS``); they are sent to all tasks with what follows each id of the vocabulary.
+asks for what it holds.  The weights of attention, whose number is fixed, start from a fit to a few documents
+(``SAMPLE_DOCS``).  From there every task goes on over all its training documents, and the mean of what the
+tasks find is sent to all of them with what follows each id of the vocabulary.
 
 A missing or empty text is just an end.  Documents without a doc_id are not held out.  Repeated rows
 are counted and scored as often as they occur.
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import exchange
-from churnlake.llm.attention import FOUND, SEQUENCE, Attention, Pairs, sequence_keys, train, with_ends, with_totals
+from churnlake.llm.attention import (FOUND, SEQUENCE, Attention, Pairs, continued, sequence_keys, train, with_ends,
+                                     with_totals, with_weights)
 from churnlake.llm.bpe import default_vocabulary, load
 from churnlake.llm.words import Words, distinct, places, split_words
 
@@ -90,10 +92,28 @@ def count_pairs(stored: DataFrame, end: int) -> Pairs:
     return pairs
 
 
+def fit_to_all(model: Attention, stored: DataFrame) -> Attention:
+    """Go on fitting attention in each task, over all stored training documents, and take the mean of the weights."""
+    start = stored.sparkSession.sparkContext.broadcast(model)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunks = (exchange.load_chunk(data) for batch in batches for data in batch["data"])
+        weights, windows = continued(start.value, (_ids(rows[~rows["held_out"].astype(bool)]) for rows in chunks))
+        yield pd.DataFrame({"windows": [windows], "weights": [np.concatenate([w.ravel() for w in weights.values()]).tobytes()]})
+
+    found = stored.mapInPandas(fit, "windows long, weights binary").filter("windows > 0").toPandas()
+    start.destroy()
+    if found.empty:
+        return model
+    mean = np.average([np.frombuffer(w, np.float32) for w in found["weights"]], 0, found["windows"]).astype(np.float32)
+    ends = np.cumsum([w.size for w in model.weights.values()])
+    return with_weights(model, {name: part.reshape(w.shape) for (name, w), part in zip(model.weights.items(), np.split(mean, ends[:-1]))})
+
+
 def train_model(docs: DataFrame, stored: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) -> Attention:
-    """Count ids in all stored documents; fit attention to whole texts of the smallest id hashes.
+    """Count ids in all stored documents and fit attention to them, starting with those of the smallest id hashes.
 
-    The sample's ids come from the store, so the Spark driver loads no encoder and no text.
+    The first documents' ids come from the store, so the Spark driver loads no encoder and no text.
     """
     names = (docs.select("doc_id").filter("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
              .toPandas()["doc_id"])
@@ -112,7 +132,8 @@ def train_model(docs: DataFrame, stored: DataFrame, vocabulary: str, sample_docs
     end = max(token["id"] for token in spec["added_tokens"])
     size = max(end, *spec["model"]["vocab"].values()) + 1
     del spec
-    return train([np.frombuffer(ids, np.uint32) for ids in sample], size, end, pairs=count_pairs(stored, end))
+    first = train([np.frombuffer(ids, np.uint32) for ids in sample], size, end, pairs=count_pairs(stored, end))
+    return fit_to_all(first, stored)
 
 
 def _totals(entries: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,12 +7,13 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlake.llm import bpe, packing, scoring
-from churnlake.llm.attention import train
+from churnlake.llm import bpe, exchange, packing, scoring
+from churnlake.llm.attention import continued, train, with_weights
 
 # Made-up texts: odd spaces, scripts, a special token and very long words.
 TEXTS = ["", None, "  a  b   c  ", "a\n \nb", "x <|endoftext|>  y<|endoftext|>", "aaaaaaa aaaa", "it's we'll 'd", "\x1c b \x85",
@@ -91,10 +92,16 @@ def test_attention_model_counts_all_training_documents(spark):
     score = lambda n: {r.doc_id: r.score for r in scoring.score_documents(docs, bpe.default_vocabulary(), sample_docs=n).collect()}
     few = score(1)
     assert few[held[0]] > few[held[1]] + 5
-    # Fitted to all documents, it is the model that one process makes of them.
+    # It is the model that one process makes of all documents, then fitted further to those of each task.
     coder = bpe.load(bpe.default_vocabulary())
     texts = ["plain text" if i == 0 else r.text for i, r in enumerate(sampled)]
     model = train([coder.encode([t])[0] for t in texts], coder.size, max(coder.special.values()))
+    tasks = collections.defaultdict(list)
+    for r in docs.filter(~F.col("doc_id").isin(held[:2])).select("doc_id", "text", F.spark_partition_id().alias("task")).collect():
+        tasks[r.task].append((r.doc_id, r.text))
+    trained = {r.doc_id for r in sampled}
+    fits = [continued(model, [coder.encode([t for i, t in sorted(rows) if i in trained])]) for rows in tasks.values()]
+    model = with_weights(model, {n: np.average([w[n] for w, _ in fits], 0, [k for _, k in fits]).astype(np.float32) for n in model.weights})
     want = [model.score(*coder.encode([t]))[0] / math.log(10) for t in (phrase, turned)]
     every = score(1000)
     assert [every[i] for i in held[:2]] == pytest.approx(want, abs=1e-3)
@@ -110,6 +117,18 @@ def test_attention_gives_probabilities_and_learns():
     assert right > wrong
 
 
+def test_attention_is_fitted_to_documents_outside_the_first_ones(spark):
+    # Made-up texts: an id repeats the one two places before it, which neighbouring ids do not tell.
+    rng = np.random.default_rng(5)
+    texts = [np.tile(rng.integers(3, 11, 2), 30).astype(np.uint32) for _ in range(1500)]
+    model = train(texts, 12, 11, steps=20)
+    rows = pd.DataFrame({"doc_id": range(1500), "text": "", "held_out": False, "ids": texts})
+    half = [(i, exchange._store(rows.iloc[i::2])) for i in range(2)]
+    fitted = scoring.fit_to_all(model, spark.createDataFrame(half, "chunk long, data binary"))
+    begin = np.append(0, np.cumsum([len(t) for t in texts]))
+    assert fitted.score(np.concatenate(texts), begin).sum() > model.score(np.concatenate(texts), begin).sum() + 100
+
+
 def test_attention_sees_at_least_sixteen_ids_back():
     model = train([np.array([5, 6, 7] * 20)] * 30, 12, 11, steps=60)
     score = lambda first, last: model.score(np.array([first, *[5, 6, 7] * 6, 5, last], np.uint32), np.array([0, 21]))[0]
