@@ -43,10 +43,31 @@ PLACED_SCHEMA = "features array<double>, mult bigint, rep string, ask boolean, c
 # Cells around drawn vectors are uneven and touch more others than k-means cells do.
 DRAWN_PROBES = 4
 
-# Distances computed at once inside a cell: query rows x candidates x dimensions.
+# Numbers computed at once inside a cell: distances, or differences of vectors.
 BLOCK_ELEMENTS = 4_000_000
 
 
+def _nearest_pairs(qx: np.ndarray, cx: np.ndarray, same: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, candidate, squared distance) of at least the k nearest candidates of each query, ties included.
+
+    A matrix product gives distances up to rounding.  Whatever may be among the nearest within its error
+    is then measured exactly.  ``same`` marks pairs that do not count.
+    """
+    if not len(cx):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    centre = cx.mean(axis=0)
+    q, c = qx - centre, cx - centre
+    qn, cn = (q ** 2).sum(axis=1), (c ** 2).sum(axis=1)
+    rough = qn[:, None] + cn[None, :] - 2.0 * (q @ c.T)
+    rough[same] = np.inf
+    kth = np.partition(rough, min(k, len(cx)) - 1, axis=1)[:, min(k, len(cx)) - 1]
+    error = 8 * (cx.shape[1] + 4) * np.finfo(float).eps * (qn + cn.max() + (centre ** 2).sum())
+    rows, cols = np.nonzero((rough <= (kth + error)[:, None]) & ~same)
+    step = max(1, BLOCK_ELEMENTS // cx.shape[1])
+    exact = [((qx[rows[i:i + step]] - cx[cols[i:i + step]]) ** 2).sum(axis=1) for i in range(0, len(rows), step)]
+    return rows, cols, np.concatenate([np.empty(0), *exact])
+
+
 def _knn_in_cell(k: int):
     """k nearest vectors of each query vector, counting each candidate ``mult`` times."""
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -55,30 +76,28 @@ def _knn_in_cell(k: int):
         if queries.empty:
             return pd.DataFrame({"features": pd.Series([], dtype=object),
                                  "neighbours": pd.Series([], dtype=object)})
-        cx = np.vstack(cands["features"].to_numpy())
-        crep = cands["rep"].to_numpy()
-        cmult = cands["mult"].to_numpy()
-        dims = cx.shape[1]
-        step = max(1, BLOCK_ELEMENTS // max(1, len(cands) * dims))
-        out_f, out_nb = [], []
+        qx, cx = (np.vstack(part["features"].to_numpy()) for part in (queries, cands))
+        finite = np.isfinite(cx).all(axis=1)  # no other vector has a distance
+        cands, cx = cands[finite], cx[finite]
+        codes = pd.factorize(pd.concat([queries["rep"], cands["rep"]]), sort=True)[0]
+        qrep, crep = codes[:len(queries)], codes[len(queries):]
+        qmult, cmult = queries["mult"].to_numpy(), cands["mult"].to_numpy()
+        step = max(1, BLOCK_ELEMENTS // max(1, len(cands)))
+        out_nb = []
         for start in range(0, len(queries), step):
-            chunk = queries.iloc[start:start + step]
-            qx = np.vstack(chunk["features"].to_numpy())
-            d = ((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2)
-            qrep = chunk["rep"].to_numpy()
+            chunk = slice(start, start + step)
             # The query's own vector is handled by its multiplicity below.
-            d[qrep[:, None] == crep[None, :]] = np.inf
-            for i, (v, mult) in enumerate(zip(chunk["features"].to_numpy(), chunk["mult"].to_numpy())):
-                v = [float(a) for a in v]
+            rows, cols, d = _nearest_pairs(qx[chunk], cx, qrep[chunk, None] == crep[None, :], k)
+            order = np.lexsort((crep[cols], d, rows))
+            cols, ends = cols[order], np.searchsorted(rows[order], np.arange(len(qx[chunk]) + 1))
+            for i, (v, mult) in enumerate(zip(qx[chunk], qmult[chunk])):
                 nb = [v] * int(min(k, mult - 1))
-                if len(nb) < k:
-                    for j in np.lexsort((crep, d[i])):
-                        if len(nb) >= k or not np.isfinite(d[i, j]):
-                            break
-                        nb += [cx[j].tolist()] * int(min(k - len(nb), cmult[j]))
-                out_f.append(v)
+                for j in cols[ends[i]:ends[i + 1]]:
+                    if len(nb) >= k:
+                        break
+                    nb += [cx[j]] * int(min(k - len(nb), cmult[j]))
                 out_nb.append(nb)
-        return pd.DataFrame({"features": out_f, "neighbours": out_nb})
+        return pd.DataFrame({"features": list(qx), "neighbours": out_nb})
     return solve
 
 
@@ -160,7 +179,11 @@ def nearest_minority_neighbours(minority: DataFrame, k: int = 5, seed: int = 13,
     members = roles[0]
     for part in roles[1:]:
         members = members.unionByName(part)
-    return members.groupBy("_cell").applyInPandas(_knn_in_cell(k), NEIGHBOUR_SCHEMA)
+    # Cells are small but take long, so they are dealt to tasks by number, not by size.  What is found is kept,
+    # since training reads the new rows several times.
+    count = members.select("_cell").distinct().count()
+    return (members.repartition(max(1, count), "_cell").groupBy("_cell")
+            .applyInPandas(_knn_in_cell(k), NEIGHBOUR_SCHEMA).checkpoint())
 
 
 def smote(train: DataFrame, k: int = 5, seed: int = 13, label: str = "is_churn") -> DataFrame:

@@ -96,3 +96,19 @@ def test_smote_reaches_parity_with_points_on_minority_segments(spark):
             if on_segment:
                 break
         assert on_segment
+
+
+def test_cells_are_searched_in_tasks_of_their_own(spark):
+    rnd = np.random.default_rng(23)
+    found = smote.nearest_minority_neighbours(_points(spark, rnd.normal(0, 1, (300, 3))), k=3, cell_size=50)
+    assert found.count() == 300
+    assert found.rdd.getNumPartitions() > 1
+
+
+def test_neighbours_are_exact_far_from_the_origin(spark):
+    rnd = np.random.default_rng(29)
+    x = 1e7 + rnd.integers(0, 3, (60, 4)) * 1e-3 + np.arange(60)[:, None] * 1e-4
+    got = smote.nearest_minority_neighbours(_points(spark, x), k=4, cell_size=1000).collect()
+    want = _brute_neighbours(x.tolist(), 4)
+    assert {tuple(r["features"]): sorted(((np.array(n) - r["features"]) ** 2).sum() for n in r["neighbours"]) for r in got} == \
+        {v: pytest.approx(d) for v, d in want.items()}
