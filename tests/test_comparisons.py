@@ -1,6 +1,8 @@
 """Models judged on later months, several preparations, populations and parameter grids."""
 
 import os
+import threading
+import time
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -98,3 +100,14 @@ def test_alerts_are_added_once_per_membership_end(spark, small_dir, tmp_path):
     assert stored() == first
     more = model_jobs.churn_alerts(spark, small_dir, 0.1, out_dir=out)
     assert stored() == more.count() > first
+
+
+def test_settings_are_compared_at_the_same_time_and_stay_in_order():
+    both = threading.Barrier(2, timeout=20)
+
+    def run(name: str, wait: float) -> list[tuple]:
+        both.wait()
+        time.sleep(wait)
+        return [(name, 1), (name, 2)]
+
+    assert comparisons._each([("slow", 0.2), ("fast", 0.0)], run) == [("slow", 1), ("slow", 2), ("fast", 1), ("fast", 2)]
